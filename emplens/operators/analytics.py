@@ -139,3 +139,14 @@ def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 10000) ->
     q = F.percentile_approx("_len", F.array(F.lit(0.5), F.lit(0.99)), accuracy)
     return lengths.groupBy("employer_code").agg(q.alias("_q")).select(
         "employer_code", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p99"))
+
+
+# Reference SQL (DuckDB) for latest_capture_per_url.
+LATEST_CAPTURE_PER_URL_SQL = r"""
+WITH s AS (
+  SELECT DISTINCT page_id, url, fetched_at FROM snapshots WHERE fetch_error IS NULL AND html IS NOT NULL)
+SELECT regexp_replace(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*', '') AS path, page_id, fetched_at
+FROM s
+QUALIFY row_number() OVER (PARTITION BY regexp_replace(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*', '')
+                           ORDER BY fetched_at DESC NULLS LAST, page_id DESC) = 1
+"""

@@ -365,3 +365,74 @@ def lookup_match_scores(lookups: DataFrame, names: DataFrame) -> DataFrame:
         F.round("similarity", 4).alias("similarity"), verdict.alias("verdict"),
         (verdict == "match").alias("matched"),
     )
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) for testing the jobs above
+# ---------------------------------------------------------------------------------
+NORMALIZED_CONSTITUENTS_SQL = r"""
+WITH t AS (
+  SELECT seq, label,
+         label IS NOT NULL AND (length(label) - length(replace(label, ' (', ''))) = 2 AS splits,
+         split_part(label, ' (', 1) AS name,
+         split_part(label, ' (', 2) AS rest
+  FROM constituents)
+SELECT seq,
+       CASE WHEN splits THEN CASE WHEN ends_with(name, 'Inc.') THEN left(name, length(name) - 1) ELSE name END END
+         AS company_name,
+       CASE WHEN splits THEN regexp_replace(string_split(rest, ':')[-1], '\)+$', '') END AS ticker,
+       CASE WHEN NOT coalesce(splits, false) THEN 'split' END AS error
+FROM t
+"""
+
+EMPLOYER_KEYS_SQL = r"""
+SELECT company_name, url, company_info,
+       regexp_extract(url, 'Working-at-(.*?)-EI_I(E\d+)', 1) AS slug,
+       regexp_extract(url, 'Working-at-(.*?)-EI_I(E\d+)', 2) AS employer_code
+FROM catalog
+WHERE url IS NOT NULL AND regexp_matches(url, 'Working-at-(.*?)-EI_I(E\d+)')
+"""
+
+OVERRIDDEN_CATALOG_SQL = r"""
+SELECT c.company_name,
+       CASE WHEN o.company_name IS NOT NULL THEN o.url ELSE c.url END AS url,
+       CASE WHEN o.company_name IS NOT NULL THEN 'Manually fixed' ELSE c.company_info END AS company_info
+FROM catalog c LEFT JOIN overrides o ON c.company_name = o.company_name
+"""
+
+CATALOG_COLLISIONS_SQL = r"""
+WITH k AS (
+  SELECT company_name, regexp_extract(url, 'Working-at-(.*?)-EI_I(E\d+)', 2) AS employer_code
+  FROM catalog WHERE url IS NOT NULL AND regexp_matches(url, 'Working-at-(.*?)-EI_I(E\d+)'))
+SELECT employer_code, count(*) AS n_rows, count(DISTINCT company_name) AS n_names,
+       CASE WHEN count(DISTINCT company_name) = 1 THEN 'duplicate' ELSE 'conflict' END AS kind
+FROM k GROUP BY employer_code HAVING count(*) > 1
+"""
+
+SECTION_START_URLS_SQL = r"""
+WITH c AS (
+  SELECT DISTINCT regexp_extract(url, 'Working-at-(.*?)-EI_I(E\d+)', 1) AS slug,
+                  regexp_extract(url, 'Working-at-(.*?)-EI_I(E\d+)', 2) AS employer_code
+  FROM catalog WHERE url IS NOT NULL AND regexp_matches(url, 'Working-at-(.*?)-EI_I(E\d+)')),
+s(section) AS (VALUES ('reviews'), ('salaries'), ('interviews'), ('benefits'), ('diversity'))
+SELECT employer_code, slug, section,
+       'https://www.jobreviews.example' || CASE section
+         WHEN 'reviews' THEN '/Reviews/' || slug || '-Reviews-' || employer_code || '_P1.htm?filter.iso3Language=eng'
+         WHEN 'salaries' THEN '/Salary/' || slug || '-Salaries-' || employer_code || '_P1.htm'
+         WHEN 'interviews' THEN '/Interview/' || slug || '-Interview-Questions-' || employer_code || '_P1.htm'
+         WHEN 'benefits' THEN '/Benefits/' || slug || '-Benefits-' || employer_code || '.htm'
+         ELSE '/Culture/' || slug || '-DEI-' || employer_code || '.htm' END AS url
+FROM c CROSS JOIN s
+"""
+
+CATALOG_SHARDS_SQL = r"""
+WITH r AS (
+  SELECT company_name, url, company_info,
+         row_number() OVER (ORDER BY company_name ASC NULLS FIRST, url ASC NULLS FIRST,
+                                     company_info ASC NULLS FIRST) - 1 AS rk,
+         count(*) OVER () AS n
+  FROM catalog)
+SELECT company_name, url, company_info,
+       CAST(least(floor(rk / greatest(1, floor(n / 6))) + 1, 6) AS INTEGER) AS shard
+FROM r
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from emplens.functions import site
 from emplens.functions.arrow_pass import parse_pages
-from emplens.operators.routing import section_pages
+from emplens.operators.routing import section_pages, with_route
 
 REFERENCE = "reference"
 CORRECTED = "corrected"
@@ -44,6 +44,45 @@ def parsed_pages(snapshots: DataFrame, section: str, pass_name: str | None = Non
     return parsed.dropDuplicates(["page_id"]) if dedupe else parsed
 
 
+def parsed_any(snapshots: DataFrame, sections=None, where: Column | None = None,
+               materialize: bool = False) -> DataFrame:
+    """Every routed capture (of ``sections``, or all), parsed once with the all-sections pass.
+
+    Failed fetches keep their row with a NULL ``page``; ``where`` narrows the routed
+    rows before parsing. With ``materialize``, the parsed pages are written once with
+    ``checkpoint()`` to the shared checkpoint folder, so a query that branches several
+    ways (records and outcomes, totals and benefit options) scans and parses each page
+    body once, and a lost executor re-reads the checkpoint instead of re-parsing.
+    """
+    routed = with_route(snapshots.select("page_id", "url", "html", "run_id", "fetched_at", "fetch_error"))
+    wanted = F.col("section").isNotNull() if sections is None else F.col("section").isin(*sections)
+    if where is not None:
+        wanted = wanted & where
+    routed = routed.filter(wanted).withColumn("html", F.when(F.col("fetch_error").isNull(), F.col("html")))
+    parsed = parse_pages(routed, "any", arg_col="section").dropDuplicates(["page_id"])
+    if materialize:
+        from emplens.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(parsed.sparkSession)
+        parsed = parsed.checkpoint(eager=True)
+    return parsed
+
+
+def plan_input() -> Column:
+    """Captures that can set a company's page plan: first pages of paged sections, benefits indexes."""
+    return ((F.col("page_no") == 1) & F.col("section").isin(*site.PAGED_SECTIONS)) | (
+        (F.col("section") == "benefits") & ~F.col("url").contains(site.EMPLOYMENT_STATUS_PARAM))
+
+
+def section_view(parsed: DataFrame, section: str, where: Column | None = None) -> DataFrame:
+    """The successfully fetched pages of one section, with ``page`` narrowed to that section's struct."""
+    view = parsed.filter((F.col("section") == section) & F.col("fetch_error").isNull()
+                         & F.col(f"page.{section}").isNotNull())
+    if where is not None:
+        view = view.filter(where)
+    return view.withColumn("page", F.col(f"page.{section}"))
+
+
 # ---------------------------------------------------------------------------------
 # Reviews
 # ---------------------------------------------------------------------------------
@@ -396,3 +435,54 @@ def extract_company_overviews(snapshots: DataFrame) -> DataFrame:
         F.when(good, F.col("url")).alias("url"),
         F.when(good, F.array_join(F.col("page.lines"), "; ")).alias("company_info"),
     )
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB): the page state cut out with a script regex, then the same
+# key patterns. Used to test the state-based jobs above.
+# ---------------------------------------------------------------------------------
+_REVIEW_PAGES_CTE = r"""
+WITH p AS (
+  SELECT DISTINCT page_id, url, html FROM snapshots WHERE fetch_error IS NULL AND html IS NOT NULL),
+r AS (
+  SELECT page_id, html, regexp_replace(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*', '') AS path FROM p),
+rv AS (
+  SELECT page_id,
+         regexp_extract(path, '^/Reviews/([^/?#]+?)-Reviews-(E[0-9]+)_P([0-9]+)\.htm', 1) AS slug,
+         regexp_extract(path, '^/Reviews/([^/?#]+?)-Reviews-(E[0-9]+)_P([0-9]+)\.htm', 2) AS employer_code,
+         CAST(regexp_extract(path, '^/Reviews/([^/?#]+?)-Reviews-(E[0-9]+)_P([0-9]+)\.htm', 3) AS INTEGER) AS page_no,
+         coalesce(list_filter(regexp_extract_all(html, '(?is)<script(?:\s[^>]*)?>(.*?)</script', 1),
+                              lambda x: contains(x, 'window.appCache'))[1], '') AS app_state
+  FROM r WHERE regexp_matches(path, '^/Reviews/([^/?#]+?)-Reviews-(E[0-9]+)_P([0-9]+)\.htm([?#].*)?$'))
+"""
+
+APP_STATE_SQL = _REVIEW_PAGES_CTE + r"""
+SELECT page_id, employer_code, page_no, app_state FROM rv
+"""
+
+REVIEW_SUBRATINGS_SQL = _REVIEW_PAGES_CTE + r"""
+SELECT page_id,
+  list_transform(regexp_extract_all(app_state, '"ratingWorkLifeBalance":(\d+)', 1), lambda x: TRY_CAST(x AS INTEGER)) AS work_life_balance,
+  list_transform(regexp_extract_all(app_state, '"ratingCultureAndValues":(\d+)', 1), lambda x: TRY_CAST(x AS INTEGER)) AS culture_and_values,
+  list_transform(regexp_extract_all(app_state, '"ratingDiversityAndInclusion":(\d+)', 1), lambda x: TRY_CAST(x AS INTEGER)) AS diversity_and_inclusion,
+  list_transform(regexp_extract_all(app_state, '"ratingSeniorLeadership":(\d+)', 1), lambda x: TRY_CAST(x AS INTEGER)) AS senior_leadership,
+  list_transform(regexp_extract_all(app_state, '"ratingCareerOpportunities":(\d+)', 1), lambda x: TRY_CAST(x AS INTEGER)) AS career_opportunities,
+  list_transform(regexp_extract_all(app_state, '"ratingCompensationAndBenefits":(\d+)', 1), lambda x: TRY_CAST(x AS INTEGER)) AS compensation_and_benefits
+FROM rv
+"""
+
+OVERALL_RATINGS_SQL = _REVIEW_PAGES_CTE + r"""
+SELECT page_id, employer_code, slug,
+  regexp_extract_all(app_state, '"overallRating":(\d+(?:\.\d+)?)', 1)[-1] AS overall_rating,
+  regexp_extract_all(app_state, '"reviewCount":(\d+)', 1)[-1] AS review_count,
+  regexp_extract_all(app_state, '"recommendToFriendRating":(\d+(?:\.\d+)?)', 1)[-1] AS recommend_to_friend_rating,
+  regexp_extract_all(app_state, '"ceoRating":(\d+(?:\.\d+)?)', 1)[-1] AS ceo_rating,
+  regexp_extract_all(app_state, '"businessOutlookRating":(\d+(?:\.\d+)?)', 1)[-1] AS business_outlook_rating,
+  regexp_extract_all(app_state, '"cultureAndValuesRating":(\d+(?:\.\d+)?)', 1)[-1] AS culture_and_values_rating,
+  regexp_extract_all(app_state, '"diversityAndInclusionRating":(\d+(?:\.\d+)?)', 1)[-1] AS diversity_and_inclusion_rating,
+  regexp_extract_all(app_state, '"careerOpportunitiesRating":(\d+(?:\.\d+)?)', 1)[-1] AS career_opportunities_rating,
+  regexp_extract_all(app_state, '"workLifeBalanceRating":(\d+(?:\.\d+)?)', 1)[-1] AS work_life_balance_rating,
+  regexp_extract_all(app_state, '"seniorManagementRating":(\d+(?:\.\d+)?)', 1)[-1] AS senior_management_rating,
+  regexp_extract_all(app_state, '"compensationAndBenefitsRating":(\d+(?:\.\d+)?)', 1)[-1] AS compensation_and_benefits_rating
+FROM rv WHERE page_no = 1
+"""

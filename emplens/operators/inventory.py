@@ -80,13 +80,28 @@ def salary_totals(snapshots: DataFrame, mode: str = REFERENCE) -> DataFrame:
         "page_id", "employer_code", "slug", "total")
 
 
-def all_totals(snapshots: DataFrame, mode: str = REFERENCE) -> DataFrame:
-    """Totals of the three paged sections, with section, slug, url and capture time."""
+def _union_totals(reviews: DataFrame, salaries: DataFrame, interviews: DataFrame, mode: str) -> DataFrame:
     cols = ["page_id", "employer_code", "slug", "url", "run_id", "fetched_at", "total"]
-    reviews = review_total_rows(_first_pages(snapshots, "reviews")).select(*cols).withColumn("section", F.lit("reviews"))
-    salaries = salary_total_rows(_first_pages(snapshots, "salaries"), mode).select(*cols).withColumn("section", F.lit("salaries"))
-    interviews = interview_total_rows(_first_pages(snapshots, "interviews")).select(*cols).withColumn("section", F.lit("interviews"))
-    return reviews.unionByName(salaries).unionByName(interviews)
+    parts = [review_total_rows(reviews).select(*cols).withColumn("section", F.lit("reviews")),
+             salary_total_rows(salaries, mode).select(*cols).withColumn("section", F.lit("salaries")),
+             interview_total_rows(interviews).select(*cols).withColumn("section", F.lit("interviews"))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def all_totals(snapshots: DataFrame, mode: str = REFERENCE) -> DataFrame:
+    """Totals of the three paged sections, with section, slug, url and capture time.
+
+    Only first pages reach the page pass.
+    """
+    return _union_totals(_first_pages(snapshots, "reviews"), _first_pages(snapshots, "salaries"),
+                         _first_pages(snapshots, "interviews"), mode)
+
+
+def totals_from_parsed(parsed: DataFrame, mode: str = REFERENCE) -> DataFrame:
+    """As ``all_totals``, from pages already parsed with the all-sections pass."""
+    first = F.col("page_no") == 1
+    return _union_totals(X.section_view(parsed, "reviews", first), X.section_view(parsed, "salaries", first),
+                         X.section_view(parsed, "interviews", first), mode)
 
 
 def num_pages(total: Column, section: Column, mode: str = REFERENCE) -> Column:
@@ -151,16 +166,24 @@ def _latest_per_code(rows: DataFrame, value_cols: list[str], partition: list[str
         *partition, *[F.col("_b." + c).alias(c) for c in value_cols])
 
 
-def plan_expected_pages(catalog: DataFrame, snapshots: DataFrame, mode: str = REFERENCE,
-                        host: str = site.DEFAULT_HOST) -> DataFrame:
+def plan_expected_pages(catalog: DataFrame, snapshots: DataFrame | None = None, mode: str = REFERENCE,
+                        host: str = site.DEFAULT_HOST, parsed: DataFrame | None = None) -> DataFrame:
     """Every page URL each catalog company should have, from its latest first-page captures.
 
     Paged sections: the latest successful first-page capture's total sets the page count
     (one page when there is no capture). Benefits: one row per status of the latest
-    benefits index capture; none without an index or statuses.
+    benefits index capture; none without an index or statuses. Pass ``parsed`` (from
+    ``parsed_any``) to reuse pages another branch of the same query already parsed.
     """
     companies = catalog_companies(catalog)
-    totals = _latest_per_code(all_totals(snapshots, mode), ["total"], ["employer_code", "section"])
+    if parsed is not None:
+        raw_totals = totals_from_parsed(parsed, mode)
+        benefit_pages = X.section_view(parsed, "benefits").withColumn(
+            "employment_status", X.employment_status_of(F.col("url")))
+    else:
+        raw_totals = all_totals(snapshots, mode)
+        benefit_pages = X.benefits_pages(snapshots)
+    totals = _latest_per_code(raw_totals, ["total"], ["employer_code", "section"])
     sections = F.array(*[F.lit(s) for s in site.PAGED_SECTIONS])
     grid = companies.withColumn("section", F.explode(sections))
     counted = grid.join(totals, ["employer_code", "section"], "left").withColumn(
@@ -169,7 +192,7 @@ def plan_expected_pages(catalog: DataFrame, snapshots: DataFrame, mode: str = RE
         "employer_code", "slug", "section", F.col("page_no").cast("int").alias("page_no"),
         F.lit(None).cast("string").alias("employment_status"), "url")
 
-    options = X.benefit_option_rows(X.benefits_pages(snapshots), mode)
+    options = X.benefit_option_rows(benefit_pages, mode)
     latest_index = _latest_per_code(options, ["statuses"], ["employer_code"])
     benefit = companies.join(latest_index, "employer_code", "inner").select(
         "employer_code", "slug", F.explode("statuses").alias("employment_status"))

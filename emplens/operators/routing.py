@@ -73,3 +73,48 @@ def section_pages(snapshots: DataFrame, sections, columns=None) -> DataFrame:
     cols = columns or ["page_id", "url", "html", "run_id", "fetched_at"]
     routed = with_route(succeeded(snapshots).select(*cols))
     return routed.filter(F.col("section").isin(sections))
+
+
+# Reference SQL (DuckDB) for route_pages: the URL templates inverted with plain regexes.
+ROUTED_PAGES_SQL = r"""
+WITH p AS (
+  SELECT DISTINCT page_id, url,
+         regexp_replace(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*', '') AS path
+  FROM snapshots),
+m AS (
+  SELECT page_id, url, path,
+    CASE
+      WHEN regexp_matches(path, '^/Reviews/index\.htm\?([^#]*&)?page=([0-9]+)([&#].*)?$') THEN 'directory'
+      WHEN regexp_matches(path, '^/Reviews/([^/?#]+?)-Reviews-(E[0-9]+)_P([0-9]+)\.htm([?#].*)?$') THEN 'reviews'
+      WHEN regexp_matches(path, '^/Salary/([^/?#]+?)-Salaries-(E[0-9]+)_P([0-9]+)\.htm([?#].*)?$') THEN 'salaries'
+      WHEN regexp_matches(path, '^/Interview/([^/?#]+?)-Interview-Questions-(E[0-9]+)_P([0-9]+)\.htm([?#].*)?$') THEN 'interviews'
+      WHEN regexp_matches(path, '^/Benefits/([^/?#]+?)-Benefits-(E[0-9]+)\.htm([?#].*)?$') THEN 'benefits'
+      WHEN regexp_matches(path, '^/Culture/([^/?#]+?)-DEI-(E[0-9]+)\.htm([?#].*)?$') THEN 'diversity'
+      WHEN regexp_matches(path, '^/Overview/Working-at-([^/?#]+?)-EI_I(E[0-9]+)\.[0-9]+,[0-9]+\.htm([?#].*)?$') THEN 'overview'
+    END AS section
+  FROM p)
+SELECT page_id, url, section,
+  CASE section
+    WHEN 'reviews' THEN regexp_extract(path, '^/Reviews/([^/?#]+?)-Reviews-(E[0-9]+)_P([0-9]+)\.htm', 1)
+    WHEN 'salaries' THEN regexp_extract(path, '^/Salary/([^/?#]+?)-Salaries-(E[0-9]+)_P([0-9]+)\.htm', 1)
+    WHEN 'interviews' THEN regexp_extract(path, '^/Interview/([^/?#]+?)-Interview-Questions-(E[0-9]+)_P([0-9]+)\.htm', 1)
+    WHEN 'benefits' THEN regexp_extract(path, '^/Benefits/([^/?#]+?)-Benefits-(E[0-9]+)\.htm', 1)
+    WHEN 'diversity' THEN regexp_extract(path, '^/Culture/([^/?#]+?)-DEI-(E[0-9]+)\.htm', 1)
+    WHEN 'overview' THEN regexp_extract(path, '^/Overview/Working-at-([^/?#]+?)-EI_I(E[0-9]+)\.', 1)
+  END AS slug,
+  CASE section
+    WHEN 'reviews' THEN regexp_extract(path, '^/Reviews/([^/?#]+?)-Reviews-(E[0-9]+)_P([0-9]+)\.htm', 2)
+    WHEN 'salaries' THEN regexp_extract(path, '^/Salary/([^/?#]+?)-Salaries-(E[0-9]+)_P([0-9]+)\.htm', 2)
+    WHEN 'interviews' THEN regexp_extract(path, '^/Interview/([^/?#]+?)-Interview-Questions-(E[0-9]+)_P([0-9]+)\.htm', 2)
+    WHEN 'benefits' THEN regexp_extract(path, '^/Benefits/([^/?#]+?)-Benefits-(E[0-9]+)\.htm', 2)
+    WHEN 'diversity' THEN regexp_extract(path, '^/Culture/([^/?#]+?)-DEI-(E[0-9]+)\.htm', 2)
+    WHEN 'overview' THEN regexp_extract(path, '^/Overview/Working-at-([^/?#]+?)-EI_I(E[0-9]+)\.', 2)
+  END AS employer_code,
+  TRY_CAST(CASE section
+    WHEN 'reviews' THEN regexp_extract(path, '^/Reviews/([^/?#]+?)-Reviews-(E[0-9]+)_P([0-9]+)\.htm', 3)
+    WHEN 'salaries' THEN regexp_extract(path, '^/Salary/([^/?#]+?)-Salaries-(E[0-9]+)_P([0-9]+)\.htm', 3)
+    WHEN 'interviews' THEN regexp_extract(path, '^/Interview/([^/?#]+?)-Interview-Questions-(E[0-9]+)_P([0-9]+)\.htm', 3)
+    WHEN 'directory' THEN regexp_extract(path, '^/Reviews/index\.htm\?([^#]*&)?page=([0-9]+)', 2)
+  END AS INTEGER) AS page_no
+FROM m
+"""

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emplens.functions import site
-from emplens.functions.arrow_pass import parse_pages
-from emplens.operators.routing import with_route
+from emplens.operators.extract import parsed_any
 
 REFERENCE = "reference"
 CORRECTED = "corrected"
@@ -39,11 +38,11 @@ def classify_page_outcomes(snapshots: DataFrame, reject_path: str | None = None)
     required element is missing; ``unexpected`` when reference extraction would lose
     the page; else NULL. Failed outcomes are written to ``reject_path`` when given.
     """
-    routed = with_route(snapshots.select("page_id", "url", "html", "run_id", "fetched_at", "fetch_error"))
-    routed = routed.filter(F.col("section").isNotNull())
-    routed = routed.withColumn("html", F.when(F.col("fetch_error").isNull(), F.col("html")))
-    parsed = parse_pages(routed, "any", arg_col="section").dropDuplicates(["page_id"])
+    return outcomes_from_parsed(parsed_any(snapshots), reject_path)
 
+
+def outcomes_from_parsed(parsed: DataFrame, reject_path: str | None = None) -> DataFrame:
+    """Outcomes of pages already parsed with the all-sections pass (see ``parsed_any``)."""
     section, page_no = F.col("section"), F.col("page_no")
     is_index = (section == "benefits") & ~F.col("url").contains(site.EMPLOYMENT_STATUS_PARAM)
     probe = ((section.isin("reviews", "interviews") & (page_no == 1)) | is_index)
@@ -265,3 +264,34 @@ def update_work_status_from_progress(work_status: DataFrame, progress: DataFrame
     keyed = work_status.withColumn("employer_code", code)
     joined = keyed.join(latest, "employer_code", "left")
     return joined.select("id", "name", "url", F.coalesce(F.col("_new"), F.col("status")).cast("int").alias("status"))
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for testing the jobs above
+# ---------------------------------------------------------------------------------
+RUN_SUMMARY_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT page_id, run_id, fetched_at, (fetch_error IS NOT NULL OR html IS NULL) AS failed
+  FROM snapshots)
+SELECT run_id, count(*) AS pages, count(*) FILTER (WHERE failed) AS failed,
+       min(fetched_at) AS first_at, max(fetched_at) AS last_at,
+       (epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) // 1000000 AS elapsed_seconds
+FROM d GROUP BY run_id
+"""
+
+LATEST_STATUS_UPDATES_SQL = r"""
+SELECT id, status, ts, seq FROM status_updates
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, seq DESC) = 1
+"""
+
+CURRENT_WORK_STATUS_SQL = r"""
+WITH u AS (
+  SELECT id, status FROM status_updates
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, seq DESC) = 1)
+SELECT w.id, w.name, w.url, coalesce(u.status, w.status) AS status
+FROM work_status w LEFT JOIN u ON w.id = u.id
+"""
+
+PENDING_COMPANIES_SQL = r"""
+SELECT id, name, url, status FROM work_status WHERE status = 0 ORDER BY id LIMIT 100
+"""

@@ -70,13 +70,17 @@ def extract_company_reviews(spark: SparkSession, root: str) -> DataFrame:
 
     The page outcomes (with failed pages as rejects) are recorded alongside.
     """
-    snaps = snapshots_of(spark, root)
-    out = new_work_dir(spark, "reviews")
-    rows = X.extract_company_reviews(snaps)
-    rows.write.mode("append").parquet(f"{out}/reviews")
-    S.classify_page_outcomes(snaps.filter(F.col("url").contains("/Reviews/")),
-                             reject_path=f"{out}/review_rejects")
-    return spark.read.parquet(f"{out}/reviews")
+    return _records_and_rejects(spark, root, "reviews",
+                                lambda pages: X.review_rows(pages).select(*X.REVIEW_COLUMNS))
+
+
+def _records_and_rejects(spark: SparkSession, root: str, section: str, to_rows) -> DataFrame:
+    """Parse one section's captures once; append its records and write its failed outcomes."""
+    parsed = X.parsed_any(snapshots_of(spark, root), sections=[section], materialize=True)
+    out = new_work_dir(spark, section)
+    to_rows(X.section_view(parsed, section)).write.mode("append").parquet(f"{out}/{section}")
+    S.outcomes_from_parsed(parsed, reject_path=f"{out}/{section}_rejects")
+    return spark.read.parquet(f"{out}/{section}")
 
 
 def extract_company_reviews_corrected(spark: SparkSession, root: str) -> DataFrame:
@@ -108,11 +112,8 @@ def extract_overall_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_company_salaries(spark: SparkSession, root: str) -> DataFrame:
     """Salary rows appended to the salaries table; lost pages listed as rejects."""
-    snaps = snapshots_of(spark, root)
-    out = new_work_dir(spark, "salaries")
-    X.extract_company_salaries(snaps).write.mode("append").parquet(f"{out}/salaries")
-    S.classify_page_outcomes(snaps.filter(F.col("url").contains("/Salary/")), reject_path=f"{out}/salary_rejects")
-    return spark.read.parquet(f"{out}/salaries")
+    return _records_and_rejects(spark, root, "salaries",
+                                lambda pages: X.salary_rows(pages).select(*X.SALARY_COLUMNS))
 
 
 def extract_company_salaries_corrected(spark: SparkSession, root: str) -> DataFrame:
@@ -311,13 +312,16 @@ def expand_benefit_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plan_expected_pages(spark: SparkSession, root: str) -> DataFrame:
-    return I.plan_expected_pages(_table(spark, root, "catalog"), snapshots_of(spark, root))
+    """Expected page URLs per catalog company; only first pages and benefits indexes are parsed, once."""
+    parsed = X.parsed_any(snapshots_of(spark, root), where=X.plan_input(), materialize=True)
+    return I.plan_expected_pages(_table(spark, root, "catalog"), parsed=parsed)
 
 
 def _expected_and_outcomes(spark: SparkSession, root: str):
-    snaps = snapshots_of(spark, root)
-    expected = I.plan_expected_pages(_table(spark, root, "catalog"), snaps)
-    outcomes = S.classify_page_outcomes(snaps)
+    """Expected pages and page outcomes from one parse of the captures."""
+    parsed = X.parsed_any(snapshots_of(spark, root), materialize=True)
+    expected = I.plan_expected_pages(_table(spark, root, "catalog"), parsed=parsed)
+    outcomes = S.outcomes_from_parsed(parsed)
     return expected, outcomes
 
 

@@ -45,9 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     root = tempfile.mkdtemp(prefix="emplens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

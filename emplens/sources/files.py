@@ -124,3 +124,14 @@ def read_entity_csv(spark: SparkSession, entity: str, root: str) -> DataFrame:
                         + [StructField("slug", StringType(), True)])
     path = f"{root.rstrip('/')}/{entity}"
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+
+
+# Reference SQL (DuckDB) for the catalog sinks and the CSV round trip.
+NONEMPTY_URL_CATALOG_SQL = r"""
+SELECT company_name, url, company_info FROM catalog WHERE url IS NOT NULL AND length(url) > 0
+"""
+
+CATALOG_CSV_ROWS_SQL = r"""
+SELECT nullif(company_name, '') AS company_name, nullif(url, '') AS url, nullif(company_info, '') AS company_info
+FROM catalog
+"""

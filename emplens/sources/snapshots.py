@@ -64,3 +64,13 @@ def load_page_snapshots(snapshots: DataFrame, quarantine_path: str | None = None
     return (checked.filter(F.col("problem").isNull())
             .drop("problem")
             .dropDuplicates(["page_id"]))
+
+
+# Reference SQL (DuckDB) for load_page_snapshots: valid captures, one per page_id.
+VALID_SNAPSHOTS_SQL = r"""
+SELECT DISTINCT page_id, url, html, run_id, fetched_at, fetch_error, query_name
+FROM snapshots
+WHERE page_id IS NOT NULL AND url IS NOT NULL AND length(url) > 0
+  AND regexp_matches(url, '(?i)^https?://[^/?#\s]+')
+  AND (html IS NOT NULL OR fetch_error IS NOT NULL)
+"""
