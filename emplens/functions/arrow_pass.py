@@ -24,14 +24,19 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per application).
+    """Make this package importable in Python workers of a local session (once per application).
 
-    Equivalent to passing the package with ``--py-files``; a no-op when the workers
-    can already import it.
+    Equivalent to passing the package with ``--py-files``, which is how a cluster
+    deployment provides it.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
+    if not spark.sparkContext.master.startswith("local"):
+        # On a cluster the package ships with the application (--py-files or an
+        # installed wheel); nothing is staged in a machine-local folder.
+        _SHIPPED.add(app)
+        return
     package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     handle, archive = tempfile.mkstemp(prefix="emplens-", suffix=".zip")
     os.close(handle)
@@ -45,6 +50,25 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+def spread_pages(df: DataFrame, key: str = "page_id") -> DataFrame:
+    """Hash-partition page rows on ``key`` when they arrive in fewer splits than cores.
+
+    The page pass costs milliseconds of Python per page, so its parallelism is what
+    matters. A large table already arrives in many file splits and is left alone; a
+    table stored in a few big row groups would otherwise be parsed by a few tasks
+    while the rest of the cluster idles. Hashing on the page key (rather than round
+    robin) keeps the split deterministic when a lost task is recomputed, and puts
+    redelivered copies of a page in the same task. ``df`` must be a narrow plan over
+    a scan (filters and projections only), so counting its partitions runs nothing.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def _failed(struct_type: StructType) -> dict:
     return {f.name: None for f in struct_type.fields} | {"parse_error": "unexpected"}
 
@@ -58,6 +82,8 @@ def parse_pages(df: DataFrame, pass_name: str, out_col: str = "page",
     """
     fn, struct_type = PAGE_PASSES[pass_name]
     ship_package(df.sparkSession)
+    if "page_id" in df.columns:
+        df = spread_pages(df)
     keep = [f for f in df.schema.fields if f.name != html_col]
     out_schema = StructType(keep + [StructField(out_col, struct_type, True)])
     parsed_arrow_type = to_arrow_schema(StructType([StructField(out_col, struct_type, True)])).field(0).type

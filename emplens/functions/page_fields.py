@@ -128,6 +128,14 @@ def review_fields(html: str, url: str | None = None) -> dict:
     }
 
 
+STATE_PAGE_TYPE = _struct(("app_state", S), ("parse_error", S))
+
+
+def state_fields(html: str, url: str | None = None) -> dict:
+    """Only the page state script, for jobs that read nothing else from a review page."""
+    return {"app_state": _app_state(parse(html)), "parse_error": None}
+
+
 RENDERED_CARD_TYPE = _struct(
     ("rating", S), ("title", S), ("date", S), ("employee", S), ("employee_details", S),
     ("location", S), ("pro", S), ("con", S),
@@ -365,6 +373,7 @@ def overview_fields(html: str, url: str | None = None) -> dict:
 PAGE_PASSES = {
     "reviews": (review_fields, REVIEW_PAGE_TYPE),
     "review_render": (review_rendered_fields, REVIEW_RENDER_TYPE),
+    "review_state": (state_fields, STATE_PAGE_TYPE),
     "salaries": (salary_fields, SALARY_PAGE_TYPE),
     "interviews": (interview_fields, INTERVIEW_PAGE_TYPE),
     "benefits": (benefits_fields, BENEFITS_PAGE_TYPE),
@@ -376,7 +385,7 @@ PAGE_PASSES = {
 
 # One struct with a slot per section, filled only for the page's own section. Jobs that
 # look at every captured page (such as outcome classification) read the page body once.
-ANY_SECTION_TYPE = _struct(*[(name, t) for name, (_, t) in PAGE_PASSES.items() if name != "review_render"])
+ANY_SECTION_TYPE = _struct(*[(name, t) for name, (_, t) in PAGE_PASSES.items() if name not in ("review_render", "review_state")])
 
 
 def any_section_fields(html: str, url: str | None = None, section: str | None = None) -> dict:

@@ -71,15 +71,8 @@ CARD_TITLE_EXACT = R + "detailsLink " + R + "title"
 CARD_ICON_CONTAINER = R + "iconContainer"
 
 # Verdict icons: the two path outlines, the no-opinion bar width and the n/a circle radius.
-APPROVE_PATH = (
-    "m8.835 17.64-3.959-3.545a1.19 1.19 0 0 1 0-1.735 1.326 1.326 0 0 1 1.816 0l3.058 2.677 "
-    "7.558-8.678a1.326 1.326 0 0 1 1.816 0 1.19 1.19 0 0 1 0 1.736l-8.474 9.546c-.501.479-1.314.479-1.815 0Z"
-)
-DISAPPROVE_PATH = (
-    "M18.299 5.327a1.5 1.5 0 0 1 0 2.121l-4.052 4.051 4.052 4.053a1.5 1.5 0 0 1-2.121 2.121l-4.053-4.052"
-    "-4.051 4.052a1.5 1.5 0 0 1-2.122-2.121l4.052-4.053-4.052-4.051a1.5 1.5 0 1 1 2.122-2.121l4.05 4.051 "
-    "4.054-4.051a1.5 1.5 0 0 1 2.12 0Z"
-)
+APPROVE_PATH = "m8.835 17.64-3.959-3.545a1.19 1.19 0 0 1 0-1.735 1.326 1.326 0 0 1 1.816 0l3.058 2.677 7.558-8.678a1.326 1.326 0 0 1 1.816 0 1.19 1.19 0 0 1 0 1.736l-8.474 9.546c-.501.479-1.314.479-1.815 0Z"
+DISAPPROVE_PATH = "M18.299 5.327a1.5 1.5 0 0 1 0 2.121l-4.052 4.051 4.052 4.053a1.5 1.5 0 0 1-2.121 2.121l-4.053-4.052-4.051 4.052a1.5 1.5 0 0 1-2.122-2.121l4.052-4.053-4.052-4.051a1.5 1.5 0 1 1 2.122-2.121l4.05 4.051 4.054-4.051a1.5 1.5 0 0 1 2.12 0Z"
 NO_OPINION_RECT_WIDTH = "17.461"
 NA_CIRCLE_R = "7.5"
 VERDICT_COLUMNS = ("recommend", "ceo_approval", "business_outlook")

@@ -121,6 +121,16 @@ def review_pages(snapshots: DataFrame) -> DataFrame:
     return parsed_pages(snapshots, "reviews")
 
 
+def review_state_pages(snapshots: DataFrame, first_only: bool = False) -> DataFrame:
+    """Review pages with only their state script pulled out (``page.app_state``).
+
+    ``first_only`` keeps page 1 of each company's listing, and the filter runs before
+    any page body reaches Python.
+    """
+    where = (F.col("page_no") == 1) if first_only else None
+    return parsed_pages(snapshots, "reviews", pass_name="review_state", where=where)
+
+
 def review_rows(pages: DataFrame, mode: str = REFERENCE) -> DataFrame:
     """One row per card of already parsed review pages, with verdicts and sub-ratings.
 
@@ -203,14 +213,14 @@ def classify_review_verdicts(snapshots: DataFrame) -> DataFrame:
 
 def extract_review_subratings(snapshots: DataFrame, mode: str = REFERENCE) -> DataFrame:
     """Per review page: the six sub-rating arrays read from its page state."""
-    pages = review_pages(snapshots).filter(F.col("page.parse_error").isNull())
+    pages = review_state_pages(snapshots).filter(F.col("page.parse_error").isNull())
     subs = subrating_arrays(F.col("page.app_state"), mode)
     return pages.select("page_id", *[c.alias(n) for n, c in subs.items()])
 
 
 def extract_app_state(snapshots: DataFrame) -> DataFrame:
     """Per review page: the first script body that holds the application state, or ''."""
-    pages = review_pages(snapshots)
+    pages = review_state_pages(snapshots)
     return pages.select("page_id", "employer_code", "page_no",
                         F.coalesce(F.col("page.app_state"), F.lit("")).alias("app_state"))
 
@@ -227,7 +237,7 @@ def overall_rating_rows(pages: DataFrame) -> DataFrame:
 
 
 def extract_overall_ratings(snapshots: DataFrame) -> DataFrame:
-    return overall_rating_rows(review_pages(snapshots)).select(
+    return overall_rating_rows(review_state_pages(snapshots, first_only=True)).select(
         "page_id", "employer_code", "slug", *METRIC_COLUMNS)
 
 

@@ -343,8 +343,16 @@ def recapture_queue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_page_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every captured page and phase; failed ones are written as a reject table."""
-    return S.classify_page_outcomes(snapshots_of(spark, root), reject_path=new_work_dir(spark, "rejects"))
+    """Outcome of every captured page and phase; failed ones are written as a reject table.
+
+    Pages are parsed once: the outcomes are written, and the reject table is cut from
+    the written outcomes rather than from a second pass over the page bodies.
+    """
+    out = new_work_dir(spark, "outcomes")
+    S.classify_page_outcomes(snapshots_of(spark, root)).write.mode("overwrite").parquet(f"{out}/outcomes")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    outcomes.filter(~F.col("ok")).write.mode("overwrite").parquet(f"{out}/rejects")
+    return outcomes
 
 
 def failure_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -421,7 +429,7 @@ def company_review_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_drift_check(spark: SparkSession, root: str) -> DataFrame:
     snaps = snapshots_of(spark, root)
-    overall = X.overall_rating_rows(X.review_pages(snaps))
+    overall = X.overall_rating_rows(X.review_state_pages(snaps, first_only=True))
     return A.rating_drift_check(overall, _summary(snaps))
 
 
