@@ -50,23 +50,15 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def spread_pages(df: DataFrame, key: str = "page_id") -> DataFrame:
-    """Hash-partition page rows on ``key`` when they arrive in fewer splits than cores.
-
-    The page pass costs milliseconds of Python per page, so its parallelism is what
-    matters. A large table already arrives in many file splits and is left alone; a
-    table stored in a few big row groups would otherwise be parsed by a few tasks
-    while the rest of the cluster idles. Hashing on the page key (rather than round
-    robin) keeps the split deterministic when a lost task is recomputed, and puts
-    redelivered copies of a page in the same task. ``df`` must be a narrow plan over
-    a scan (filters and projections only), so counting its partitions runs nothing.
+def _needs_spread(df: DataFrame) -> bool:
+    """True when a batch input arrives in fewer splits than the session has cores.
+
+    ``df`` must be a narrow plan over a scan (filters and projections only), so
+    counting its partitions plans the scan and runs nothing.
     """
     if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
+        return False
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
 
 
 def _failed(struct_type: StructType) -> dict:
@@ -74,24 +66,42 @@ def _failed(struct_type: StructType) -> dict:
 
 
 def parse_pages(df: DataFrame, pass_name: str, out_col: str = "page",
-                html_col: str = "html", url_col: str = "url", arg_col: str | None = None) -> DataFrame:
+                html_col: str = "html", url_col: str = "url", arg_col: str | None = None,
+                dedupe_key: str | None = None) -> DataFrame:
     """Replace ``html_col`` with ``out_col``, the page pass ``pass_name`` applied to each row.
 
     Rows with a NULL page body get a NULL struct. ``arg_col`` names a column passed to
     the pass as a third argument (the routed section, for the all-sections pass).
+
+    With ``dedupe_key``, rows sharing that key are identical copies and one is kept.
+    When the input had to be hash-partitioned on the key for parallelism, all copies
+    sit in one task and the pass drops repeats itself; otherwise the parsed rows (never
+    the page bodies) are shuffled once by ``dropDuplicates``.
     """
     fn, struct_type = PAGE_PASSES[pass_name]
     ship_package(df.sparkSession)
-    if "page_id" in df.columns:
-        df = spread_pages(df)
+    spread_key = dedupe_key or ("page_id" if "page_id" in df.columns else None)
+    spread = spread_key is not None and _needs_spread(df)
+    if spread:
+        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, spread_key)
     keep = [f for f in df.schema.fields if f.name != html_col]
     out_schema = StructType(keep + [StructField(out_col, struct_type, True)])
     parsed_arrow_type = to_arrow_schema(StructType([StructField(out_col, struct_type, True)])).field(0).type
     names = [f.name for f in keep] + [out_col]
     has_url = url_col in df.columns
+    drop_in_pass = dedupe_key if spread else None
 
     def run(batches):
+        seen: set = set()
         for batch in batches:
+            if drop_in_pass is not None:
+                first = []
+                for i, key in enumerate(batch.column(drop_in_pass).to_pylist()):
+                    if key not in seen:
+                        seen.add(key)
+                        first.append(i)
+                if len(first) < batch.num_rows:
+                    batch = batch.take(pa.array(first, type=pa.int64()))
             htmls = batch.column(html_col).to_pylist()
             urls = batch.column(url_col).to_pylist() if has_url else [None] * len(htmls)
             args = batch.column(arg_col).to_pylist() if arg_col else None
@@ -108,4 +118,7 @@ def parse_pages(df: DataFrame, pass_name: str, out_col: str = "page",
             columns.append(pa.array(values, type=parsed_arrow_type))
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return df.mapInArrow(run, out_schema)
+    parsed = df.mapInArrow(run, out_schema)
+    if dedupe_key is not None and not spread:
+        parsed = parsed.dropDuplicates([dedupe_key])
+    return parsed

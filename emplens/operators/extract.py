@@ -2,8 +2,9 @@
 
 Pattern for every section: route and filter the captures (pushed to the scan), run
 one Arrow page pass that swaps ``html`` for a struct of raw field arrays, drop
-redelivered copies on ``page_id`` (a shuffle of small rows, never page bodies),
-then explode and shape the rows with built-in expressions. No step groups by
+redelivered copies on ``page_id`` (inside the pass when the input was hash-spread on
+it, else by a shuffle of parsed rows, never page bodies), then explode and shape the
+rows with built-in expressions. No step groups by
 company, so a company holding a third of all pages spreads over as many tasks as
 its pages fill.
 
@@ -40,8 +41,7 @@ def parsed_pages(snapshots: DataFrame, section: str, pass_name: str | None = Non
     pages = section_pages(snapshots, section, cols)
     if where is not None:
         pages = pages.filter(where)
-    parsed = parse_pages(pages, pass_name or section)
-    return parsed.dropDuplicates(["page_id"]) if dedupe else parsed
+    return parse_pages(pages, pass_name or section, dedupe_key="page_id" if dedupe else None)
 
 
 def parsed_any(snapshots: DataFrame, sections=None, where: Column | None = None,
@@ -59,7 +59,7 @@ def parsed_any(snapshots: DataFrame, sections=None, where: Column | None = None,
     if where is not None:
         wanted = wanted & where
     routed = routed.filter(wanted).withColumn("html", F.when(F.col("fetch_error").isNull(), F.col("html")))
-    parsed = parse_pages(routed, "any", arg_col="section").dropDuplicates(["page_id"])
+    parsed = parse_pages(routed, "any", arg_col="section", dedupe_key="page_id")
     if materialize:
         from emplens.session import ensure_checkpoint_dir
 
@@ -142,13 +142,21 @@ def review_rows(pages: DataFrame, mode: str = REFERENCE) -> DataFrame:
         pages = pages.filter(F.col("page.page_verdict_error").isNull())
     pages = pages.filter(F.col("page.parse_error").isNull())
     subs = subrating_arrays(F.col("page.app_state"), mode)
-    exploded = pages.select(
+    # The state is scanned once per page here. Expressions written in the same select
+    # as a generator are evaluated after it, once per card, so they go in their own
+    # projection below the explode.
+    per_page = pages.select(
         "page_id", "url", "run_id", "fetched_at", "employer_code", "slug", "page_no",
         F.col("page.page_recommend").alias("_rec"),
         F.col("page.page_ceo_approval").alias("_ceo"),
         F.col("page.page_business_outlook").alias("_out"),
         *[c.alias("_sub_" + n) for n, c in subs.items()],
-        F.posexplode("page.cards").alias("pos", "card"),
+        F.col("page.cards").alias("_cards"),
+    )
+    exploded = per_page.select(
+        "page_id", "url", "run_id", "fetched_at", "employer_code", "slug", "page_no", "_rec", "_ceo", "_out",
+        *["_sub_" + n for n in subs],
+        F.posexplode("_cards").alias("pos", "card"),
     )
     if mode == REFERENCE:
         verdicts = [F.get(F.col(src), F.col("pos")).alias(name)
@@ -437,7 +445,7 @@ def extract_company_overviews(snapshots: DataFrame) -> DataFrame:
         "page_id", "url", "html", "fetched_at", "fetch_error", "query_name")
     ok = F.col("fetch_error").isNull() & F.col("html").isNotNull()
     to_parse = lookups.withColumn("html", F.when(ok, F.col("html")))
-    parsed = parse_pages(to_parse, "overview").dropDuplicates(["page_id"])
+    parsed = parse_pages(to_parse, "overview", dedupe_key="page_id")
     good = (F.col("page").isNotNull() & F.col("page.parse_error").isNull()
             & F.coalesce(F.col("page.details_found"), F.lit(False)))
     return parsed.select(
