@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from emplens.functions import site
 from emplens.operators import extract as X
 from emplens.operators.catalog import catalog_companies, section_url
-from emplens.operators.routing import path_of
+from emplens.operators.routing import path_of, with_route
 
 REFERENCE = X.REFERENCE
 CORRECTED = X.CORRECTED
@@ -250,3 +250,37 @@ def recapture_queue(expected: DataFrame, outcomes: DataFrame) -> DataFrame:
         ["employer_code", "section", "url"])
     load = out.groupBy("employer_code").agg(F.count(F.lit(1)).alias("_load"))
     return out.join(load, "employer_code").orderBy(F.desc("_load"), "employer_code", "section", "url").drop("_load")
+
+
+# ---------------------------------------------------------------------------------
+# Directory listing
+# ---------------------------------------------------------------------------------
+DIRECTORY_PAGES = 100
+
+
+def directory_urls(spark, pages: int = DIRECTORY_PAGES, host: str = site.DEFAULT_HOST) -> DataFrame:
+    """The directory listing's pages 1..``pages`` with their URLs."""
+    before, after = site.URL_TEMPLATES["directory"].split("{n}")
+    page_no = F.col("id").cast("int")
+    return spark.range(1, pages + 1).select(
+        page_no.alias("page_no"), F.concat(F.lit(host + before), page_no.cast("string"), F.lit(after)).alias("url"))
+
+
+def missing_directory_pages(snapshots: DataFrame, pages: int = DIRECTORY_PAGES,
+                            host: str = site.DEFAULT_HOST) -> DataFrame:
+    """Directory pages 1..``pages`` with no capture that shows the listing.
+
+    A listing page counts as captured when it was fetched and holds the ``Explore``
+    block. Only that page is lost when a capture fails, so these rows are exactly
+    what a retry has to fetch. ``attempts`` counts every capture of the page number.
+    """
+    pages_df = X.parsed_pages(snapshots, "directory")
+    good = pages_df.filter(F.col("page.parse_error").isNull() & F.col("page.explore_found")).select(
+        "page_no").distinct()
+    tried = (with_route(snapshots.select("page_id", "url").dropDuplicates(["page_id"]))
+             .filter(F.col("section") == "directory")
+             .groupBy("page_no").agg(F.count(F.lit(1)).alias("attempts")))
+    expected = directory_urls(snapshots.sparkSession, pages, host)
+    missing = expected.join(good, "page_no", "left_anti")
+    return missing.join(tried, "page_no", "left").select(
+        "page_no", "url", F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts"))

@@ -307,6 +307,11 @@ def expand_page_urls(spark: SparkSession, root: str) -> DataFrame:
     return I.expand_page_urls(snapshots_of(spark, root))
 
 
+def missing_directory_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Directory listing pages with no capture that shows the listing, to fetch again."""
+    return I.missing_directory_pages(snapshots_of(spark, root))
+
+
 def expand_benefit_urls(spark: SparkSession, root: str) -> DataFrame:
     return I.expand_benefit_urls(snapshots_of(spark, root))
 

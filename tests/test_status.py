@@ -164,3 +164,20 @@ def test_status_codes_cover_the_store(spark):
     assert codes == {0, 1, 999, -1, 1001, 1002, 1003, 1004, 1005}
     claims = S.claim_updates(spark.createDataFrame([("a",)], "id string"), F.lit(P.T0))
     assert [(r["id"], r["status"]) for r in claims.collect()] == [("a", 1)]
+
+
+def test_missing_directory_pages(spark):
+    listing = '<html><body><div id="Explore"></div><a data-test="cell-Reviews-url" href="/x">x</a></body></html>'
+
+    def url(n):
+        return P.HOST + f"/Reviews/index.htm?overall_rating_low=0&page={n}&filterType=RATING_OVERALL"
+
+    snaps = P.snapshots(spark, [
+        {"page_id": 1, "url": url(1), "html": listing},
+        {"page_id": 2, "url": url(2), "html": listing.replace("Explore", "Elsewhere")},
+        {"page_id": 3, "url": url(3), "html": None, "fetch_error": "timeout"},
+        {"page_id": 4, "url": url(3), "html": None, "fetch_error": "driver"},
+    ])
+    got = sorted(tuple(r) for r in I.missing_directory_pages(snaps, pages=4).collect())
+    assert got == [(2, url(2), 1), (3, url(3), 2), (4, url(4), 0)]
+    assert [r["url"] for r in I.directory_urls(spark, 2).collect()] == [url(1), url(2)]
