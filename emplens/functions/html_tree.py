@@ -76,6 +76,19 @@ class Element:
     def find_all(self, pred) -> list:
         return [el for el in self.descendants() if pred(el)]
 
+    def find_each(self, preds: dict) -> dict:
+        """The first descendant matching each named predicate, in one walk of the subtree."""
+        found = dict.fromkeys(preds)
+        left = dict(preds)
+        for el in self.descendants():
+            for name, pred in list(left.items()):
+                if pred(el):
+                    found[name] = el
+                    del left[name]
+            if not left:
+                break
+        return found
+
     def child_elements(self) -> list:
         return [c for c in self.children if isinstance(c, Element)]
 

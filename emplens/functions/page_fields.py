@@ -85,17 +85,26 @@ def _footer(doc):
     return footer is not None, (footer.text() if footer is not None else None)
 
 
+# Each card field is the first descendant of the card that matches its selector.
+_CARD_SELECTORS = {
+    **{name: with_class(cls) for name, cls in site.CARD_TEXT_FIELDS},
+    "title": with_exact_class(site.CARD_TITLE_EXACT),
+    "pro": with_attr("span", "data-test", "pros"),
+    "con": with_attr("span", "data-test", "cons"),
+    "icon_container": with_class(site.CARD_ICON_CONTAINER),
+}
+_CARD_TEXT_NAMES = [name for name in _CARD_SELECTORS if name != "icon_container"]
+
+
 def review_fields(html: str, url: str | None = None) -> dict:
     doc = parse(html)
     page_lists = {name: [] for name in site.VERDICT_COLUMNS}
     page_error = None
     cards = []
     for card in doc.find_all(with_class(site.CARD_CLASS)):
-        fields = {name: _text_or_none(card.find(with_class(cls))) for name, cls in site.CARD_TEXT_FIELDS}
-        fields["title"] = _text_or_none(card.find(with_exact_class(site.CARD_TITLE_EXACT)))
-        fields["pro"] = _text_or_none(card.find(with_attr("span", "data-test", "pros")))
-        fields["con"] = _text_or_none(card.find(with_attr("span", "data-test", "cons")))
-        container = card.find(with_class(site.CARD_ICON_CONTAINER))
+        found = card.find_each(_CARD_SELECTORS)
+        fields = {name: _text_or_none(found[name]) for name in _CARD_TEXT_NAMES}
+        container = found["icon_container"]
         icons = []
         if container is None:
             page_error = page_error or "missing_icon_container"
@@ -148,12 +157,8 @@ def review_rendered_fields(html: str, url: str | None = None) -> dict:
     doc = parse(html)
     cards = []
     for card in doc.find_all(with_class(site.CARD_CLASS)):
-        fields = {name: _text_or_none(card.find(with_class(cls)), "rendered")
-                  for name, cls in site.CARD_TEXT_FIELDS}
-        fields["title"] = _text_or_none(card.find(with_exact_class(site.CARD_TITLE_EXACT)), "rendered")
-        fields["pro"] = _text_or_none(card.find(with_attr("span", "data-test", "pros")), "rendered")
-        fields["con"] = _text_or_none(card.find(with_attr("span", "data-test", "cons")), "rendered")
-        cards.append(fields)
+        found = card.find_each(_CARD_SELECTORS)
+        cards.append({name: _text_or_none(found[name], "rendered") for name in _CARD_TEXT_NAMES})
     return {"cards": cards, "parse_error": None}
 
 
