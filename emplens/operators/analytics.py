@@ -141,6 +141,43 @@ def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 10000) ->
         "employer_code", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p99"))
 
 
+# Card dates as the site prints them, such as "Jan 5, 2026".
+CARD_DATE_FORMAT = "MMM d, yyyy"
+
+
+def review_volume_by_month(reviews: DataFrame, latest: DataFrame) -> DataFrame:
+    """Reviews per company and calendar month, newest capture of each review page only.
+
+    ``month`` is the first day of the month of the card date; cards whose date text
+    does not read as a date are kept under a NULL month, so the counts add up to the
+    company's cards. ``mean_rating`` averages the card ratings that read as numbers.
+    """
+    current = reviews.join(latest.select("page_id"), "page_id", "left_semi")
+    day = F.try_to_date(F.trim(F.col("date")), CARD_DATE_FORMAT)
+    monthly = current.select("employer_code", F.trunc(day, "month").alias("month"),
+                             _as_double(F.col("rating")).alias("_r"))
+    return monthly.groupBy("employer_code", "month").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("_r").alias("mean_rating"))
+
+
+def industry_rating_summary(profiles: DataFrame, overall: DataFrame) -> DataFrame:
+    """Published overall ratings per industry and headquarters country.
+
+    ``profiles`` holds typed catalog profiles with their employer code; a company
+    counts once per (industry, country) it is listed under. The rating is that of the
+    company's newest first review page. Companies without a typed industry or a
+    published rating are left out.
+    """
+    companies = profiles.filter(F.col("industry").isNotNull() & F.col("employer_code").isNotNull()).select(
+        "employer_code", "industry", "hq_country").distinct()
+    rated = companies.join(newest_overall_ratings(overall).filter(F.col("published").isNotNull()), "employer_code")
+    return rated.groupBy("industry", "hq_country").agg(
+        F.count(F.lit(1)).alias("companies"),
+        F.avg("published").alias("mean_rating"),
+        F.min("published").alias("min_rating"),
+        F.max("published").alias("max_rating"))
+
+
 # Reference SQL (DuckDB) for latest_capture_per_url.
 LATEST_CAPTURE_PER_URL_SQL = r"""
 WITH s AS (

@@ -124,13 +124,14 @@ def _first_matching(segments: Column, pattern: str) -> Column:
     return F.get(F.filter(segments, lambda s: s.rlike(pattern)), 0)
 
 
-def type_company_profiles(catalog: DataFrame) -> DataFrame:
+def type_company_profiles(catalog: DataFrame, keep=("company_name",)) -> DataFrame:
     """Unpack ``Company Info`` into typed columns.
 
     Shape: ``[website; ]city, country; size; [N Locations; ]Type: kind[ (TICKER)];
     [Founded in YYYY; ]Revenue: band[; industry]``. The size segment anchors the
     layout: headquarters precedes it and the website precedes that. ``Manually
-    fixed``, NULL, or text without a size segment gives an all-NULL profile.
+    fixed``, NULL, or text without a size segment gives an all-NULL profile. The
+    columns named in ``keep`` are carried through unchanged.
     """
     info = F.col("company_info")
     segs = F.split(info, "; ", -1)
@@ -185,7 +186,7 @@ def type_company_profiles(catalog: DataFrame) -> DataFrame:
         "company_type": company_type, "ticker": ticker, "founded": founded,
         "revenue_min_usd": rev_min, "revenue_max_usd": rev_max, "industry": industry,
     }
-    return catalog.select("company_name", *[F.when(parsed, c).alias(n) for n, c in cols.items()])
+    return catalog.select(*keep, *[F.when(parsed, c).alias(n) for n, c in cols.items()])
 
 
 def profile_country_counts(catalog: DataFrame) -> DataFrame:

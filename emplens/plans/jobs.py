@@ -438,6 +438,21 @@ def rating_drift_check(spark: SparkSession, root: str) -> DataFrame:
     return A.rating_drift_check(overall, _summary(snaps))
 
 
+def review_volume_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Review cards per company and month of their date, newest capture of each page only."""
+    snaps = snapshots_of(spark, root)
+    cards = X.review_rows(X.review_pages(snaps), X.CORRECTED)
+    return A.review_volume_by_month(cards, A.latest_capture_per_url(snaps))
+
+
+def industry_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Published company ratings per industry and headquarters country."""
+    keyed = C.extract_employer_keys(_table(spark, root, "catalog"))
+    profiles = C.type_company_profiles(keyed, keep=("company_name", "employer_code"))
+    overall = X.overall_rating_rows(X.review_state_pages(snapshots_of(spark, root), first_only=True))
+    return A.industry_rating_summary(profiles, overall)
+
+
 def salary_title_stats(spark: SparkSession, root: str) -> DataFrame:
     return A.salary_title_stats(X.extract_company_salaries_corrected(snapshots_of(spark, root)))
 

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from emplens.operators import analytics as A
+from emplens.operators import catalog as C
 from emplens.operators import extract as X
 from emplens.operators.routing import path_of
 from emplens.plans import jobs
@@ -112,3 +113,40 @@ def test_diversity_gap_matches_brute_force(spark, sf001, snaps):
     assert got.keys() == want.keys()
     for code in want:
         assert all(_close(a, b) for a, b in zip(got[code], want[code])), code
+
+
+def test_review_volume_by_month_matches_brute_force(spark, sf001, snaps):
+    rows = X.review_rows(X.review_pages(snaps), X.CORRECTED).select("page_id", "employer_code", "date", "rating").toPandas()
+    latest = set(A.latest_capture_per_url(snaps).toPandas()["page_id"])
+    cur = rows[rows["page_id"].isin(latest)].copy()
+    day = pd.to_datetime(cur["date"].str.strip(), format="%b %d, %Y", errors="coerce")
+    cur["month"] = day.dt.to_period("M").dt.start_time.dt.date
+    cur["r"] = pd.to_numeric(cur["rating"].str.strip(), errors="coerce")
+    want = {}
+    for (code, month), g in cur.groupby(["employer_code", "month"], dropna=False):
+        key = (code, None if pd.isna(month) else month)
+        want[key] = (len(g), g["r"].mean() if g["r"].notna().any() else None)
+    got = {(r["employer_code"], r["month"]): (r["reviews"], r["mean_rating"])
+           for r in jobs.review_volume_by_month(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for key in want:
+        assert got[key][0] == want[key][0] and _close(got[key][1], want[key][1]), key
+    assert sum(v[0] for v in got.values()) == len(cur)
+
+
+def test_industry_rating_summary_matches_brute_force(spark, sf001, snaps):
+    keyed = C.extract_employer_keys(spark.read.parquet(f"{sf001}/catalog.parquet"))
+    prof = C.type_company_profiles(keyed, keep=("employer_code",)).toPandas()
+    prof = prof[prof["industry"].notna()][["employer_code", "industry", "hq_country"]].drop_duplicates()
+    overall = X.overall_rating_rows(X.review_state_pages(snaps, first_only=True)).toPandas()
+    overall = overall.sort_values(["fetched_at", "page_id"], na_position="first").groupby("employer_code").tail(1)
+    overall["published"] = pd.to_numeric(overall["overall_rating"].str.strip(), errors="coerce")
+    rated = prof.merge(overall[overall["published"].notna()][["employer_code", "published"]], on="employer_code")
+    want = {(i, c): (len(g), g["published"].mean(), g["published"].min(), g["published"].max())
+            for (i, c), g in rated.groupby(["industry", "hq_country"], dropna=False)}
+    want = {(i, None if pd.isna(c) else c): v for (i, c), v in want.items()}
+    got = {(r["industry"], r["hq_country"]): (r["companies"], r["mean_rating"], r["min_rating"], r["max_rating"])
+           for r in jobs.industry_rating_summary(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for key in want:
+        assert got[key][0] == want[key][0] and all(_close(a, b) for a, b in zip(got[key][1:], want[key][1:])), key
