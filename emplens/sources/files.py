@@ -101,18 +101,21 @@ def write_company_links(links: DataFrame, path: str) -> DataFrame:
 
 
 def write_entity_csv(records: DataFrame, entity: str, root: str, mode: str = "append",
-                     files_per_slug: int = 8) -> str:
+                     files_per_slug: int = 64, max_records_per_file: int = 1_000_000) -> str:
     """Append an entity's records as CSV under ``root/entity/slug=<slug>/``.
 
-    Rows are spread over ``files_per_slug`` writers per slug by a hash of the page and
-    position, so the busiest company writes several files in parallel instead of one.
+    Rows are hashed on page and position into ``files_per_slug`` buckets per slug, so a
+    company holding a large share of all rows is written by many tasks in parallel;
+    adaptive execution merges the buckets of small companies into shared tasks, and
+    no file grows past ``max_records_per_file`` rows.
     """
     headers = ENTITY_HEADERS[entity]
     path = f"{root.rstrip('/')}/{entity}"
     spread = F.pmod(F.xxhash64("page_id", *(["pos"] if "pos" in records.columns else [])), F.lit(files_per_slug))
     out = records.select("slug", spread.alias("_spread"), *[F.col(c).cast("string").alias(h) for c, h in headers])
     (out.repartition("slug", "_spread").drop("_spread")
-     .write.mode(mode).options(**CSV_WRITE_OPTIONS).partitionBy("slug").csv(path))
+     .write.mode(mode).options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", str(max_records_per_file))
+     .partitionBy("slug").csv(path))
     return path
 
 
