@@ -212,7 +212,13 @@ def summarize_runs(flags: DataFrame) -> DataFrame:
 
 
 def elapsed_seconds(first: Column, last: Column) -> Column:
-    micros = F.unix_micros(last.cast("timestamp")) - F.unix_micros(first.cast("timestamp"))
+    """Whole seconds from ``first`` to ``last``, read as wall-clock times.
+
+    Capture times carry no zone, so the difference is taken without converting them
+    to the session's zone (which would add or drop an hour across a daylight-saving
+    change).
+    """
+    micros = F.timestamp_diff("MICROSECOND", first, last)
     return F.floor(micros / F.lit(1_000_000)).cast("bigint")
 
 

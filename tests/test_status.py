@@ -181,3 +181,14 @@ def test_missing_directory_pages(spark):
     got = sorted(tuple(r) for r in I.missing_directory_pages(snaps, pages=4).collect())
     assert got == [(2, url(2), 1), (3, url(3), 2), (4, url(4), 0)]
     assert [r["url"] for r in I.directory_urls(spark, 2).collect()] == [url(1), url(2)]
+
+
+def test_elapsed_seconds_ignore_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 1, 30), dt.datetime(2026, 3, 8, 3, 30, 0, 900000))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        assert df.select(S.elapsed_seconds(F.col("a"), F.col("b"))).first()[0] == 7200
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
