@@ -251,7 +251,11 @@ def apply_status_updates(work_status: DataFrame, updates: DataFrame) -> DataFram
 
 def claim_updates(selected: DataFrame, claimed_at: Column | None = None, seq_base: int = 0) -> DataFrame:
     """Status-log rows that mark selected companies as claimed."""
-    ts = claimed_at if claimed_at is not None else F.localtimestamp()
+    if claimed_at is None:
+        # The status log keeps UTC wall-clock times without a zone.
+        zone = selected.sparkSession.conf.get("spark.sql.session.timeZone")
+        claimed_at = F.convert_timezone(F.lit(zone), F.lit("UTC"), F.localtimestamp())
+    ts = claimed_at
     return selected.select(
         "id", F.lit(site.STATUS_CLAIMED).cast("int").alias("status"), ts.cast("timestamp_ntz").alias("ts"),
         (F.lit(seq_base) + F.monotonically_increasing_id()).cast("bigint").alias("seq"))
