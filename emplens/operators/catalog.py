@@ -132,15 +132,40 @@ def type_company_profiles(catalog: DataFrame, keep=("company_name",)) -> DataFra
     layout: headquarters precedes it and the website precedes that. ``Manually
     fixed``, NULL, or text without a size segment gives an all-NULL profile. The
     columns named in ``keep`` are carried through unchanged.
+
+    The text is split once and each segment is picked out in its own projection, so
+    later steps refer to computed columns instead of repeating the split.
     """
+    keep = list(keep)
     info = F.col("company_info")
-    segs = F.split(info, "; ", -1)
-    size_pos = F.array_position(F.transform(segs, lambda s: s.rlike(SIZE_SEGMENT)), True)
-    parsed = info.isNotNull() & (size_pos > 0)
-    size_seg = F.get(segs, (size_pos - 1).cast("int"))
-    hq = F.when(size_pos >= 2, F.get(segs, (size_pos - 2).cast("int")))
-    website = F.when(size_pos >= 3, F.get(segs, (size_pos - 3).cast("int")))
-    tail = F.slice(segs, (size_pos + 1).cast("int"), F.greatest(F.size(segs) - size_pos, F.lit(0)))
+    segs = F.col("_segs")
+    split = catalog.select(*keep, F.split(info, "; ", -1).alias("_segs"))
+    located = split.select(
+        *keep, "_segs",
+        F.array_position(F.transform(segs, lambda x: x.rlike(SIZE_SEGMENT)), True).alias("_size_pos"),
+        F.array_position(F.transform(segs, lambda x: x.startswith("Revenue:")), True).alias("_rev_pos"),
+    )
+    size_pos, rev_pos = F.col("_size_pos"), F.col("_rev_pos")
+    segments = located.select(
+        *keep,
+        (segs.isNotNull() & (size_pos > 0)).alias("_parsed"),
+        F.get(segs, (size_pos - 1).cast("int")).alias("_size"),
+        F.when(size_pos >= 2, F.get(segs, (size_pos - 2).cast("int"))).alias("_hq"),
+        F.when(size_pos >= 3, F.get(segs, (size_pos - 3).cast("int"))).alias("_website"),
+        F.slice(segs, (size_pos + 1).cast("int"), F.greatest(F.size(segs) - size_pos, F.lit(0))).alias("_tail"),
+        F.when(rev_pos > 0, F.get(segs, (rev_pos - 1).cast("int"))).alias("_rev"),
+        F.when(rev_pos > 0, F.slice(segs, (rev_pos + 1).cast("int"),
+                                    F.greatest(F.size(segs) - rev_pos, F.lit(0)))).alias("_after_rev"),
+    )
+    tail, hq, size_seg = F.col("_tail"), F.col("_hq"), F.col("_size")
+    parts = segments.select(
+        *keep, "_parsed", "_website", "_hq", "_size", "_after_rev",
+        _first_matching(tail, r"^\d[\d,]* Locations?$").alias("_loc"),
+        F.regexp_replace(_first_matching(tail, r"^Type: "), r"^Type: ", "").alias("_type"),
+        _first_matching(tail, r"^Founded in \d+").alias("_founded"),
+        F.trim(F.regexp_replace(F.regexp_replace(F.col("_rev"), r"^Revenue:\s*", ""), r"\s*\(USD\)\s*$", ""))
+        .alias("_band"),
+    )
 
     hq_city = F.when(hq.contains(", "), F.regexp_extract(hq, r"^(.*), ", 1)).otherwise(hq)
     hq_country = F.when(hq.contains(", "), F.regexp_extract(hq, r"^.*, (.*)$", 1))
@@ -148,45 +173,41 @@ def type_company_profiles(catalog: DataFrame, keep=("company_name",)) -> DataFra
 
     emp_min = F.regexp_replace(F.regexp_extract(size_seg, r"^(\d[\d,]*)", 1), ",", "").try_cast("int")
     emp_max = F.regexp_replace(F.regexp_extract(size_seg, r" to (\d[\d,]*) Employees", 1), ",", "").try_cast("int")
+    locations = F.regexp_replace(F.regexp_extract(F.col("_loc"), r"^(\d[\d,]*)", 1), ",", "").try_cast("int")
 
-    loc_seg = _first_matching(tail, r"^\d[\d,]* Locations?$")
-    locations = F.regexp_replace(F.regexp_extract(loc_seg, r"^(\d[\d,]*)", 1), ",", "").try_cast("int")
-
-    type_seg = _first_matching(tail, r"^Type: ")
-    type_body = F.regexp_replace(type_seg, r"^Type: ", "")
+    type_body = F.col("_type")
     has_ticker = type_body.rlike(r"\([^()]*\)\s*$")
     company_type = F.when(has_ticker, F.regexp_replace(type_body, r"\s*\([^()]*\)\s*$", "")).otherwise(type_body)
     ticker = F.when(has_ticker, F.trim(F.regexp_extract(type_body, r"\(([^()]*)\)\s*$", 1)))
     ticker = F.when(ticker != "", ticker)
 
-    founded = F.regexp_extract(_first_matching(tail, r"^Founded in \d+"), r"^Founded in (\d+)", 1).try_cast("int")
+    founded = F.regexp_extract(F.col("_founded"), r"^Founded in (\d+)", 1).try_cast("int")
 
-    rev_pos = F.array_position(F.transform(segs, lambda s: s.startswith("Revenue:")), True)
-    rev_seg = F.when(rev_pos > 0, F.get(segs, (rev_pos - 1).cast("int")))
-    band = F.regexp_replace(rev_seg, r"^Revenue:\s*", "")
-    band = F.trim(F.regexp_replace(band, r"\s*\(USD\)\s*$", ""))
-    rng = r"^\$([\d.,]+)\s*(million|billion|thousand|trillion)?\s+to\s+\$([\d.,]+)\s*(million|billion|thousand|trillion)$"
+    band = F.col("_band")
+    units = "(million|billion|thousand|trillion)"
+    rng = rf"^\$([\d.,]+)\s*{units}?\s+to\s+\$([\d.,]+)\s*{units}$"
     is_range = band.rlike(rng)
     hi_unit = F.regexp_extract(band, rng, 4)
     lo_unit = F.regexp_extract(band, rng, 2)
     lo_unit = F.when(lo_unit == "", hi_unit).otherwise(lo_unit)
-    plus = r"^\$([\d.,]+)\+\s*(million|billion|thousand|trillion)$"
-    less = r"^Less than \$([\d.,]+)\s*(million|billion|thousand|trillion)$"
+    plus = rf"^\$([\d.,]+)\+\s*{units}$"
+    less = rf"^Less than \$([\d.,]+)\s*{units}$"
     rev_min = (F.when(is_range, _money(F.regexp_extract(band, rng, 1), lo_unit))
                .when(band.rlike(plus), _money(F.regexp_extract(band, plus, 1), F.regexp_extract(band, plus, 2))))
     rev_max = (F.when(is_range, _money(F.regexp_extract(band, rng, 3), hi_unit))
                .when(band.rlike(less), _money(F.regexp_extract(band, less, 1), F.regexp_extract(band, less, 2))))
 
-    after_rev = F.slice(segs, (rev_pos + 1).cast("int"), F.greatest(F.size(segs) - rev_pos, F.lit(0)))
-    industry = F.when((rev_pos > 0) & (F.size(after_rev) > 0), F.array_join(after_rev, "; "))
+    after_rev = F.col("_after_rev")
+    industry = F.when(F.size(after_rev) > 0, F.array_join(after_rev, "; "))
 
     cols = {
-        "website": website, "hq_city": hq_city, "hq_country": hq_country,
+        "website": F.col("_website"), "hq_city": hq_city, "hq_country": hq_country,
         "employees_min": emp_min, "employees_max": emp_max, "locations": locations,
         "company_type": company_type, "ticker": ticker, "founded": founded,
         "revenue_min_usd": rev_min, "revenue_max_usd": rev_max, "industry": industry,
     }
-    return catalog.select(*keep, *[F.when(parsed, c).alias(n) for n, c in cols.items()])
+    parsed = F.coalesce(F.col("_parsed"), F.lit(False))
+    return parts.select(*keep, *[F.when(parsed, c).alias(n) for n, c in cols.items()])
 
 
 def profile_country_counts(catalog: DataFrame) -> DataFrame:
