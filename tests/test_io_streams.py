@@ -124,3 +124,24 @@ def test_status_stream_late_update_never_wins(spark, tmp_path):
     batch = sorted((r["id"], r["status"], r["seq"]) for r in
                    S.latest_updates(spark.createDataFrame(early + late, schema)).collect())
     assert got == batch
+
+
+def test_snapshots_from_json_lines_fill_absent_columns(spark, tmp_path):
+    from emplens.sources.snapshots import load_page_snapshots, read_snapshots
+
+    lines = [
+        '{"page_id": 1, "url": "https://www.jobreviews.example/a", "html": "<p>a</p>"}',
+        '{"page_id": 1, "url": "https://www.jobreviews.example/a", "html": "<p>a</p>"}',
+        '{"page_id": 2, "url": "ftp://elsewhere/b", "html": "<p>b</p>", "run_id": "r1"}',
+        '{"page_id": 3, "url": "https://www.jobreviews.example/c", "fetch_error": "timeout"}',
+        '{"page_id": 4, "url": "https://www.jobreviews.example/d"}',
+    ]
+    path = tmp_path / "snaps.jsonl"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    snaps = read_snapshots(spark, str(path), fmt="json")
+    assert snaps.columns == ["page_id", "url", "html", "run_id", "fetched_at", "fetch_error", "query_name"]
+    loaded = sorted((r["page_id"], r["html"], r["fetch_error"]) for r in
+                    load_page_snapshots(snaps, quarantine_path=str(tmp_path / "bad")).collect())
+    assert loaded == [(1, "<p>a</p>", None), (3, None, "timeout")]
+    bad = sorted((r["page_id"], r["problem"]) for r in spark.read.parquet(str(tmp_path / "bad")).collect())
+    assert bad == [(2, "not_absolute_http_url"), (4, "no_html_and_no_error")]
