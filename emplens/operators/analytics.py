@@ -178,6 +178,45 @@ def industry_rating_summary(profiles: DataFrame, overall: DataFrame) -> DataFram
         F.max("published").alias("max_rating"))
 
 
+def benefit_rating_spread(ratings_by_status: DataFrame) -> DataFrame:
+    """Per company: how far its newest benefit ratings differ across employment statuses.
+
+    Takes ``benefit_ratings_by_status`` rows; statuses without a readable rating are
+    counted in ``statuses`` but not in the rating figures.
+    """
+    return ratings_by_status.groupBy("employer_code").agg(
+        F.count(F.lit(1)).alias("statuses"),
+        F.count("rating").alias("rated_statuses"),
+        F.min("rating").alias("min_rating"),
+        F.max("rating").alias("max_rating"),
+        (F.max("rating") - F.min("rating")).alias("spread"))
+
+
+SCORECARD_ENTITIES = ("reviews", "salaries", "interviews", "benefits", "diversity")
+
+
+def company_scorecard(companies: DataFrame, entity_rows: dict[str, DataFrame], overall: DataFrame) -> DataFrame:
+    """One row per catalog company: its published rating and how many records each entity holds.
+
+    ``entity_rows`` maps an entity name to its extracted rows (any columns, with
+    ``employer_code``). The rows of all entities are tagged and counted in one keyed
+    aggregation, which Spark combines map-side, so a company owning a large share of
+    the records costs one partial row per task. Companies with no records keep zero
+    counts; records of codes outside the catalog are not reported.
+    """
+    tagged = None
+    for name in SCORECARD_ENTITIES:
+        part = entity_rows[name].select("employer_code", F.lit(name).alias("_entity"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = tagged.groupBy("employer_code").agg(
+        *[F.count_if(F.col("_entity") == name).alias(f"{name}_records") for name in SCORECARD_ENTITIES])
+    published = newest_overall_ratings(overall)
+    joined = companies.join(published, "employer_code", "left").join(counts, "employer_code", "left")
+    return joined.select(
+        "employer_code", "slug", "published",
+        *[F.coalesce(F.col(f"{name}_records"), F.lit(0)).alias(f"{name}_records") for name in SCORECARD_ENTITIES])
+
+
 # Reference SQL (DuckDB) for latest_capture_per_url.
 LATEST_CAPTURE_PER_URL_SQL = r"""
 WITH s AS (

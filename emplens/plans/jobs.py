@@ -465,6 +465,32 @@ def benefit_ratings_by_status(spark: SparkSession, root: str) -> DataFrame:
     return A.benefit_ratings_by_status(X.benefit_rows(X.benefits_pages(snapshots_of(spark, root))))
 
 
+def benefit_rating_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per company, the spread of its newest benefit ratings across employment statuses."""
+    return A.benefit_rating_spread(benefit_ratings_by_status(spark, root))
+
+
+def company_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog company: published rating and record counts of every entity table.
+
+    Every captured page is parsed once (and written once with ``checkpoint()``); each
+    entity's reference-mode rows are then taken from the parsed pages.
+    """
+    parsed = X.parsed_any(snapshots_of(spark, root), materialize=True)
+    entities = {
+        "reviews": X.review_rows(X.section_view(parsed, "reviews")),
+        "salaries": X.salary_rows(X.section_view(parsed, "salaries")),
+        "interviews": X.interview_rows(X.section_view(parsed, "interviews")),
+        "benefits": X.benefit_rows(X.section_view(parsed, "benefits").withColumn(
+            "employment_status", X.employment_status_of(F.col("url")))),
+        "diversity": X.diversity_rows(X.section_view(parsed, "diversity")),
+    }
+    first_reviews = X.section_view(parsed, "reviews", F.col("page_no") == 1).withColumn(
+        "page", F.struct(F.col("page.app_state").alias("app_state")))
+    companies = C.catalog_companies(_table(spark, root, "catalog"))
+    return A.company_scorecard(companies, entities, X.overall_rating_rows(first_reviews))
+
+
 def diversity_gap(spark: SparkSession, root: str) -> DataFrame:
     return A.diversity_gap(X.extract_company_diversity(snapshots_of(spark, root)))
 

@@ -150,3 +150,38 @@ def test_industry_rating_summary_matches_brute_force(spark, sf001, snaps):
     assert got.keys() == want.keys()
     for key in want:
         assert got[key][0] == want[key][0] and all(_close(a, b) for a, b in zip(got[key][1:], want[key][1:])), key
+
+
+def test_company_scorecard_counts_match_entity_jobs(spark, sf001, snaps):
+    got = {r["employer_code"]: r.asDict() for r in jobs.company_scorecard(spark, sf001).collect()}
+    companies = {(r["employer_code"], r["slug"]) for r in
+                 C.catalog_companies(spark.read.parquet(f"{sf001}/catalog.parquet")).collect()}
+    assert {(c, v["slug"]) for c, v in got.items()} == companies
+    extractors = {
+        "reviews": X.extract_company_reviews, "salaries": X.extract_company_salaries,
+        "interviews": X.extract_company_interviews, "benefits": X.extract_company_benefits,
+        "diversity": X.extract_company_diversity,
+    }
+    for name, extract in extractors.items():
+        counts = extract(snaps).groupBy("employer_code").count().toPandas()
+        counts = dict(zip(counts["employer_code"], counts["count"]))
+        for code, row in got.items():
+            assert row[f"{name}_records"] == counts.get(code, 0), (name, code)
+    published = {r["employer_code"]: r["published"] for r in A.newest_overall_ratings(
+        X.overall_rating_rows(X.review_state_pages(snaps, first_only=True))).collect()}
+    for code, row in got.items():
+        assert _close(row["published"], published.get(code)), code
+
+
+def test_benefit_rating_spread_matches_brute_force(spark, sf001):
+    ratings = jobs.benefit_ratings_by_status(spark, sf001).toPandas()
+    want = {}
+    for code, g in ratings.groupby("employer_code"):
+        rated = g["rating"].dropna()
+        lo, hi = (rated.min(), rated.max()) if len(rated) else (None, None)
+        want[code] = (len(g), len(rated), lo, hi, None if lo is None else hi - lo)
+    got = {r["employer_code"]: (r["statuses"], r["rated_statuses"], r["min_rating"], r["max_rating"], r["spread"])
+           for r in jobs.benefit_rating_spread(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for code in want:
+        assert got[code][:2] == want[code][:2] and all(_close(a, b) for a, b in zip(got[code][2:], want[code][2:]))
