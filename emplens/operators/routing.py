@@ -56,10 +56,16 @@ def with_route(df: DataFrame, url_col: str = "url") -> DataFrame:
     return df.withColumns(route_columns(url_col))
 
 
-def route_pages(snapshots: DataFrame) -> DataFrame:
-    """One row per distinct page_id with its section, slug, employer code and page number."""
-    pages = snapshots.select("page_id", "url").dropDuplicates(["page_id"])
-    return with_route(pages).select("page_id", "url", "section", "slug", "employer_code", "page_no")
+def route_pages(snapshots: DataFrame, sections=None) -> DataFrame:
+    """One row per distinct page_id with its section, slug, employer code and page number.
+
+    With ``sections``, only pages of those sections are kept (unrecognised URLs drop).
+    """
+    pages = snapshots.select("page_id", "url")
+    routed = with_route(pages)
+    if sections is not None:
+        routed = routed.filter(F.col("section").isin(*sections))
+    return routed.dropDuplicates(["page_id"]).select("page_id", "url", "section", "slug", "employer_code", "page_no")
 
 
 def succeeded(df: DataFrame) -> DataFrame:

@@ -119,6 +119,23 @@ def write_entity_csv(records: DataFrame, entity: str, root: str, mode: str = "ap
     return path
 
 
+def write_entities(records: DataFrame, entity: str, root: str, fmt: str = "csv", mode: str = "append") -> str:
+    """Append an entity's records under ``root/entity/slug=<slug>/`` as CSV or Parquet.
+
+    CSV keeps the crawler's column headers (see ``write_entity_csv``); Parquet keeps
+    every column of the records, typed, spread over writers the same way.
+    """
+    if fmt == "csv":
+        return write_entity_csv(records, entity, root, mode=mode)
+    if fmt != "parquet":
+        raise ValueError(f"unsupported entity format: {fmt}")
+    path = f"{root.rstrip('/')}/{entity}"
+    spread = F.pmod(F.xxhash64("page_id", *(["pos"] if "pos" in records.columns else [])), F.lit(64))
+    (records.withColumn("_spread", spread).repartition("slug", "_spread").drop("_spread")
+     .write.mode(mode).partitionBy("slug").parquet(path))
+    return path
+
+
 def read_entity_csv(spark: SparkSession, entity: str, root: str) -> DataFrame:
     """Read back one entity's CSV folders; ``slug`` comes from the folder names."""
     headers = ENTITY_HEADERS[entity]

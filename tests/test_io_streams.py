@@ -9,8 +9,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from emplens.operators import extract as X
 from emplens.operators import status as S
+from emplens.operators.routing import route_pages
 from emplens.plans import merge as M
 from emplens.sources import files as FS
+from emplens.sources.snapshots import load_page_snapshots, read_snapshots
 from emplens.streaming import captures as SC
 from emplens.streaming import status as SS
 
@@ -127,8 +129,6 @@ def test_status_stream_late_update_never_wins(spark, tmp_path):
 
 
 def test_snapshots_from_json_lines_fill_absent_columns(spark, tmp_path):
-    from emplens.sources.snapshots import load_page_snapshots, read_snapshots
-
     lines = [
         '{"page_id": 1, "url": "https://www.jobreviews.example/a", "html": "<p>a</p>"}',
         '{"page_id": 1, "url": "https://www.jobreviews.example/a", "html": "<p>a</p>"}',
@@ -145,3 +145,25 @@ def test_snapshots_from_json_lines_fill_absent_columns(spark, tmp_path):
     assert loaded == [(1, "<p>a</p>", None), (3, None, "timeout")]
     bad = sorted((r["page_id"], r["problem"]) for r in spark.read.parquet(str(tmp_path / "bad")).collect())
     assert bad == [(2, "not_absolute_http_url"), (4, "no_html_and_no_error")]
+
+
+def test_entities_as_parquet_per_slug(spark, tmp_path):
+    html = P.salary_page([P.salary_row(), P.salary_row(title="Dev")])
+    snaps = P.snapshots(spark, [
+        {"page_id": 1, "url": P.salaries_url(slug="Acme"), "html": html},
+        {"page_id": 2, "url": P.salaries_url(slug="Bolt", code="E2"), "html": html},
+    ])
+    rows = X.extract_company_salaries(snaps)
+    path = FS.write_entities(rows, "salaries", str(tmp_path), fmt="parquet")
+    back = spark.read.parquet(path)
+    assert sorted(back.columns) == sorted(rows.columns)
+    assert sorted(tuple(r) for r in back.select(*rows.columns).collect()) == sorted(tuple(r) for r in rows.collect())
+
+
+def test_route_pages_keeps_requested_sections(spark):
+    snaps = P.snapshots(spark, [
+        {"page_id": 1, "url": P.reviews_url(), "html": "x"}, {"page_id": 2, "url": P.diversity_url(), "html": "x"},
+        {"page_id": 3, "url": P.HOST + "/elsewhere", "html": "x"}, {"page_id": 1, "url": P.reviews_url(), "html": "x"},
+    ])
+    assert sorted(r["page_id"] for r in route_pages(snaps).collect()) == [1, 2, 3]
+    assert [r["section"] for r in route_pages(snaps, sections=["reviews", "salaries"]).collect()] == ["reviews"]
