@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emplens.functions import site
 from emplens.operators import analytics as A
 from emplens.operators import catalog as C
 from emplens.operators import extract as X
@@ -505,5 +504,5 @@ def approx_review_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "site", "A", "C", "X", "I", "S", "M", "FS", "annotations",
+    "DataFrame", "SparkSession", "F", "A", "C", "X", "I", "S", "M", "FS", "annotations",
     "new_work_dir", "read_table", "read_snapshots", "snapshots_of"}]
