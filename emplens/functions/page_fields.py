@@ -96,15 +96,21 @@ _CARD_SELECTORS = {
 _CARD_TEXT_NAMES = [name for name in _CARD_SELECTORS if name != "icon_container"]
 
 
-def review_fields(html: str, url: str | None = None) -> dict:
+def review_fields(html: str, url: str | None = None, light: bool = False) -> dict:
+    """Review page fields. ``light`` keeps what page outcomes need (cards with their
+    icons, the verdict error and the footer) and leaves card text and the state NULL."""
     doc = parse(html)
     page_lists = {name: [] for name in site.VERDICT_COLUMNS}
     page_error = None
     cards = []
     for card in doc.find_all(with_class(site.CARD_CLASS)):
-        found = card.find_each(_CARD_SELECTORS)
-        fields = {name: _text_or_none(found[name]) for name in _CARD_TEXT_NAMES}
-        container = found["icon_container"]
+        if light:
+            container = card.find(with_class(site.CARD_ICON_CONTAINER))
+            fields = dict.fromkeys(_CARD_TEXT_NAMES)
+        else:
+            found = card.find_each(_CARD_SELECTORS)
+            fields = {name: _text_or_none(found[name]) for name in _CARD_TEXT_NAMES}
+            container = found["icon_container"]
         icons = []
         if container is None:
             page_error = page_error or "missing_icon_container"
@@ -123,15 +129,15 @@ def review_fields(html: str, url: str | None = None) -> dict:
         fields["has_icon_container"] = container is not None
         fields["icons"] = icons
         cards.append(fields)
-    found, footer_text = _footer(doc)
+    footer_found, footer_text = _footer(doc)
     return {
         "cards": cards,
         "page_recommend": page_lists["recommend"],
         "page_ceo_approval": page_lists["ceo_approval"],
         "page_business_outlook": page_lists["business_outlook"],
         "page_verdict_error": page_error,
-        "app_state": _app_state(doc),
-        "footer_found": found,
+        "app_state": None if light else _app_state(doc),
+        "footer_found": footer_found,
         "footer_text": footer_text,
         "parse_error": None,
     }
@@ -172,17 +178,20 @@ SALARY_ROW_TYPE = _struct(
 SALARY_PAGE_TYPE = _struct(("rows", _arr(SALARY_ROW_TYPE)), ("total_text", S), ("parse_error", S))
 
 
-def salary_fields(html: str, url: str | None = None) -> dict:
+def salary_fields(html: str, url: str | None = None, light: bool = False) -> dict:
+    """Salary page fields. ``light`` keeps the cell checks, pay details and total text
+    that outcomes and page counts need, and leaves job titles and totals NULL."""
     doc = parse(html)
     rows = []
     for row in doc.find_all(with_class(site.SALARY_ROW_CLASS, "tr")):
         title_cell = row.find(with_attr("td", "data-testid", site.SALARY_TITLE_CELL))
         pay_cell = row.find(with_attr("td", "data-testid", site.SALARY_PAY_CELL))
         title = total = detail = None
-        if title_cell is not None:
+        if title_cell is not None and not light:
             title = _text_or_none(title_cell.find(tag_is("a")), "nodes")
         if pay_cell is not None:
-            total = _text_or_none(pay_cell.find(with_class(site.SALARY_TOTAL_CLASS, "p")), "nodes")
+            if not light:
+                total = _text_or_none(pay_cell.find(with_class(site.SALARY_TOTAL_CLASS, "p")), "nodes")
             detail = _text_or_none(pay_cell.find(with_class(site.SALARY_DETAIL_CLASS, "p")), "nodes")
         rows.append({
             "has_title_cell": title_cell is not None, "has_pay_cell": pay_cell is not None,
@@ -251,11 +260,12 @@ def _interview_row(doc, row, inside_row: bool) -> dict:
     }
 
 
-def interview_fields(html: str, url: str | None = None) -> dict:
+def interview_fields(html: str, url: str | None = None, light: bool = False) -> dict:
+    """Interview page fields. ``light`` keeps the list check and the footer, with no rows."""
     doc = parse(html)
     listing = doc.find(with_attr("div", "data-test", site.INTERVIEW_LIST_TEST))
     rows, outer = [], []
-    if listing is not None:
+    if listing is not None and not light:
         all_rows = listing.find_all(with_class(site.INTERVIEW_ROW_CLASS, "div"))
         rows = [_interview_row(doc, r, inside_row=False) for r in all_rows]
         members = set(id(r) for r in all_rows)
@@ -393,6 +403,9 @@ PAGE_PASSES = {
 ANY_SECTION_TYPE = _struct(*[(name, t) for name, (_, t) in PAGE_PASSES.items() if name not in ("review_render", "review_state")])
 
 
+_LIGHT_SECTIONS = {"reviews": review_fields, "salaries": salary_fields, "interviews": interview_fields}
+
+
 def any_section_fields(html: str, url: str | None = None, section: str | None = None) -> dict:
     out = {name: None for name in ANY_SECTION_TYPE.names}
     if section in out:
@@ -400,4 +413,16 @@ def any_section_fields(html: str, url: str | None = None, section: str | None =
     return out
 
 
+def outcome_section_fields(html: str, url: str | None = None, section: str | None = None) -> dict:
+    """As ``any_section_fields``, but only what page outcomes, totals and benefit
+    options need: flags, counts, footers and option lists, without record text."""
+    out = {name: None for name in ANY_SECTION_TYPE.names}
+    if section in _LIGHT_SECTIONS:
+        out[section] = _LIGHT_SECTIONS[section](html, url, light=True)
+    elif section in out:
+        out[section] = PAGE_PASSES[section][0](html, url)
+    return out
+
+
 PAGE_PASSES["any"] = (any_section_fields, ANY_SECTION_TYPE)
+PAGE_PASSES["any_outcomes"] = (outcome_section_fields, ANY_SECTION_TYPE)

@@ -45,11 +45,13 @@ def parsed_pages(snapshots: DataFrame, section: str, pass_name: str | None = Non
 
 
 def parsed_any(snapshots: DataFrame, sections=None, where: Column | None = None,
-               materialize: bool = False) -> DataFrame:
+               materialize: bool = False, light: bool = False) -> DataFrame:
     """Every routed capture (of ``sections``, or all), parsed once with the all-sections pass.
 
     Failed fetches keep their row with a NULL ``page``; ``where`` narrows the routed
-    rows before parsing. With ``materialize``, the parsed pages are written once with
+    rows before parsing. With ``light``, pages carry only what outcomes, totals and
+    benefit options need (flags, counts, footers, option lists) and no record text, so
+    they must not feed record extraction. With ``materialize``, the parsed pages are written once with
     ``checkpoint()`` to the shared checkpoint folder, so a query that branches several
     ways (records and outcomes, totals and benefit options) scans and parses each page
     body once, and a lost executor re-reads the checkpoint instead of re-parsing.
@@ -59,7 +61,7 @@ def parsed_any(snapshots: DataFrame, sections=None, where: Column | None = None,
     if where is not None:
         wanted = wanted & where
     routed = routed.filter(wanted).withColumn("html", F.when(F.col("fetch_error").isNull(), F.col("html")))
-    parsed = parse_pages(routed, "any", arg_col="section", dedupe_key="page_id")
+    parsed = parse_pages(routed, "any_outcomes" if light else "any", arg_col="section", dedupe_key="page_id")
     if materialize:
         from emplens.session import ensure_checkpoint_dir
 

@@ -38,7 +38,7 @@ def classify_page_outcomes(snapshots: DataFrame, reject_path: str | None = None)
     required element is missing; ``unexpected`` when reference extraction would lose
     the page; else NULL. Failed outcomes are written to ``reject_path`` when given.
     """
-    return outcomes_from_parsed(parsed_any(snapshots), reject_path)
+    return outcomes_from_parsed(parsed_any(snapshots, light=True), reject_path)
 
 
 def outcomes_from_parsed(parsed: DataFrame, reject_path: str | None = None) -> DataFrame:

@@ -317,13 +317,13 @@ def expand_benefit_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def plan_expected_pages(spark: SparkSession, root: str) -> DataFrame:
     """Expected page URLs per catalog company; only first pages and benefits indexes are parsed, once."""
-    parsed = X.parsed_any(snapshots_of(spark, root), where=X.plan_input(), materialize=True)
+    parsed = X.parsed_any(snapshots_of(spark, root), where=X.plan_input(), materialize=True, light=True)
     return I.plan_expected_pages(_table(spark, root, "catalog"), parsed=parsed)
 
 
 def _expected_and_outcomes(spark: SparkSession, root: str):
     """Expected pages and page outcomes from one parse of the captures."""
-    parsed = X.parsed_any(snapshots_of(spark, root), materialize=True)
+    parsed = X.parsed_any(snapshots_of(spark, root), materialize=True, light=True)
     expected = I.plan_expected_pages(_table(spark, root, "catalog"), parsed=parsed)
     outcomes = S.outcomes_from_parsed(parsed)
     return expected, outcomes

@@ -12,6 +12,7 @@ from emplens.operators import extract as X
 from emplens.operators import inventory as I
 from emplens.operators import status as S
 from emplens.operators.routing import route_columns
+from emplens.plans import jobs
 
 from . import pages as P
 
@@ -192,3 +193,14 @@ def test_elapsed_seconds_ignore_the_session_zone(spark):
         assert df.select(S.elapsed_seconds(F.col("a"), F.col("b"))).first()[0] == 7200
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_light_pass_gives_the_same_outcomes_and_plans(spark, sf001, odd):
+    for root in (sf001, odd):
+        snaps = jobs.snapshots_of(spark, root)
+        catalog = spark.read.parquet(f"{root}/catalog.parquet")
+        full, light = X.parsed_any(snaps), X.parsed_any(snaps, light=True)
+        assert sorted(map(tuple, S.outcomes_from_parsed(full).collect())) == \
+            sorted(map(tuple, S.outcomes_from_parsed(light).collect()))
+        assert sorted(map(tuple, I.plan_expected_pages(catalog, parsed=full).collect()), key=repr) == \
+            sorted(map(tuple, I.plan_expected_pages(catalog, parsed=light).collect()), key=repr)
