@@ -447,6 +447,21 @@ SELECT employer_code, slug, section,
 FROM c CROSS JOIN s
 """
 
+CATALOG_NAME_CLUSTERS_SQL = r"""
+WITH RECURSIVE k AS (
+  SELECT DISTINCT company_name, regexp_extract(url, 'Working-at-(.*?)-EI_I(E\d+)', 2) AS employer_code
+  FROM catalog WHERE url IS NOT NULL AND regexp_matches(url, 'Working-at-(.*?)-EI_I(E\d+)')),
+linked AS (
+  SELECT DISTINCT a.company_name AS name, b.company_name AS other
+  FROM k a JOIN k b ON a.employer_code = b.employer_code),
+reach(name, other) AS (
+  SELECT name, other FROM linked
+  UNION
+  SELECT r.name, l.other FROM reach r JOIN linked l ON r.other = l.name)
+SELECT name AS company_name, min(other) AS cluster_id, count(DISTINCT other) AS size
+FROM reach GROUP BY name
+"""
+
 CATALOG_SHARDS_SQL = r"""
 WITH r AS (
   SELECT company_name, url, company_info,

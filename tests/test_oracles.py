@@ -15,6 +15,7 @@ CASES = [
     ("extract_employer_keys", catalog.EMPLOYER_KEYS_SQL),
     ("apply_catalog_overrides", catalog.OVERRIDDEN_CATALOG_SQL),
     ("catalog_collisions", catalog.CATALOG_COLLISIONS_SQL),
+    ("catalog_name_clusters", catalog.CATALOG_NAME_CLUSTERS_SQL),
     ("section_start_urls", catalog.SECTION_START_URLS_SQL),
     ("shard_catalog", catalog.CATALOG_SHARDS_SQL),
     ("route_pages", routing.ROUTED_PAGES_SQL),
