@@ -32,6 +32,13 @@ BLOCK_TAGS = frozenset({
 HIDDEN_TAGS = frozenset({"script", "style", "head", "title", "template", "noscript"})
 
 _WS = re.compile(r"\s+")
+# White space that CSS collapses in normal flow; no-break and other Unicode spaces are kept.
+_CSS_WS = re.compile(r"[ \t\n\r\f]+")
+_CSS_WS_CHARS = " \t\n\r\f"
+# Elements whose rendered text sits in its own paragraph (a blank line before and after).
+PARAGRAPH_TAGS = frozenset({"p"})
+# Marks a forced line break while rendering; compared by identity, never equal to page text.
+_BREAK = object()
 
 
 class Comment(str):
@@ -166,6 +173,69 @@ class Element:
     def rendered(self) -> str:
         return "\n".join(self.rendered_lines())
 
+    def inner_text(self) -> str:
+        """Text as a browser renders it for this element (the rules of ``innerText``).
+
+        Runs of CSS white space collapse to one space and vanish at line edges; ``br``
+        breaks the line; block elements start and end a line and paragraphs are set
+        off by a blank line; hidden elements (scripts, styles, templates) give nothing.
+        Styles are not known, so every element keeps its default display.
+        """
+        items: list = []  # text pieces, _BREAK for br, and ints: required line breaks
+
+        def walk(node: Element):
+            for child in node.children:
+                if isinstance(child, Element):
+                    if child.tag in HIDDEN_TAGS:
+                        continue
+                    if child.tag == "br":
+                        items.append(_BREAK)
+                        continue
+                    breaks = 2 if child.tag in PARAGRAPH_TAGS else 1 if child.tag in BLOCK_TAGS else 0
+                    if breaks:
+                        items.append(breaks)
+                    walk(child)
+                    if breaks:
+                        items.append(breaks)
+                elif type(child) is str:
+                    items.append(child)
+
+        walk(self)
+        # Consecutive text pieces form one run of inline text; collapse it and trim its edges.
+        merged: list = []
+        for item in items:
+            if isinstance(item, str) and merged and isinstance(merged[-1], list):
+                merged[-1].append(item)
+            elif isinstance(item, str):
+                merged.append([item])
+            else:
+                merged.append(item)
+        out: list = []
+        for i, item in enumerate(merged):
+            if not isinstance(item, list):
+                out.append(item)
+                continue
+            text = _CSS_WS.sub(" ", "".join(item)).strip(_CSS_WS_CHARS)
+            next_to_break = (i > 0 and merged[i - 1] is _BREAK) or (i + 1 < len(merged) and merged[i + 1] is _BREAK)
+            if text or next_to_break:
+                out.append(text)
+        # Drop break counts at the edges; a run of counts becomes its largest count of newlines.
+        while out and isinstance(out[0], int):
+            out.pop(0)
+        while out and isinstance(out[-1], int):
+            out.pop()
+        pieces: list[str] = []
+        run = 0
+        for item in out:
+            if isinstance(item, int):
+                run = max(run, item)
+                continue
+            if run:
+                pieces.append("\n" * run)
+                run = 0
+            pieces.append("\n" if item is _BREAK else item)
+        return "".join(pieces)
+
     # -- matching helpers ------------------------------------------------------
     def has_class(self, name: str) -> bool:
         return name in self.classes

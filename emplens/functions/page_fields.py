@@ -70,6 +70,8 @@ def _text_or_none(el, rule: str = "ends"):
         return el.text_nodes()
     if rule == "raw":
         return el.text()
+    if rule == "inner":
+        return el.inner_text()
     return " ".join(el.rendered_lines()) if rule == "rendered_inline" else el.rendered()
 
 
@@ -159,12 +161,12 @@ REVIEW_RENDER_TYPE = _struct(("cards", _arr(RENDERED_CARD_TYPE)), ("parse_error"
 
 
 def review_rendered_fields(html: str, url: str | None = None) -> dict:
-    """Card text as displayed: block elements break lines, runs of white space collapse."""
+    """Card text as a browser displays it (``innerText`` rules, default element styles)."""
     doc = parse(html)
     cards = []
     for card in doc.find_all(with_class(site.CARD_CLASS)):
         found = card.find_each(_CARD_SELECTORS)
-        cards.append({name: _text_or_none(found[name], "rendered") for name in _CARD_TEXT_NAMES})
+        cards.append({name: _text_or_none(found[name], "inner") for name in _CARD_TEXT_NAMES})
     return {"cards": cards, "parse_error": None}
 
 

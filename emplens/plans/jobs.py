@@ -158,7 +158,9 @@ def extract_company_overviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_text_rendering(spark: SparkSession, root: str) -> DataFrame:
-    """Review card text as a browser displays it: block breaks as lines, spaces collapsed."""
+    """Review card text as a browser displays it: CSS white space collapsed, ``br`` and
+    block elements break lines, paragraphs set off by a blank line, hidden elements
+    dropped. Page styles are not captured, so elements keep their default display."""
     pages = X.parsed_pages(snapshots_of(spark, root), "reviews", pass_name="review_render")
     pages = pages.filter(F.col("page.parse_error").isNull())
     return pages.select("page_id", "employer_code", F.posexplode("page.cards").alias("pos", "card")).select(
