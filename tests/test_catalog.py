@@ -143,3 +143,14 @@ def test_resolve_and_unresolved_split_names(spark):
     assert limited == [10]
     retry = sorted(tuple(r) for r in C.unresolved_companies(names, lookups).collect())
     assert retry == [(11, "Bolt", 1), (13, "Dune", 0)]
+
+
+def test_rows_without_a_code_are_kept_on_request_and_get_no_urls(spark):
+    cat = catalog_df(spark, [("Acme", overview("Acme", "E1"), None), ("Stored name", "https://x.example/Acme", None),
+                             ("Null", None, None)])
+    kept = sorted((r["company_name"], r["employer_code"]) for r in
+                  C.extract_employer_keys(cat, keep_unmatched=True).collect())
+    assert kept == [("Acme", "E1"), ("Null", None), ("Stored name", None)]
+    starts = C.section_start_urls(cat).collect()
+    assert {r["employer_code"] for r in starts} == {"E1"} and len(starts) == 5
+    assert all("None" not in r["url"] for r in starts)

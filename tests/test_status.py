@@ -204,3 +204,8 @@ def test_light_pass_gives_the_same_outcomes_and_plans(spark, sf001, odd):
             sorted(map(tuple, S.outcomes_from_parsed(light).collect()))
         assert sorted(map(tuple, I.plan_expected_pages(catalog, parsed=full).collect()), key=repr) == \
             sorted(map(tuple, I.plan_expected_pages(catalog, parsed=light).collect()), key=repr)
+
+
+def test_no_pending_companies_is_a_valid_empty_selection(spark):
+    ws = spark.createDataFrame([("a", "A", None, 1004), ("b", "B", None, -1)], "id string, name string, url string, status int")
+    assert S.select_pending(ws, 100).count() == 0
