@@ -172,21 +172,16 @@ def review_text_rendering(spark: SparkSession, root: str) -> DataFrame:
 def export_entities_per_company(spark: SparkSession, root: str) -> DataFrame:
     """Append every entity table as CSV split per company slug, read back and count per slug.
 
-    The parsed pages of each section are computed once per entity; the written files
-    are then read back and counted, so the result shows what landed on disk.
+    All captured pages are parsed in one pass and written once with ``checkpoint()``;
+    each entity's reference-mode rows come from that, so the page bodies are read once
+    however many entities are exported. The written files are read back and counted,
+    so the result shows what landed on disk.
     """
-    snaps = snapshots_of(spark, root)
+    _, entities = _entities_from_one_pass(spark, root)
     out = new_work_dir(spark, "export")
-    entities = {
-        "reviews": X.extract_company_reviews(snaps),
-        "salaries": X.extract_company_salaries(snaps),
-        "interviews": X.extract_company_interviews(snaps),
-        "benefits": X.extract_company_benefits(snaps),
-        "diversity": X.extract_company_diversity(snaps),
-    }
     counts = []
     for name, rows in entities.items():
-        FS.write_entity_csv(rows, name, out)
+        FS.write_entity_csv(rows.select(*ENTITY_COLUMNS[name]), name, out)
         counts.append(FS.read_entity_csv(spark, name, out).groupBy("slug").agg(
             F.count(F.lit(1)).alias("records")).withColumn("entity", F.lit(name)))
     result = counts[0]
@@ -195,6 +190,28 @@ def export_entities_per_company(spark: SparkSession, root: str) -> DataFrame:
     return result.select("entity", "slug", "records")
 
 
+ENTITY_COLUMNS = {
+    "reviews": X.REVIEW_COLUMNS,
+    "salaries": X.SALARY_COLUMNS,
+    "interviews": X.INTERVIEW_COLUMNS,
+    "benefits": X.BENEFIT_COLUMNS,
+    "diversity": X.DIVERSITY_OUTPUT,
+}
+
+
+def _entities_from_one_pass(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The checkpointed parse of all captures, and every entity's reference-mode rows from it."""
+    parsed = X.parsed_any(snapshots_of(spark, root), materialize=True)
+    return parsed, {
+        "reviews": X.review_rows(X.section_view(parsed, "reviews")),
+        "salaries": X.salary_rows(X.section_view(parsed, "salaries")),
+        "interviews": X.interview_rows(X.section_view(parsed, "interviews")),
+        "benefits": X.benefit_rows(X.section_view(parsed, "benefits").withColumn(
+            "employment_status", X.employment_status_of(F.col("url")))),
+        "diversity": X.diversity_rows(X.section_view(parsed, "diversity")),
+    }
+
+
 # ---------------------------------------------------------------------------------
 # Catalog
 # ---------------------------------------------------------------------------------
@@ -477,15 +494,7 @@ def company_scorecard(spark: SparkSession, root: str) -> DataFrame:
     Every captured page is parsed once (and written once with ``checkpoint()``); each
     entity's reference-mode rows are then taken from the parsed pages.
     """
-    parsed = X.parsed_any(snapshots_of(spark, root), materialize=True)
-    entities = {
-        "reviews": X.review_rows(X.section_view(parsed, "reviews")),
-        "salaries": X.salary_rows(X.section_view(parsed, "salaries")),
-        "interviews": X.interview_rows(X.section_view(parsed, "interviews")),
-        "benefits": X.benefit_rows(X.section_view(parsed, "benefits").withColumn(
-            "employment_status", X.employment_status_of(F.col("url")))),
-        "diversity": X.diversity_rows(X.section_view(parsed, "diversity")),
-    }
+    parsed, entities = _entities_from_one_pass(spark, root)
     first_reviews = X.section_view(parsed, "reviews", F.col("page_no") == 1).withColumn(
         "page", F.struct(F.col("page.app_state").alias("app_state")))
     companies = C.catalog_companies(_table(spark, root, "catalog"))

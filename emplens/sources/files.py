@@ -100,21 +100,33 @@ def write_company_links(links: DataFrame, path: str) -> DataFrame:
     return out.sparkSession.read.parquet(path)
 
 
+def _spread_by_size(records: DataFrame, rows_per_file: int) -> DataFrame:
+    """Add ``_spread``: each slug's rows hashed into ceil(rows / rows_per_file) buckets.
+
+    A company with few rows stays in one bucket (one file); a company holding a large
+    share of all rows gets as many buckets, and so as many parallel writers, as its
+    size needs. The per-slug counts are a small keyed aggregate joined back on slug.
+    """
+    counts = records.groupBy("slug").agg(F.count(F.lit(1)).alias("_rows"))
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))).cast("long")
+    key = F.xxhash64("page_id", *(["pos"] if "pos" in records.columns else []))
+    return records.join(counts, "slug").withColumn("_spread", F.pmod(key, buckets)).drop("_rows")
+
+
 def write_entity_csv(records: DataFrame, entity: str, root: str, mode: str = "append",
-                     files_per_slug: int = 64, max_records_per_file: int = 1_000_000) -> str:
+                     rows_per_file: int = 1_000_000) -> str:
     """Append an entity's records as CSV under ``root/entity/slug=<slug>/``.
 
-    Rows are hashed on page and position into ``files_per_slug`` buckets per slug, so a
-    company holding a large share of all rows is written by many tasks in parallel;
-    adaptive execution merges the buckets of small companies into shared tasks, and
-    no file grows past ``max_records_per_file`` rows.
+    Each company's rows are spread over writers in proportion to its size (see
+    ``_spread_by_size``), and no file grows past ``rows_per_file`` rows. ``records``
+    is read twice (counts, then rows), so pass rows from materialized pages.
     """
     headers = ENTITY_HEADERS[entity]
     path = f"{root.rstrip('/')}/{entity}"
-    spread = F.pmod(F.xxhash64("page_id", *(["pos"] if "pos" in records.columns else [])), F.lit(files_per_slug))
-    out = records.select("slug", spread.alias("_spread"), *[F.col(c).cast("string").alias(h) for c, h in headers])
+    spread = _spread_by_size(records, rows_per_file)
+    out = spread.select("slug", "_spread", *[F.col(c).cast("string").alias(h) for c, h in headers])
     (out.repartition("slug", "_spread").drop("_spread")
-     .write.mode(mode).options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", str(max_records_per_file))
+     .write.mode(mode).options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", str(rows_per_file))
      .partitionBy("slug").csv(path))
     return path
 
@@ -130,8 +142,7 @@ def write_entities(records: DataFrame, entity: str, root: str, fmt: str = "csv",
     if fmt != "parquet":
         raise ValueError(f"unsupported entity format: {fmt}")
     path = f"{root.rstrip('/')}/{entity}"
-    spread = F.pmod(F.xxhash64("page_id", *(["pos"] if "pos" in records.columns else [])), F.lit(64))
-    (records.withColumn("_spread", spread).repartition("slug", "_spread").drop("_spread")
+    (_spread_by_size(records, 1_000_000).repartition("slug", "_spread").drop("_spread")
      .write.mode(mode).partitionBy("slug").parquet(path))
     return path
 
