@@ -7,6 +7,10 @@ import random
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from emplens.operators import catalog as C
+from emplens.operators import extract as X
+from emplens.plans import jobs
+
+from . import pages as P
 
 CATALOG = StructType([StructField(n, StringType(), True) for n in ("company_name", "url", "company_info")])
 HOST = "https://www.jobreviews.example"
@@ -154,3 +158,32 @@ def test_rows_without_a_code_are_kept_on_request_and_get_no_urls(spark):
     starts = C.section_start_urls(cat).collect()
     assert {r["employer_code"] for r in starts} == {"E1"} and len(starts) == 5
     assert all("None" not in r["url"] for r in starts)
+
+
+def test_attach_company_names_repeats_and_drops(spark):
+    html = P.review_page([P.card(icons=[P.APPROVE])])
+    snaps = P.snapshots(spark, [{"page_id": 1, "url": P.reviews_url(code="E1"), "html": html},
+                                {"page_id": 2, "url": P.reviews_url(code="E2"), "html": html}])
+    cat = catalog_df(spark, [("Acme", overview("Acme", "E1"), None), ("Acme ", overview("Acme", "E1"), None),
+                             ("Other", overview("Other", "E3"), None)])
+    got = sorted((r["page_id"], r["company_name"]) for r in C.attach_company(X.extract_company_reviews(snaps), cat).collect())
+    assert got == [(1, "Acme"), (1, "Acme ")]
+
+
+def test_build_company_catalog_job_writes_outputs(spark, tmp_path):
+    details = ('<div class="employer-overview__employer-overview-module__employerDetails">'
+               "<div>acme.example</div><div>Springfield, US</div></div>")
+    url = overview("Acme-Tools", "E1")
+    P.snapshots(spark, [
+        {"page_id": 1, "url": url, "html": details, "query_name": "Acme Tools, Inc"},
+        {"page_id": 2, "url": url, "html": None, "fetch_error": "timeout", "query_name": "Birch Corp."},
+    ]).write.parquet(str(tmp_path / "snapshots.parquet"))
+    spark.createDataFrame([(1, "Acme Tools, Inc. (XCH:ACM)"), (2, "Birch Corp. (BIR)"), (3, "Acme Tools, Inc. (XCH:ACM)"),
+                           (4, "Dune")], "seq bigint, label string").write.parquet(str(tmp_path / "constituents.parquet"))
+    built = sorted(tuple(r) for r in jobs.build_company_catalog(spark, str(tmp_path)).collect())
+    assert built == [(1, "Acme Tools, Inc", url, "acme.example; Springfield, US"),
+                     (3, "Acme Tools, Inc", url, "acme.example; Springfield, US")]
+    retry = sorted(tuple(r) for r in jobs.unresolved_companies(spark, str(tmp_path)).collect())
+    assert retry == [(2, "Birch Corp.", 1)]
+    verdicts = {r["query_name"]: r["verdict"] for r in jobs.match_lookups_to_catalog(spark, str(tmp_path)).collect()}
+    assert verdicts == {"Acme Tools, Inc": "match", "Birch Corp.": "no_result"}
