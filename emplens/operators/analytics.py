@@ -192,6 +192,24 @@ def benefit_rating_spread(ratings_by_status: DataFrame) -> DataFrame:
         (F.max("rating") - F.min("rating")).alias("spread"))
 
 
+def extraction_completeness(declared: DataFrame, rows: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per company and paged section: declared total, extracted rows and their ratio.
+
+    ``declared`` holds one total per (employer_code, section), ``rows`` the extracted
+    rows of each section (page_id, employer_code, section) and ``latest`` the newest
+    capture of each page URL; only rows of those captures count, so recaptures do not
+    inflate the figure. ``completeness`` is NULL when no total was declared.
+    """
+    current = rows.join(latest.select("page_id"), "page_id", "left_semi")
+    extracted = current.groupBy("employer_code", "section").agg(F.count(F.lit(1)).alias("extracted_rows"))
+    joined = declared.join(extracted, ["employer_code", "section"], "full")
+    return joined.select(
+        "employer_code", "section", F.col("total").alias("declared_total"),
+        F.coalesce(F.col("extracted_rows"), F.lit(0)).alias("extracted_rows"),
+        F.when(F.col("total") > 0, F.coalesce(F.col("extracted_rows"), F.lit(0)) / F.col("total"))
+        .cast("double").alias("completeness"))
+
+
 SCORECARD_ENTITIES = ("reviews", "salaries", "interviews", "benefits", "diversity")
 
 

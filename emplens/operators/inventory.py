@@ -158,7 +158,7 @@ def expand_benefit_urls(snapshots: DataFrame, mode: str = REFERENCE, host: str =
         "page_id", "employer_code", F.col("pos").cast("int").alias("pos"), "employment_status", "url")
 
 
-def _latest_per_code(rows: DataFrame, value_cols: list[str], partition: list[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, value_cols: list[str], partition: list[str]) -> DataFrame:
     """Per key, the values of the row with the greatest (fetched_at, page_id); NULL time lowest."""
     best = F.max(F.struct(F.col("fetched_at").alias("_t"), F.col("page_id").alias("_p"),
                           *[F.col(c).alias(c) for c in value_cols]))
@@ -183,7 +183,7 @@ def plan_expected_pages(catalog: DataFrame, snapshots: DataFrame | None = None,
     else:
         raw_totals = all_totals(snapshots, mode)
         benefit_pages = X.benefits_pages(snapshots)
-    totals = _latest_per_code(raw_totals, ["total"], ["employer_code", "section"])
+    totals = latest_per_key(raw_totals, ["total"], ["employer_code", "section"])
     sections = F.array(*[F.lit(s) for s in site.PAGED_SECTIONS])
     grid = companies.withColumn("section", F.explode(sections))
     counted = grid.join(totals, ["employer_code", "section"], "left").withColumn(
@@ -193,7 +193,7 @@ def plan_expected_pages(catalog: DataFrame, snapshots: DataFrame | None = None,
         F.lit(None).cast("string").alias("employment_status"), "url")
 
     options = X.benefit_option_rows(benefit_pages, mode)
-    latest_index = _latest_per_code(options, ["statuses"], ["employer_code"])
+    latest_index = latest_per_key(options, ["statuses"], ["employer_code"])
     benefit = companies.join(latest_index, "employer_code", "inner").select(
         "employer_code", "slug", F.explode("statuses").alias("employment_status"))
     benefit = benefit.select(

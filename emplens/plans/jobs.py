@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emplens.functions import site
 from emplens.operators import analytics as A
 from emplens.operators import catalog as C
 from emplens.operators import extract as X
@@ -501,6 +502,24 @@ def company_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return A.company_scorecard(companies, entities, X.overall_rating_rows(first_reviews))
 
 
+def extraction_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """How much of what each company's pages declare was extracted, per paged section.
+
+    The declared total is that of the company's newest first page (thousands commas
+    read); extracted rows are the corrected-mode rows of the newest capture of each page.
+    """
+    snaps = snapshots_of(spark, root)
+    parsed = X.parsed_any(snaps, sections=list(site.PAGED_SECTIONS), materialize=True)
+    declared = I.latest_per_key(I.totals_from_parsed(parsed, I.CORRECTED), ["total"], ["employer_code", "section"])
+    rows = (X.review_rows(X.section_view(parsed, "reviews"), X.CORRECTED).withColumn("section", F.lit("reviews"))
+            .select("page_id", "employer_code", "section")
+            .unionByName(X.salary_rows(X.section_view(parsed, "salaries"), X.CORRECTED)
+                         .select("page_id", "employer_code", F.lit("salaries").alias("section")))
+            .unionByName(X.interview_rows(X.section_view(parsed, "interviews"), X.CORRECTED)
+                         .select("page_id", "employer_code", F.lit("interviews").alias("section"))))
+    return A.extraction_completeness(declared, rows, A.latest_capture_per_url(snaps))
+
+
 def diversity_gap(spark: SparkSession, root: str) -> DataFrame:
     return A.diversity_gap(X.extract_company_diversity(snapshots_of(spark, root)))
 
@@ -515,5 +534,5 @@ def approx_review_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "A", "C", "X", "I", "S", "M", "FS", "annotations",
+    "DataFrame", "SparkSession", "F", "site", "A", "C", "X", "I", "S", "M", "FS", "annotations",
     "new_work_dir", "read_table", "read_snapshots", "snapshots_of"}]

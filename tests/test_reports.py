@@ -10,6 +10,7 @@ import pytest
 from emplens.operators import analytics as A
 from emplens.operators import catalog as C
 from emplens.operators import extract as X
+from emplens.operators import inventory as I
 from emplens.operators.routing import path_of
 from emplens.plans import jobs
 
@@ -185,3 +186,24 @@ def test_benefit_rating_spread_matches_brute_force(spark, sf001):
     assert got.keys() == want.keys()
     for code in want:
         assert got[code][:2] == want[code][:2] and all(_close(a, b) for a, b in zip(got[code][2:], want[code][2:]))
+
+
+def test_extraction_completeness_matches_brute_force(spark, sf001, snaps):
+    latest = set(A.latest_capture_per_url(snaps).toPandas()["page_id"])
+    extracted = {}
+    for section, job in (("reviews", X.extract_company_reviews_corrected), ("salaries", X.extract_company_salaries_corrected),
+                         ("interviews", X.extract_company_interviews_corrected)):
+        rows = job(snaps).select("page_id", "employer_code").toPandas()
+        rows = rows[rows["page_id"].isin(latest)]
+        for code, n in rows.groupby("employer_code").size().items():
+            extracted[(code, section)] = n
+    totals = I.all_totals(snaps, I.CORRECTED).toPandas()
+    totals = totals.sort_values(["fetched_at", "page_id"], na_position="first").groupby(["employer_code", "section"]).tail(1)
+    declared = {(r["employer_code"], r["section"]): (None if pd.isna(r["total"]) else int(r["total"]))
+                for _, r in totals.iterrows()}
+    got = {(r["employer_code"], r["section"]): (r["declared_total"], r["extracted_rows"], r["completeness"])
+           for r in jobs.extraction_completeness(spark, sf001).collect()}
+    assert got.keys() == declared.keys() | extracted.keys()
+    for key, (total, rows, ratio) in got.items():
+        assert total == declared.get(key) and rows == extracted.get(key, 0), key
+        assert _close(ratio, rows / total if total else None), key
