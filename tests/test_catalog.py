@@ -1,4 +1,7 @@
-"""Catalog jobs on small hand-made tables, checked against hand results or brute force."""
+"""Catalog jobs on small hand-made tables, checked against hand results or brute force.
+
+Company names, index labels, tickers and URLs here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Sinks, upserts and streams: write, read back and compare; restart streams mid-way."""
+"""Sinks, upserts and streams: write, read back and compare; restart streams mid-way.
+
+Companies, captures and status updates here are made up for the tests.
+"""
 
 from __future__ import annotations
 

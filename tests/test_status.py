@@ -1,4 +1,7 @@
-"""Page counts, page plans, section and company status, and the work-status store."""
+"""Page counts, page plans, section and company status, and the work-status store.
+
+Companies, runs, ids and captures here are made up for the tests.
+"""
 
 from __future__ import annotations
 
