@@ -9,7 +9,7 @@ company, so a company holding a third of all pages spreads over as many tasks as
 its pages fill.
 
 Jobs with a ``mode`` reproduce the crawler's original behaviour by default
-(``"reference"``) and apply the documented fixes with ``"corrected"``.
+(``"crawler"``) and apply the documented fixes with ``"corrected"``.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from emplens.functions import site
 from emplens.functions.arrow_pass import parse_pages
 from emplens.operators.routing import section_pages, with_route
 
-REFERENCE = "reference"
+CRAWLER = "crawler"
 CORRECTED = "corrected"
 
 PAGE_KEYS = ["page_id", "employer_code", "slug", "page_no"]
@@ -92,15 +92,15 @@ def _int_array(values: Column) -> Column:
     return F.transform(values, lambda x: x.try_cast("int"))
 
 
-def subrating_arrays(state: Column, mode: str = REFERENCE) -> dict[str, Column]:
+def subrating_arrays(state: Column, mode: str = CRAWLER) -> dict[str, Column]:
     """All values of each sub-rating key in the page state, in text order.
 
-    Reference: ``"key":digits`` only, so ``null`` or a space after the colon is skipped
+    Crawler mode: ``"key":digits`` only, so ``null`` or a space after the colon is skipped
     and ``4.5`` reads as 4. Corrected: spaces are allowed and ``null`` keeps its place.
     """
     out = {}
     for key, name in site.SUBRATING_KEYS:
-        if mode == REFERENCE:
+        if mode == CRAWLER:
             pattern = f'"{key}":(\\d+)'
         else:
             pattern = f'"{key}":\\s*(null|\\d+)'
@@ -133,14 +133,14 @@ def review_state_pages(snapshots: DataFrame, first_only: bool = False) -> DataFr
     return parsed_pages(snapshots, "reviews", pass_name="review_state", where=where)
 
 
-def review_rows(pages: DataFrame, mode: str = REFERENCE) -> DataFrame:
+def review_rows(pages: DataFrame, mode: str = CRAWLER) -> DataFrame:
     """One row per card of already parsed review pages, with verdicts and sub-ratings.
 
-    Reference mode drops a page whose icons broke the crawler (a card without an icon
+    Crawler mode drops a page whose icons broke the crawler (a card without an icon
     container, or a recognised icon past the third) and assigns the page-wide verdict
     lists by position; corrected mode keeps every page and reads each card's own icons.
     """
-    if mode == REFERENCE:
+    if mode == CRAWLER:
         pages = pages.filter(F.col("page.page_verdict_error").isNull())
     pages = pages.filter(F.col("page.parse_error").isNull())
     subs = subrating_arrays(F.col("page.app_state"), mode)
@@ -160,7 +160,7 @@ def review_rows(pages: DataFrame, mode: str = REFERENCE) -> DataFrame:
         *["_sub_" + n for n in subs],
         F.posexplode("_cards").alias("pos", "card"),
     )
-    if mode == REFERENCE:
+    if mode == CRAWLER:
         verdicts = [F.get(F.col(src), F.col("pos")).alias(name)
                     for src, name in zip(("_rec", "_ceo", "_out"), site.VERDICT_COLUMNS)]
     else:
@@ -193,7 +193,7 @@ REVIEW_CORRECTED_COLUMNS = [
 ]
 
 
-def extract_company_reviews(snapshots: DataFrame, mode: str = REFERENCE) -> DataFrame:
+def extract_company_reviews(snapshots: DataFrame, mode: str = CRAWLER) -> DataFrame:
     """Review records: one row per card with text, verdicts and six sub-ratings."""
     return review_rows(review_pages(snapshots), mode).select(*REVIEW_COLUMNS)
 
@@ -221,7 +221,7 @@ def classify_review_verdicts(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def extract_review_subratings(snapshots: DataFrame, mode: str = REFERENCE) -> DataFrame:
+def extract_review_subratings(snapshots: DataFrame, mode: str = CRAWLER) -> DataFrame:
     """Per review page: the six sub-rating arrays read from its page state."""
     pages = review_state_pages(snapshots).filter(F.col("page.parse_error").isNull())
     subs = subrating_arrays(F.col("page.app_state"), mode)
@@ -258,9 +258,9 @@ def salary_pages(snapshots: DataFrame) -> DataFrame:
     return parsed_pages(snapshots, "salaries")
 
 
-def salary_page_error(mode: str = REFERENCE) -> Column:
+def salary_page_error(mode: str = CRAWLER) -> Column:
     """Why the crawler lost a whole salary page: a row without a cell, or a bad pay detail."""
-    if mode != REFERENCE:
+    if mode != CRAWLER:
         return F.col("page.parse_error")
     rows = F.col("page.rows")
     missing_cell = F.exists(rows, lambda r: ~(r["has_title_cell"] & r["has_pay_cell"]))
@@ -269,7 +269,7 @@ def salary_page_error(mode: str = REFERENCE) -> Column:
             .when(missing_cell | bad_detail, F.lit("unexpected")))
 
 
-def salary_rows(pages: DataFrame, mode: str = REFERENCE) -> DataFrame:
+def salary_rows(pages: DataFrame, mode: str = CRAWLER) -> DataFrame:
     pages = pages.filter(salary_page_error(mode).isNull())
     exploded = pages.select("page_id", "url", "run_id", "fetched_at", "employer_code", "slug", "page_no",
                             F.posexplode("page.rows").alias("pos", "row"))
@@ -277,7 +277,7 @@ def salary_rows(pages: DataFrame, mode: str = REFERENCE) -> DataFrame:
     two = F.col("row.detail").isNotNull() & (F.size(parts) == 2)
     base = F.when(two, F.get(parts, 0))
     additional = F.when(two, F.get(parts, 1))
-    if mode != REFERENCE:
+    if mode != CRAWLER:
         base, additional = F.trim(base), F.trim(additional)
     return exploded.select(
         "page_id", "url", "run_id", "fetched_at", "employer_code", "slug", "page_no",
@@ -292,8 +292,8 @@ SALARY_COLUMNS = ["page_id", "employer_code", "slug", "page_no", "pos", "job_tit
 SALARY_CORRECTED_COLUMNS = ["page_id", "pos", "employer_code", "job_title", "total_pay", "base", "additional"]
 
 
-def extract_company_salaries(snapshots: DataFrame, mode: str = REFERENCE) -> DataFrame:
-    """One row per salary table row; reference mode loses a page with any damaged row."""
+def extract_company_salaries(snapshots: DataFrame, mode: str = CRAWLER) -> DataFrame:
+    """One row per salary table row; crawler mode loses a page with any damaged row."""
     return salary_rows(salary_pages(snapshots), mode).select(*SALARY_COLUMNS)
 
 
@@ -308,10 +308,10 @@ def interview_pages(snapshots: DataFrame) -> DataFrame:
     return parsed_pages(snapshots, "interviews")
 
 
-def interview_rows(pages: DataFrame, mode: str = REFERENCE) -> DataFrame:
-    """Reference: every nested row, with searches running past the row. Corrected:
+def interview_rows(pages: DataFrame, mode: str = CRAWLER) -> DataFrame:
+    """Crawler mode: every nested row, with searches running past the row. Corrected:
     outermost rows only, every search kept inside its row."""
-    source = "page.rows" if mode == REFERENCE else "page.outer_rows"
+    source = "page.rows" if mode == CRAWLER else "page.outer_rows"
     pages = pages.filter(F.col("page.parse_error").isNull())
     return pages.select(
         "page_id", "url", "run_id", "fetched_at", "employer_code", "slug", "page_no",
@@ -327,7 +327,7 @@ INTERVIEW_COLUMNS = ["page_id", "employer_code", "slug", "page_no", "pos", "titl
 INTERVIEW_CORRECTED_COLUMNS = ["page_id", "pos", "employer_code", "title", "application", "interview", "question"]
 
 
-def extract_company_interviews(snapshots: DataFrame, mode: str = REFERENCE) -> DataFrame:
+def extract_company_interviews(snapshots: DataFrame, mode: str = CRAWLER) -> DataFrame:
     return interview_rows(interview_pages(snapshots), mode).select(*INTERVIEW_COLUMNS)
 
 
@@ -350,12 +350,12 @@ def benefits_pages(snapshots: DataFrame) -> DataFrame:
     return pages.withColumn("employment_status", employment_status_of(F.col("url")))
 
 
-def benefit_rows(pages: DataFrame, mode: str = REFERENCE) -> DataFrame:
-    """One row per filtered benefits page. Reference mode loses a page whose rating block
+def benefit_rows(pages: DataFrame, mode: str = CRAWLER) -> DataFrame:
+    """One row per filtered benefits page. Crawler mode loses a page whose rating block
     has no ``strong``; corrected mode gives a NULL rating instead."""
     filtered = pages.filter(F.col("url").contains(site.EMPLOYMENT_STATUS_PARAM)
                             & F.col("page.parse_error").isNull())
-    if mode == REFERENCE:
+    if mode == CRAWLER:
         filtered = filtered.filter(~(F.col("page.rating_block_found") & ~F.col("page.rating_strong_found")))
     return filtered.select(
         "page_id", "url", "run_id", "fetched_at", "employer_code", "slug", "page_no", "employment_status",
@@ -367,20 +367,20 @@ def benefit_rows(pages: DataFrame, mode: str = REFERENCE) -> DataFrame:
 BENEFIT_COLUMNS = ["page_id", "employer_code", "slug", "employment_status", "rating", "number_of_ratings"]
 
 
-def extract_company_benefits(snapshots: DataFrame, mode: str = REFERENCE) -> DataFrame:
+def extract_company_benefits(snapshots: DataFrame, mode: str = CRAWLER) -> DataFrame:
     return benefit_rows(benefits_pages(snapshots), mode).select(*BENEFIT_COLUMNS)
 
 
-def benefit_option_rows(pages: DataFrame, mode: str = REFERENCE) -> DataFrame:
+def benefit_option_rows(pages: DataFrame, mode: str = CRAWLER) -> DataFrame:
     """Country labels and employment-status values of each benefits index page.
 
-    Reference: only a leading option without a value is dropped; later ones read as
+    Crawler mode: only a leading option without a value is dropped; later ones read as
     the text ``None``. Corrected: every option without a value is dropped.
     """
     index = pages.filter(~F.col("url").contains(site.EMPLOYMENT_STATUS_PARAM)
                          & F.col("page.parse_error").isNull())
     values = F.col("page.status_values")
-    if mode == REFERENCE:
+    if mode == CRAWLER:
         lead_dropped = F.when((F.size(values) > 0) & F.get(values, 0).isNull(),
                               F.slice(values, 2, F.greatest(F.size(values) - 1, F.lit(0)))).otherwise(values)
         statuses = F.transform(lead_dropped, lambda v: F.coalesce(v, F.lit("None")))
@@ -390,7 +390,7 @@ def benefit_option_rows(pages: DataFrame, mode: str = REFERENCE) -> DataFrame:
                         F.col("page.countries").alias("countries"), statuses.alias("statuses"))
 
 
-def benefit_filter_options(snapshots: DataFrame, mode: str = REFERENCE) -> DataFrame:
+def benefit_filter_options(snapshots: DataFrame, mode: str = CRAWLER) -> DataFrame:
     return benefit_option_rows(benefits_pages(snapshots), mode).select(
         "page_id", "employer_code", "slug", "countries", "statuses")
 

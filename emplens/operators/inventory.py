@@ -15,7 +15,7 @@ from emplens.operators import extract as X
 from emplens.operators.catalog import catalog_companies, section_url
 from emplens.operators.routing import path_of, with_route
 
-REFERENCE = X.REFERENCE
+CRAWLER = X.CRAWLER
 CORRECTED = X.CORRECTED
 
 
@@ -61,12 +61,12 @@ def interview_totals(snapshots: DataFrame) -> DataFrame:
         "page_id", "employer_code", "slug", "total", "extract_error")
 
 
-def salary_total_rows(pages: DataFrame, mode: str = REFERENCE) -> DataFrame:
+def salary_total_rows(pages: DataFrame, mode: str = CRAWLER) -> DataFrame:
     """Salary totals from the paragraph after the last ``nav``.
 
-    Reference: digits only, so ``6,960`` reads as 6. Corrected: commas accepted.
+    Crawler mode: digits only, so ``6,960`` reads as 6. Corrected: commas accepted.
     """
-    pattern = site.SALARY_TOTAL_PATTERN if mode == REFERENCE else site.SALARY_TOTAL_PATTERN_COMMAS
+    pattern = site.SALARY_TOTAL_PATTERN if mode == CRAWLER else site.SALARY_TOTAL_PATTERN_COMMAS
     ok = pages.filter(F.col("page.parse_error").isNull())
     return ok.select(
         "page_id", "employer_code", "slug", "url", "run_id", "fetched_at",
@@ -75,7 +75,7 @@ def salary_total_rows(pages: DataFrame, mode: str = REFERENCE) -> DataFrame:
     )
 
 
-def salary_totals(snapshots: DataFrame, mode: str = REFERENCE) -> DataFrame:
+def salary_totals(snapshots: DataFrame, mode: str = CRAWLER) -> DataFrame:
     return salary_total_rows(_first_pages(snapshots, "salaries"), mode).select(
         "page_id", "employer_code", "slug", "total")
 
@@ -88,7 +88,7 @@ def _union_totals(reviews: DataFrame, salaries: DataFrame, interviews: DataFrame
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def all_totals(snapshots: DataFrame, mode: str = REFERENCE) -> DataFrame:
+def all_totals(snapshots: DataFrame, mode: str = CRAWLER) -> DataFrame:
     """Totals of the three paged sections, with section, slug, url and capture time.
 
     Only first pages reach the page pass.
@@ -97,15 +97,15 @@ def all_totals(snapshots: DataFrame, mode: str = REFERENCE) -> DataFrame:
                          _first_pages(snapshots, "interviews"), mode)
 
 
-def totals_from_parsed(parsed: DataFrame, mode: str = REFERENCE) -> DataFrame:
+def totals_from_parsed(parsed: DataFrame, mode: str = CRAWLER) -> DataFrame:
     """As ``all_totals``, from pages already parsed with the all-sections pass."""
     first = F.col("page_no") == 1
     return _union_totals(X.section_view(parsed, "reviews", first), X.section_view(parsed, "salaries", first),
                          X.section_view(parsed, "interviews", first), mode)
 
 
-def num_pages(total: Column, section: Column, mode: str = REFERENCE) -> Column:
-    """Pages for a total: reference rounds half to even, corrected rounds up.
+def num_pages(total: Column, section: Column, mode: str = CRAWLER) -> Column:
+    """Pages for a total: crawler mode rounds half to even, corrected mode rounds up.
 
     NULL or a zero result becomes 1 page; interviews stop at the crawl's limit.
     """
@@ -113,17 +113,17 @@ def num_pages(total: Column, section: Column, mode: str = REFERENCE) -> Column:
         .when(section == "salaries", F.lit(site.PAGE_SIZE["salaries"])) \
         .when(section == "interviews", F.lit(site.PAGE_SIZE["interviews"]))
     ratio = total.cast("double") / size
-    pages = F.bround(ratio, 0) if mode == REFERENCE else F.ceil(ratio)
+    pages = F.bround(ratio, 0) if mode == CRAWLER else F.ceil(ratio)
     pages = pages.try_cast("int")
     pages = F.when(pages.isNull() | (pages == 0), F.lit(1)).otherwise(pages)
     return F.when(section == "interviews", F.least(pages, F.lit(site.INTERVIEW_PAGE_LIMIT))).otherwise(pages).cast("int")
 
 
-def page_count_rows(totals: DataFrame, mode: str = REFERENCE) -> DataFrame:
+def page_count_rows(totals: DataFrame, mode: str = CRAWLER) -> DataFrame:
     return totals.withColumn("num_pages", num_pages(F.col("total"), F.col("section"), mode))
 
 
-def page_counts(snapshots: DataFrame, mode: str = REFERENCE) -> DataFrame:
+def page_counts(snapshots: DataFrame, mode: str = CRAWLER) -> DataFrame:
     """Page counts per captured first page of reviews, salaries and interviews."""
     return page_count_rows(all_totals(snapshots, mode), mode).select(
         "page_id", "employer_code", "section", "total", "num_pages")
@@ -139,7 +139,7 @@ def expand_page_rows(counts: DataFrame, host: str = site.DEFAULT_HOST) -> DataFr
     return pages.withColumn("url", url)
 
 
-def expand_page_urls(snapshots: DataFrame, mode: str = REFERENCE, host: str = site.DEFAULT_HOST) -> DataFrame:
+def expand_page_urls(snapshots: DataFrame, mode: str = CRAWLER, host: str = site.DEFAULT_HOST) -> DataFrame:
     counts = page_count_rows(all_totals(snapshots, mode), mode)
     return expand_page_rows(counts, host).select(
         "page_id", "employer_code", "section", F.col("page_no").cast("int").alias("page_no"), "url")
@@ -152,7 +152,7 @@ def expand_benefit_rows(options: DataFrame, host: str = site.DEFAULT_HOST) -> Da
         "benefits_status", F.col("slug"), F.col("employer_code"), status=F.col("employment_status"), host=host))
 
 
-def expand_benefit_urls(snapshots: DataFrame, mode: str = REFERENCE, host: str = site.DEFAULT_HOST) -> DataFrame:
+def expand_benefit_urls(snapshots: DataFrame, mode: str = CRAWLER, host: str = site.DEFAULT_HOST) -> DataFrame:
     options = X.benefit_option_rows(X.benefits_pages(snapshots), mode)
     return expand_benefit_rows(options, host).select(
         "page_id", "employer_code", F.col("pos").cast("int").alias("pos"), "employment_status", "url")
@@ -166,7 +166,7 @@ def latest_per_key(rows: DataFrame, value_cols: list[str], partition: list[str])
         *partition, *[F.col("_b." + c).alias(c) for c in value_cols])
 
 
-def plan_expected_pages(catalog: DataFrame, snapshots: DataFrame | None = None, mode: str = REFERENCE,
+def plan_expected_pages(catalog: DataFrame, snapshots: DataFrame | None = None, mode: str = CRAWLER,
                         host: str = site.DEFAULT_HOST, parsed: DataFrame | None = None) -> DataFrame:
     """Every page URL each catalog company should have, from its latest first-page captures.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from emplens.functions import site
 from emplens.operators.extract import parsed_any
 
-REFERENCE = "reference"
+CRAWLER = "crawler"
 CORRECTED = "corrected"
 
 OUTCOME_COLUMNS = ["page_id", "run_id", "url", "section", "phase", "employer_code", "fetched_at", "ok", "error_kind"]
@@ -35,7 +35,7 @@ def classify_page_outcomes(snapshots: DataFrame, reject_path: str | None = None)
     ``probe`` rows stand for the crawler's up-front reads (first review and interview
     pages, the benefits index); a first review page also gives a ``page`` row. The
     error kind is the fetch error if any; ``element_not_found`` when the page or its
-    required element is missing; ``unexpected`` when reference extraction would lose
+    required element is missing; ``unexpected`` when crawler-mode extraction would lose
     the page; else NULL. Failed outcomes are written to ``reject_path`` when given.
     """
     return outcomes_from_parsed(parsed_any(snapshots, light=True), reject_path)

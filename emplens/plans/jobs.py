@@ -174,7 +174,7 @@ def export_entities_per_company(spark: SparkSession, root: str) -> DataFrame:
     """Append every entity table as CSV split per company slug, read back and count per slug.
 
     All captured pages are parsed in one pass and written once with ``checkpoint()``;
-    each entity's reference-mode rows come from that, so the page bodies are read once
+    each entity's crawler-mode rows come from that, so the page bodies are read once
     however many entities are exported. The written files are read back and counted,
     so the result shows what landed on disk.
     """
@@ -201,7 +201,7 @@ ENTITY_COLUMNS = {
 
 
 def _entities_from_one_pass(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The checkpointed parse of all captures, and every entity's reference-mode rows from it."""
+    """The checkpointed parse of all captures, and every entity's crawler-mode rows from it."""
     parsed = X.parsed_any(snapshots_of(spark, root), materialize=True)
     return parsed, {
         "reviews": X.review_rows(X.section_view(parsed, "reviews")),
@@ -493,7 +493,7 @@ def company_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per catalog company: published rating and record counts of every entity table.
 
     Every captured page is parsed once (and written once with ``checkpoint()``); each
-    entity's reference-mode rows are then taken from the parsed pages.
+    entity's crawler-mode rows are then taken from the parsed pages.
     """
     parsed, entities = _entities_from_one_pass(spark, root)
     first_reviews = X.section_view(parsed, "reviews", F.col("page_no") == 1).withColumn(

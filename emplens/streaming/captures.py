@@ -40,7 +40,7 @@ def _writer(df: DataFrame, checkpoint: str, available_now: bool, processing_time
 
 
 def review_record_stream(captures: DataFrame) -> DataFrame:
-    """Review records of arriving captures, each page once (reference behaviour)."""
+    """Review records of arriving captures, each page once (crawler behaviour)."""
     pages = X.parsed_pages(captures, "reviews", dedupe=False).dropDuplicates(["page_id"])
     return X.review_rows(pages).select(*STREAM_REVIEW_COLUMNS)
 

@@ -34,7 +34,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_job_matches_reference_sql(spark, request, which, name, sql):
+def test_job_matches_crawler_sql(spark, request, which, name, sql):
     root = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, root)
     expected = duckdb_rows(root, sql, df.columns)
