@@ -275,8 +275,9 @@ def resolve_companies(spark: SparkSession, root: str, limit: int | None = None)
 
 
 def unresolved_companies(spark: SparkSession, root: str) -> DataFrame:
+    """The retry list; the parsed lookups feed both the resolution and the attempt counts."""
     names, lookups = _names_and_lookups(spark, root)
-    return C.unresolved_companies(names, lookups)
+    return C.unresolved_companies(names, lookups.cache())
 
 
 def build_company_catalog(spark: SparkSession, root: str) -> DataFrame:
