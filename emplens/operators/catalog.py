@@ -280,18 +280,20 @@ def catalog_name_clusters(catalog: DataFrame, max_rounds: int = 64, checkpoint_e
         "company_name", F.col("label").alias("cluster_id"), "size")
 
 
-def shard_catalog(catalog: DataFrame, shards: int = 6) -> DataFrame:
-    """Number contiguous shards of ``max(1, floor(n / shards))`` rows; the last takes the rest.
-
-    Rows are ordered by name, URL and info (byte order, NULL first). Ranks come from a
-    range-partitioned sort plus per-partition offsets (one small row per partition),
-    so no step puts all rows into a single window or task.
+def contiguous_shards(df: DataFrame, order: list[Column], shards: int) -> DataFrame:
+    """Add ``shard``: rows in ``order`` cut into ``shards`` contiguous runs of
+    ``max(1, floor(n / shards))`` rows, numbered from 1, the last taking the remainder.
+
+    Ranks come from a range-partitioned sort plus per-partition offsets (one small row
+    per partition, so the broadcast is bounded by the partition count); no step puts
+    all rows into a single window or task. The sorted rows are written once with
+    ``checkpoint()`` so their positions stay fixed if a task is retried.
     """
     from emplens.session import ensure_checkpoint_dir
 
-    ensure_checkpoint_dir(catalog.sparkSession)
-    order = [F.col(c).asc_nulls_first() for c in ("company_name", "url", "company_info")]
-    ordered = (catalog.orderBy(*order)
+    ensure_checkpoint_dir(df.sparkSession)
+    columns = df.columns
+    ordered = (df.orderBy(*order)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id())
                .checkpoint())
@@ -305,7 +307,16 @@ def shard_catalog(catalog: DataFrame, shards: int = 6) -> DataFrame:
         "_rank", F.col("_offset") + F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33))
     size = F.greatest(F.lit(1), F.floor(F.col("_total") / F.lit(shards)))
     shard = F.least(F.floor(F.col("_rank") / size) + 1, F.lit(shards)).cast("int")
-    return ranked.select("company_name", "url", "company_info", shard.alias("shard"))
+    return ranked.select(*columns, shard.alias("shard"))
+
+
+def shard_catalog(catalog: DataFrame, shards: int = 6) -> DataFrame:
+    """Number contiguous shards of ``max(1, floor(n / shards))`` rows; the last takes the rest.
+
+    Rows are ordered by name, URL and info (byte order, NULL first).
+    """
+    order = [F.col(c).asc_nulls_first() for c in ("company_name", "url", "company_info")]
+    return contiguous_shards(catalog.select("company_name", "url", "company_info"), order, shards)
 
 
 def attach_company(records: DataFrame, catalog: DataFrame) -> DataFrame:

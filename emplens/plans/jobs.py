@@ -362,6 +362,20 @@ def recapture_queue(spark: SparkSession, root: str) -> DataFrame:
     return I.recapture_queue(*_expected_and_outcomes(spark, root))
 
 
+def recapture_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
+    """Split the recapture queue into worker shards of equal page counts, one folder each.
+
+    Pages are ordered by company, section and URL and cut into contiguous runs, so a
+    company's pages stay in one shard unless it alone fills more than a shard, in
+    which case it continues in the next one.
+    """
+    queue = I.recapture_queue(*_expected_and_outcomes(spark, root))
+    order = [F.col(c).asc_nulls_first() for c in ("employer_code", "section", "url")]
+    out = new_work_dir(spark, "recapture-shards")
+    C.contiguous_shards(queue, order, shards).write.mode("overwrite").partitionBy("shard").parquet(out)
+    return spark.read.parquet(out).select("employer_code", "section", "url", "reason", F.col("shard").cast("int"))
+
+
 # ---------------------------------------------------------------------------------
 # Status
 # ---------------------------------------------------------------------------------

@@ -207,3 +207,12 @@ def test_extraction_completeness_matches_brute_force(spark, sf001, snaps):
     for key, (total, rows, ratio) in got.items():
         assert total == declared.get(key) and rows == extracted.get(key, 0), key
         assert _close(ratio, rows / total if total else None), key
+
+
+def test_recapture_shards_cut_the_ordered_queue(spark, sf001):
+    queue = sorted((tuple(r) for r in jobs.recapture_queue(spark, sf001).collect()),
+                   key=lambda r: tuple(("" if v is None else "\x01" + v) for v in r[:3]))
+    size = max(1, len(queue) // 8)
+    want = sorted(r + (min(i // size + 1, 8),) for i, r in enumerate(queue))
+    got = sorted(tuple(r) for r in jobs.recapture_shards(spark, sf001).collect())
+    assert got == want
