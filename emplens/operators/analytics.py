@@ -160,6 +160,17 @@ def review_volume_by_month(reviews: DataFrame, latest: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reviews"), F.avg("_r").alias("mean_rating"))
 
 
+def review_ratings_by_location(reviews: DataFrame, latest: DataFrame) -> DataFrame:
+    """Review cards and mean card rating per company and reviewer location.
+
+    Only the newest capture of each review page counts. Cards without a location are
+    kept under a NULL location so the counts add up to the company's cards.
+    """
+    current = reviews.join(latest.select("page_id"), "page_id", "left_semi")
+    return current.groupBy("employer_code", "location").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg(_as_double(F.col("rating"))).alias("mean_rating"))
+
+
 def industry_rating_summary(profiles: DataFrame, overall: DataFrame) -> DataFrame:
     """Published overall ratings per industry and headquarters country.
 

@@ -479,6 +479,13 @@ def review_volume_by_month(spark: SparkSession, root: str) -> DataFrame:
     return A.review_volume_by_month(cards, A.latest_capture_per_url(snaps))
 
 
+def review_ratings_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Review cards and mean rating per company and reviewer location, newest captures only."""
+    snaps = snapshots_of(spark, root)
+    cards = X.review_rows(X.review_pages(snaps), X.CORRECTED)
+    return A.review_ratings_by_location(cards, A.latest_capture_per_url(snaps))
+
+
 def industry_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     """Published company ratings per industry and headquarters country."""
     keyed = C.extract_employer_keys(_table(spark, root, "catalog"))

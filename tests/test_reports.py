@@ -216,3 +216,17 @@ def test_recapture_shards_cut_the_ordered_queue(spark, sf001):
     want = sorted(r + (min(i // size + 1, 8),) for i, r in enumerate(queue))
     got = sorted(tuple(r) for r in jobs.recapture_shards(spark, sf001).collect())
     assert got == want
+
+
+def test_review_ratings_by_location_match_brute_force(spark, sf001, snaps):
+    rows = X.review_rows(X.review_pages(snaps), X.CORRECTED).select("page_id", "employer_code", "location", "rating").toPandas()
+    latest = set(A.latest_capture_per_url(snaps).toPandas()["page_id"])
+    cur = rows[rows["page_id"].isin(latest)].copy()
+    cur["r"] = pd.to_numeric(cur["rating"].str.strip(), errors="coerce")
+    want = {(c, None if pd.isna(loc) else loc): (len(g), g["r"].mean() if g["r"].notna().any() else None)
+            for (c, loc), g in cur.groupby(["employer_code", "location"], dropna=False)}
+    got = {(r["employer_code"], r["location"]): (r["reviews"], r["mean_rating"])
+           for r in jobs.review_ratings_by_location(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for key in want:
+        assert got[key][0] == want[key][0] and _close(got[key][1], want[key][1]), key
