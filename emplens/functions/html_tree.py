@@ -259,9 +259,10 @@ class Document(Element):
 
     def next_element_after(self, el: Element, pred=None):
         """The first element after ``el`` in document order (its own descendants first)."""
-        for other in self.elements[el.order + 1:]:
-            if pred is None or pred(other):
-                return other
+        elements = self.elements
+        for i in range(el.order + 1, len(elements)):
+            if pred is None or pred(elements[i]):
+                return elements[i]
         return None
 
 
