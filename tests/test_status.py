@@ -212,3 +212,24 @@ def test_light_pass_gives_the_same_outcomes_and_plans(spark, sf001, odd):
 def test_no_pending_companies_is_a_valid_empty_selection(spark):
     ws = spark.createDataFrame([("a", "A", None, 1004), ("b", "B", None, -1)], "id string, name string, url string, status int")
     assert S.select_pending(ws, 100).count() == 0
+
+
+def test_progress_updates_work_status_from_each_companys_latest_run(spark):
+    rows = [
+        # E1: run r1 finished reviews only; the later run r2 aborted on the interview probe.
+        (1, "r1", "reviews", "probe", "E1", 1, True), (1, "r1", "reviews", "page", "E1", 1, True),
+        (2, "r2", "reviews", "probe", "E1", 50, True), (2, "r2", "reviews", "page", "E1", 50, True),
+        (3, "r2", "interviews", "probe", "E1", 51, False),
+        # E9 is not in the work-status table.
+        (4, "r1", "reviews", "probe", "E9", 4, True), (4, "r1", "reviews", "page", "E9", 4, True),
+    ]
+    progress = S.crawl_progress(outcomes(spark, rows))
+    runs = {(r["run_id"], r["employer_code"]): r["status"] for r in progress.collect()}
+    assert runs == {("r1", "E1"): 1001, ("r2", "E1"): -1, ("r1", "E9"): 1001}
+    ws = spark.createDataFrame([
+        ("a", "Acme", "https://www.jobreviews.example/Overview/Working-at-Acme-EI_IE1.11,15.htm", 1),
+        ("b", "Bolt", "https://www.jobreviews.example/Overview/Working-at-Bolt-EI_IE2.11,15.htm", 0),
+        ("c", "Cobalt", None, 999),
+    ], "id string, name string, url string, status int")
+    got = sorted((r["id"], r["status"]) for r in S.update_work_status_from_progress(ws, progress).collect())
+    assert got == [("a", -1), ("b", 0), ("c", 999)]
