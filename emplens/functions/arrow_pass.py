@@ -3,7 +3,8 @@
 Only the rows and columns that reach this step cross into Python; filter and select
 before calling it, because Catalyst cannot push predicates through ``mapInArrow``.
 The ``html`` column goes in and a struct of raw fields comes out, so nothing
-downstream carries page bodies through a shuffle.
+downstream carries page bodies through a shuffle. The only shuffle of page bodies is
+the spread of an input that arrives in fewer splits than there are cores.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql.types import StructField, StructType
 
 from emplens.functions.page_fields import PAGE_PASSES
 
-
 _SHIPPED: set[str] = set()
 
 
@@ -53,8 +53,11 @@ def ship_package(spark: SparkSession) -> None:
 def _needs_spread(df: DataFrame) -> bool:
     """True when a batch input arrives in fewer splits than the session has cores.
 
-    ``df`` must be a narrow plan over a scan (filters and projections only), so
-    counting its partitions plans the scan and runs nothing.
+    Parsing costs milliseconds of Python per page, roughly twenty times what moving
+    the same bytes through a shuffle costs, so spreading P splits over C > P cores
+    pays for the shuffle whenever C > P. ``df`` must be a narrow plan over a scan
+    (filters and projections only), so counting its partitions plans the scan and
+    runs nothing.
     """
     if df.isStreaming:
         return False
