@@ -160,27 +160,37 @@ def company_status_corrected(outcomes: DataFrame) -> DataFrame:
     return grouped.select("run_id", "employer_code", status.cast("int").alias("status"))
 
 
-def crawl_progress(outcomes: DataFrame) -> DataFrame:
-    """Per (run, company): the crawler's own status rules over its four sections.
+CRAWL_PROGRESS_SECTIONS = ("reviews", "salaries", "interviews", "benefits")
 
-    A section is aborted when its probe failed, or when it has pages but no probe
-    capture; ok when its latest page capture succeeded or it has none. Diversity is
-    not part of a crawl.
+
+def section_progress(outcomes: DataFrame) -> DataFrame:
+    """Per (run, company, section): page and probe counts, whether a probe failed, whether
+    the latest page capture succeeded, and the last capture time.
+
+    Only keyed aggregates that merge partial results, so the same step runs on a
+    stream of outcomes (its state is one row per run, company and section).
     """
-    crawl = ("reviews", "salaries", "interviews", "benefits")
-    scoped = outcomes.filter(F.col("section").isin(*crawl) & F.col("employer_code").isNotNull())
+    scoped = outcomes.filter(F.col("section").isin(*CRAWL_PROGRESS_SECTIONS) & F.col("employer_code").isNotNull())
     is_page, is_probe = F.col("phase") == "page", F.col("phase") == "probe"
-    per_section = scoped.groupBy("run_id", "employer_code", "section").agg(
+    return scoped.groupBy("run_id", "employer_code", "section").agg(
         F.count_if(is_page).alias("pages"),
         F.count_if(is_probe).alias("probes"),
         F.coalesce(F.bool_or(is_probe & ~F.col("ok")), F.lit(False)).alias("probe_failed"),
         _latest_page_ok().alias("last_ok"),
         F.max("fetched_at").alias("last_at"),
     )
+
+
+def company_progress(sections: DataFrame) -> DataFrame:
+    """Per (run, company): the crawler's status from its section progress rows.
+
+    A section is aborted when its probe failed, or when it has pages but no probe
+    capture; ok when its latest page capture succeeded or it has none.
+    """
     has_probe_phase = F.col("section").isin("reviews", "interviews", "benefits")
     aborted = F.col("probe_failed") | (has_probe_phase & (F.col("probes") == 0) & (F.col("pages") > 0))
     ok = F.coalesce(F.col("last_ok"), F.col("pages") == 0)
-    marked = per_section.select("run_id", "employer_code", "section", aborted.alias("aborted"), ok.alias("ok"), "last_at")
+    marked = sections.select("run_id", "employer_code", "section", aborted.alias("aborted"), ok.alias("ok"), "last_at")
     grouped = marked.groupBy("run_id", "employer_code").agg(
         F.bool_or("aborted").alias("_aborted"),
         F.max(F.when(F.col("ok"), _done_code(F.col("section")))).alias("_best"),
@@ -190,6 +200,14 @@ def crawl_progress(outcomes: DataFrame) -> DataFrame:
     return grouped.select("run_id", "employer_code", status.cast("int").alias("status"), "last_at")
 
 
+def crawl_progress(outcomes: DataFrame) -> DataFrame:
+    """Per (run, company): the crawler's own status rules over its four sections.
+
+    Diversity is not part of a crawl.
+    """
+    return company_progress(section_progress(outcomes))
+
+
 def run_summary(snapshots: DataFrame) -> DataFrame:
     """Per crawl run: distinct pages, failed pages, first and last capture, elapsed seconds.
 

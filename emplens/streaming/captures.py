@@ -32,7 +32,7 @@ def read_capture_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def _writer(df: DataFrame, checkpoint: str, available_now: bool, processing_time: str | None):
+def stream_writer(df: DataFrame, checkpoint: str, available_now: bool, processing_time: str | None):
     writer = df.writeStream.option("checkpointLocation", checkpoint)
     if available_now:
         return writer.trigger(availableNow=True)
@@ -50,7 +50,7 @@ def start_review_stream(spark: SparkSession, source: str, output: str, checkpoin
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append review records to a Parquet file table as captures arrive."""
     rows = review_record_stream(read_capture_stream(spark, source, max_files_per_trigger))
-    return (_writer(rows, checkpoint, available_now, processing_time)
+    return (stream_writer(rows, checkpoint, available_now, processing_time)
             .format("parquet").option("path", output).outputMode("append").start())
 
 
@@ -80,7 +80,7 @@ def start_entity_tables_stream(spark: SparkSession, source: str, output_root: st
         finally:
             batch.unpersist()
 
-    return _writer(captures, checkpoint, available_now, processing_time).foreachBatch(write_batch).start()
+    return stream_writer(captures, checkpoint, available_now, processing_time).foreachBatch(write_batch).start()
 
 
 def read_entity_table(spark: SparkSession, output_root: str, entity: str) -> DataFrame:
@@ -109,7 +109,7 @@ def start_run_progress_stream(spark: SparkSession, source: str, sink: str, check
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
 
-    return (_writer(progress, checkpoint, available_now, processing_time)
+    return (stream_writer(progress, checkpoint, available_now, processing_time)
             .outputMode("update").foreachBatch(write_batch).start())
 
 

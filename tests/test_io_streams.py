@@ -17,6 +17,7 @@ from emplens.plans import merge as M
 from emplens.sources import files as FS
 from emplens.sources.snapshots import load_page_snapshots, read_snapshots
 from emplens.streaming import captures as SC
+from emplens.streaming import progress as SP
 from emplens.streaming import status as SS
 
 from . import pages as P
@@ -170,3 +171,22 @@ def test_route_pages_keeps_requested_sections(spark):
     ])
     assert sorted(r["page_id"] for r in route_pages(snaps).collect()) == [1, 2, 3]
     assert [r["section"] for r in route_pages(snaps, sections=["reviews", "salaries"]).collect()] == ["reviews"]
+
+
+def test_company_progress_stream_restarts_and_counts_late_pages(spark, tmp_path):
+    landing, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    card = P.card(icons=[P.APPROVE])
+    first = [{"page_id": 1, "url": P.reviews_url(page=1), "html": P.review_page([card]), "run_id": "r1"},
+             {"page_id": 2, "url": P.interviews_url(page=1), "html": P.interview_page(""), "run_id": "r1"}]
+    # A late capture of review page 2 (older time) that failed, and a redelivery of page 1.
+    late = [{"page_id": 3, "url": P.reviews_url(page=2), "html": None, "fetch_error": "timeout", "run_id": "r1",
+             "fetched_at": P.T0 - dt.timedelta(days=2)},
+            {"page_id": 4, "url": P.salaries_url(page=1), "html": P.salary_page([P.salary_row()]), "run_id": "r1"}] + first[:1]
+    _deliver(spark, first, landing)
+    SP.start_progress_stream(spark, landing, sink, ckpt).awaitTermination()
+    _deliver(spark, late, landing)
+    SP.start_progress_stream(spark, landing, sink, ckpt).awaitTermination()
+    got = sorted(tuple(r) for r in SP.read_company_progress(spark, sink).collect())
+    batch = S.crawl_progress(S.classify_page_outcomes(P.snapshots(spark, first + late)))
+    assert got == sorted(tuple(r) for r in batch.select("run_id", "employer_code", "status").collect())
+    assert got == [("r1", "E100", 1003)]
