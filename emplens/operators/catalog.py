@@ -470,6 +470,86 @@ SELECT name AS company_name, min(other) AS cluster_id, count(DISTINCT other) AS
 FROM reach GROUP BY name
 """
 
+_TYPED_PROFILES_CTE = r"""
+WITH s AS (
+  SELECT company_name, company_info, string_split(company_info, '; ') AS segs FROM catalog),
+p AS (
+  SELECT company_name, company_info, segs,
+    coalesce(list_position(list_transform(segs, lambda x: regexp_matches(x,
+      '^(\d[\d,]* to \d[\d,]* Employees|\d[\d,]*\+ Employees|Unknown)$')), true), 0) AS size_pos,
+    coalesce(list_position(list_transform(segs, lambda x: starts_with(x, 'Revenue:')), true), 0) AS rev_pos
+  FROM s),
+q AS (
+  SELECT company_name, company_info IS NOT NULL AND size_pos > 0 AS parsed,
+    segs[size_pos] AS size_seg,
+    CASE WHEN size_pos >= 2 THEN segs[size_pos - 1] END AS hq,
+    CASE WHEN size_pos >= 3 THEN segs[size_pos - 2] END AS website,
+    list_slice(segs, size_pos + 1, len(segs)) AS tail,
+    CASE WHEN rev_pos > 0 THEN segs[rev_pos] END AS rev_seg,
+    CASE WHEN rev_pos > 0 THEN list_slice(segs, rev_pos + 1, len(segs)) END AS after_rev
+  FROM p),
+r AS (
+  SELECT *,
+    list_filter(tail, lambda x: regexp_matches(x, '^\d[\d,]* Locations?$'))[1] AS loc_seg,
+    regexp_replace(list_filter(tail, lambda x: regexp_matches(x, '^Type: '))[1], '^Type: ', '') AS type_body,
+    list_filter(tail, lambda x: regexp_matches(x, '^Founded in \d+'))[1] AS founded_seg,
+    trim(regexp_replace(regexp_replace(rev_seg, '^Revenue:\s*', ''), '\s*\(USD\)\s*$', '')) AS band
+  FROM q),
+b AS (
+  SELECT *,
+    regexp_matches(type_body, '\([^()]*\)\s*$') AS has_ticker,
+    regexp_matches(band, '^\$([\d.,]+)\s*(million|billion|thousand|trillion)?\s+to\s+\$([\d.,]+)\s*(million|billion|thousand|trillion)$') AS is_range,
+    regexp_extract(band, '^\$([\d.,]+)\s*(million|billion|thousand|trillion)?\s+to\s+\$([\d.,]+)\s*(million|billion|thousand|trillion)$', 1) AS lo_amount,
+    regexp_extract(band, '^\$([\d.,]+)\s*(million|billion|thousand|trillion)?\s+to\s+\$([\d.,]+)\s*(million|billion|thousand|trillion)$', 2) AS lo_unit,
+    regexp_extract(band, '^\$([\d.,]+)\s*(million|billion|thousand|trillion)?\s+to\s+\$([\d.,]+)\s*(million|billion|thousand|trillion)$', 3) AS hi_amount,
+    regexp_extract(band, '^\$([\d.,]+)\s*(million|billion|thousand|trillion)?\s+to\s+\$([\d.,]+)\s*(million|billion|thousand|trillion)$', 4) AS hi_unit,
+    regexp_extract(band, '^\$([\d.,]+)\+\s*(million|billion|thousand|trillion)$', 1) AS plus_amount,
+    regexp_extract(band, '^\$([\d.,]+)\+\s*(million|billion|thousand|trillion)$', 2) AS plus_unit,
+    regexp_extract(band, '^Less than \$([\d.,]+)\s*(million|billion|thousand|trillion)$', 1) AS less_amount,
+    regexp_extract(band, '^Less than \$([\d.,]+)\s*(million|billion|thousand|trillion)$', 2) AS less_unit
+  FROM r),
+money AS (
+  SELECT *,
+    CASE WHEN is_range THEN TRY_CAST(trunc(TRY_CAST(replace(lo_amount, ',', '') AS DOUBLE)
+           * CASE lower(CASE WHEN lo_unit = '' THEN hi_unit ELSE lo_unit END) WHEN 'thousand' THEN 1e3 WHEN 'million' THEN 1e6
+                  WHEN 'billion' THEN 1e9 WHEN 'trillion' THEN 1e12 END) AS BIGINT)
+         WHEN plus_amount <> '' THEN TRY_CAST(trunc(TRY_CAST(replace(plus_amount, ',', '') AS DOUBLE)
+           * CASE lower(plus_unit) WHEN 'thousand' THEN 1e3 WHEN 'million' THEN 1e6 WHEN 'billion' THEN 1e9
+                  WHEN 'trillion' THEN 1e12 END) AS BIGINT) END AS rev_min,
+    CASE WHEN is_range THEN TRY_CAST(trunc(TRY_CAST(replace(hi_amount, ',', '') AS DOUBLE)
+           * CASE lower(hi_unit) WHEN 'thousand' THEN 1e3 WHEN 'million' THEN 1e6 WHEN 'billion' THEN 1e9
+                  WHEN 'trillion' THEN 1e12 END) AS BIGINT)
+         WHEN less_amount <> '' THEN TRY_CAST(trunc(TRY_CAST(replace(less_amount, ',', '') AS DOUBLE)
+           * CASE lower(less_unit) WHEN 'thousand' THEN 1e3 WHEN 'million' THEN 1e6 WHEN 'billion' THEN 1e9
+                  WHEN 'trillion' THEN 1e12 END) AS BIGINT) END AS rev_max
+  FROM b),
+typed AS (
+  SELECT company_name,
+    CASE WHEN parsed THEN website END AS website,
+    CASE WHEN parsed THEN CASE WHEN contains(hq, ', ') THEN regexp_extract(hq, '^(.*), ', 1) ELSE hq END END AS hq_city,
+    CASE WHEN parsed AND contains(hq, ', ') THEN
+      CASE WHEN regexp_extract(hq, '^.*, (.*)$', 1) = 'US' THEN 'United States' ELSE regexp_extract(hq, '^.*, (.*)$', 1) END
+    END AS hq_country,
+    CASE WHEN parsed THEN TRY_CAST(replace(regexp_extract(size_seg, '^(\d[\d,]*)', 1), ',', '') AS INTEGER) END AS employees_min,
+    CASE WHEN parsed THEN TRY_CAST(replace(regexp_extract(size_seg, ' to (\d[\d,]*) Employees', 1), ',', '') AS INTEGER) END
+      AS employees_max,
+    CASE WHEN parsed THEN TRY_CAST(replace(regexp_extract(loc_seg, '^(\d[\d,]*)', 1), ',', '') AS INTEGER) END AS locations,
+    CASE WHEN parsed THEN CASE WHEN has_ticker THEN regexp_replace(type_body, '\s*\([^()]*\)\s*$', '') ELSE type_body END
+    END AS company_type,
+    CASE WHEN parsed AND has_ticker THEN nullif(trim(regexp_extract(type_body, '\(([^()]*)\)\s*$', 1)), '') END AS ticker,
+    CASE WHEN parsed THEN TRY_CAST(regexp_extract(founded_seg, '^Founded in (\d+)', 1) AS INTEGER) END AS founded,
+    CASE WHEN parsed THEN rev_min END AS revenue_min_usd,
+    CASE WHEN parsed THEN rev_max END AS revenue_max_usd,
+    CASE WHEN parsed AND len(after_rev) > 0 THEN array_to_string(after_rev, '; ') END AS industry
+  FROM money)
+"""
+
+TYPED_PROFILES_SQL = _TYPED_PROFILES_CTE + "SELECT * FROM typed"
+
+PROFILE_COUNTRY_COUNTS_SQL = _TYPED_PROFILES_CTE + """
+SELECT hq_country, count(DISTINCT company_name) AS companies FROM typed WHERE hq_country IS NOT NULL GROUP BY hq_country
+"""
+
 CATALOG_SHARDS_SQL = r"""
 WITH r AS (
   SELECT company_name, url, company_info,

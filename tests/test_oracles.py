@@ -16,6 +16,8 @@ CASES = [
     ("apply_catalog_overrides", catalog.OVERRIDDEN_CATALOG_SQL),
     ("catalog_collisions", catalog.CATALOG_COLLISIONS_SQL),
     ("catalog_name_clusters", catalog.CATALOG_NAME_CLUSTERS_SQL),
+    ("type_company_profiles", catalog.TYPED_PROFILES_SQL),
+    ("profile_country_counts", catalog.PROFILE_COUNTRY_COUNTS_SQL),
     ("section_start_urls", catalog.SECTION_START_URLS_SQL),
     ("shard_catalog", catalog.CATALOG_SHARDS_SQL),
     ("route_pages", routing.ROUTED_PAGES_SQL),
