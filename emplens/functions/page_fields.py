@@ -363,13 +363,22 @@ def diversity_fields(html: str, url: str | None = None) -> dict:
 DIRECTORY_PAGE_TYPE = _struct(("explore_found", BooleanType()), ("links", _arr(S)), ("parse_error", S))
 
 
+def _absolute(base: str | None, href: str | None) -> str | None:
+    """``href`` resolved against the page URL; a link that cannot be resolved stays as written."""
+    if href is None:
+        return None
+    try:
+        return urljoin(base or "", href)
+    except ValueError:
+        return href
+
+
 def directory_fields(html: str, url: str | None = None) -> dict:
     doc = parse(html)
     explore = doc.find(lambda el: el.attrs.get("id") == site.DIRECTORY_REQUIRED_ID)
     links = []
     for a in doc.find_all(with_attr("a", "data-test", site.DIRECTORY_ANCHOR_TEST)):
-        href = a.attrs.get("href")
-        links.append(urljoin(url or "", href) if href is not None else None)
+        links.append(_absolute(url, a.attrs.get("href")))
     return {"explore_found": explore is not None, "links": links, "parse_error": None}
 
 
@@ -408,10 +417,18 @@ ANY_SECTION_TYPE = _struct(*[(name, t) for name, (_, t) in PAGE_PASSES.items() i
 _LIGHT_SECTIONS = {"reviews": review_fields, "salaries": salary_fields, "interviews": interview_fields}
 
 
+def _section_or_failure(section: str, extract, html: str, url: str | None) -> dict:
+    """The section's fields, or an all-NULL struct whose ``parse_error`` says the page failed."""
+    try:
+        return extract(html, url)
+    except Exception:
+        return {name: None for name in PAGE_PASSES[section][1].names} | {"parse_error": "unexpected"}
+
+
 def any_section_fields(html: str, url: str | None = None, section: str | None = None) -> dict:
     out = {name: None for name in ANY_SECTION_TYPE.names}
     if section in out:
-        out[section] = PAGE_PASSES[section][0](html, url)
+        out[section] = _section_or_failure(section, PAGE_PASSES[section][0], html, url)
     return out
 
 
@@ -420,9 +437,10 @@ def outcome_section_fields(html: str, url: str | None = None, section: str | Non
     options need: flags, counts, footers and option lists, without record text."""
     out = {name: None for name in ANY_SECTION_TYPE.names}
     if section in _LIGHT_SECTIONS:
-        out[section] = _LIGHT_SECTIONS[section](html, url, light=True)
+        light = _LIGHT_SECTIONS[section]
+        out[section] = _section_or_failure(section, lambda h, u: light(h, u, light=True), html, url)
     elif section in out:
-        out[section] = PAGE_PASSES[section][0](html, url)
+        out[section] = _section_or_failure(section, PAGE_PASSES[section][0], html, url)
     return out
 
 
