@@ -17,7 +17,7 @@ from emplens.operators.routing import path_of, succeeded
 
 def latest_capture_per_url(snapshots: DataFrame) -> DataFrame:
     """Newest successful capture per URL path (host ignored); NULL time counts lowest."""
-    ok = succeeded(snapshots).select("page_id", "url", "fetched_at").dropDuplicates(["page_id"])
+    ok = succeeded(snapshots).select("page_id", "url", "fetched_at").distinct()
     keyed = ok.withColumn("path", path_of(F.col("url")))
     best = F.max(F.struct(F.col("fetched_at").alias("fetched_at"), F.col("page_id").alias("page_id")))
     return keyed.groupBy("path").agg(best.alias("_b")).select(

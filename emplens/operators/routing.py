@@ -65,7 +65,7 @@ def route_pages(snapshots: DataFrame, sections=None) -> DataFrame:
     routed = with_route(pages)
     if sections is not None:
         routed = routed.filter(F.col("section").isin(*sections))
-    return routed.dropDuplicates(["page_id"]).select("page_id", "url", "section", "slug", "employer_code", "page_no")
+    return routed.select("page_id", "url", "section", "slug", "employer_code", "page_no").distinct()
 
 
 def succeeded(df: DataFrame) -> DataFrame:

@@ -212,12 +212,13 @@ def run_summary(snapshots: DataFrame) -> DataFrame:
     """Per crawl run: distinct pages, failed pages, first and last capture, elapsed seconds.
 
     Only key, time and a failure flag cross the shuffle; page bodies are reduced to a
-    null check at the scan.
+    null check at the scan. Redelivered copies are identical rows, so ``distinct()``
+    drops them with a hash aggregate that combines map-side.
     """
     flags = snapshots.select(
         "page_id", "run_id", "fetched_at",
         (F.col("fetch_error").isNotNull() | F.col("html").isNull()).alias("failed"),
-    ).dropDuplicates(["page_id"])
+    ).distinct()
     return summarize_runs(flags)
 
 
