@@ -27,6 +27,7 @@ from emplens.sources.snapshots import read_snapshots
 
 
 def snapshots_of(spark: SparkSession, root: str) -> DataFrame:
+    """The captured pages of ``root`` with the declared schema."""
     return read_snapshots(spark, f"{root.rstrip('/')}/snapshots.parquet")
 
 
@@ -46,6 +47,7 @@ def load_page_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Section, slug, employer code and page number of every capture, read from its URL."""
     return _route_pages(snapshots_of(spark, root))
 
 
@@ -57,6 +59,7 @@ def read_catalog_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_catalog_output(spark: SparkSession, root: str) -> DataFrame:
+    """Overwrite the catalog output with the rows whose URL is non-empty; return what was written."""
     return FS.write_catalog_output(_table(spark, root, "catalog"), new_work_dir(spark, "catalog-out"))
 
 
@@ -84,22 +87,27 @@ def _records_and_rejects(spark: SparkSession, root: str, section: str, to_rows)
 
 
 def extract_company_reviews_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """Review rows with per-card verdicts, tolerant sub-ratings and no page lost for icon reasons."""
     return X.extract_company_reviews_corrected(snapshots_of(spark, root))
 
 
 def extract_review_cards(spark: SparkSession, root: str) -> DataFrame:
+    """One row per review card with its eight text fields."""
     return X.extract_review_cards(snapshots_of(spark, root))
 
 
 def classify_review_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Each card's own Recommend, CEO Approval and Business Outlook icons, first matching test per icon."""
     return X.classify_review_verdicts(snapshots_of(spark, root))
 
 
 def extract_review_subratings(spark: SparkSession, root: str) -> DataFrame:
+    """Per review page, every value of the six sub-rating keys in its state, in text order."""
     return X.extract_review_subratings(snapshots_of(spark, root))
 
 
 def extract_app_state(spark: SparkSession, root: str) -> DataFrame:
+    """Per review page, the script that holds the application state (empty when there is none)."""
     return X.extract_app_state(snapshots_of(spark, root))
 
 
@@ -117,34 +125,41 @@ def extract_company_salaries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_company_salaries_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """Salary rows with damaged cells as NULL instead of a lost page, pay parts trimmed."""
     return X.extract_company_salaries_corrected(snapshots_of(spark, root))
 
 
 def extract_company_interviews(spark: SparkSession, root: str) -> DataFrame:
+    """Interview rows as the crawler read them, appended to the interviews table."""
     out = new_work_dir(spark, "interviews")
     X.extract_company_interviews(snapshots_of(spark, root)).write.mode("append").parquet(out)
     return spark.read.parquet(out)
 
 
 def extract_company_interviews_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """Interview rows from outermost rows only, every search kept inside its row."""
     return X.extract_company_interviews_corrected(snapshots_of(spark, root))
 
 
 def extract_company_benefits(spark: SparkSession, root: str) -> DataFrame:
+    """One benefits row per page filtered by employment status, appended to the benefits table."""
     out = new_work_dir(spark, "benefits")
     X.extract_company_benefits(snapshots_of(spark, root)).write.mode("append").parquet(out)
     return spark.read.parquet(out)
 
 
 def benefit_filter_options(spark: SparkSession, root: str) -> DataFrame:
+    """Country labels and employment-status values listed on each benefits index page."""
     return X.benefit_filter_options(snapshots_of(spark, root))
 
 
 def extract_company_diversity(spark: SparkSession, root: str) -> DataFrame:
+    """One row per captured diversity dialog: title, rating, percentages and category ratings."""
     return X.extract_company_diversity(snapshots_of(spark, root))
 
 
 def extract_directory_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every company link on each directory page that shows the listing, made absolute."""
     return X.extract_directory_links(snapshots_of(spark, root))
 
 
@@ -155,6 +170,7 @@ def collect_directory_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_company_overviews(spark: SparkSession, root: str) -> DataFrame:
+    """Per overview lookup: the searched name, final URL and employer detail lines."""
     return X.extract_company_overviews(snapshots_of(spark, root))
 
 
@@ -219,30 +235,37 @@ def _entities_from_one_pass(spark: SparkSession, root: str) -> tuple[DataFrame,
 
 
 def normalize_constituents(spark: SparkSession, root: str) -> DataFrame:
+    """Index labels split into company name and ticker, with unsplittable labels flagged."""
     return C.normalize_constituents(_table(spark, root, "constituents"))
 
 
 def extract_employer_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows whose URL carries a slug and employer code, with both added."""
     return C.extract_employer_keys(_table(spark, root, "catalog"))
 
 
 def type_company_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog profile text unpacked into typed columns."""
     return C.type_company_profiles(_table(spark, root, "catalog"))
 
 
 def profile_country_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct catalog companies per headquarters country."""
     return C.profile_country_counts(_table(spark, root, "catalog"))
 
 
 def apply_catalog_overrides(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows with hand-corrected URLs applied and marked as manually fixed."""
     return C.apply_catalog_overrides(_table(spark, root, "catalog"), _table(spark, root, "overrides"))
 
 
 def catalog_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Employer codes that appear on more than one catalog row, as duplicates or conflicts."""
     return C.catalog_collisions(_table(spark, root, "catalog"))
 
 
 def catalog_name_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog names grouped into clusters that share employer codes, transitively."""
     return C.catalog_name_clusters(_table(spark, root, "catalog"))
 
 
@@ -254,10 +277,12 @@ def shard_catalog(spark: SparkSession, root: str, shards: int = 6) -> DataFrame:
 
 
 def section_start_urls(spark: SparkSession, root: str) -> DataFrame:
+    """The first URL of each crawl section for every catalog company."""
     return C.section_start_urls(_table(spark, root, "catalog"))
 
 
 def attach_company_names(spark: SparkSession, root: str) -> DataFrame:
+    """Review rows with the name of every catalog company sharing their employer code."""
     reviews = X.extract_company_reviews(snapshots_of(spark, root))
     joined = C.attach_company(reviews, _table(spark, root, "catalog"))
     return joined.select("page_id", "pos", "employer_code", "company_name", "rating", "title")
@@ -270,6 +295,7 @@ def _names_and_lookups(spark: SparkSession, root: str):
 
 
 def resolve_companies(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    """Each of the first ``limit`` clean index names with its earliest successful lookup."""
     names, lookups = _names_and_lookups(spark, root)
     return C.resolve_companies(names, lookups, limit)
 
@@ -294,6 +320,7 @@ def build_company_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_lookups_to_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each overview lookup landed on the searched company or on another suggestion."""
     names, lookups = _names_and_lookups(spark, root)
     return C.lookup_match_scores(lookups, names)
 
@@ -304,26 +331,32 @@ def match_lookups_to_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Total review count of each captured first review page, read from its footer."""
     return I.review_totals(snapshots_of(spark, root))
 
 
 def salary_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Salary row count of each captured first salary page, read as the crawler did."""
     return I.salary_totals(snapshots_of(spark, root))
 
 
 def interview_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Total interview count of each captured first interview page, read from its footer."""
     return I.interview_totals(snapshots_of(spark, root))
 
 
 def page_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Pages per section from the totals, rounded half to even as the crawler did."""
     return I.page_counts(snapshots_of(spark, root))
 
 
 def page_counts_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """Pages per section from the totals, rounded up so the last page is never dropped."""
     return I.page_counts(snapshots_of(spark, root), I.CORRECTED)
 
 
 def expand_page_urls(spark: SparkSession, root: str) -> DataFrame:
+    """One URL per expected page of each counted section."""
     return I.expand_page_urls(snapshots_of(spark, root))
 
 
@@ -333,6 +366,7 @@ def missing_directory_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expand_benefit_urls(spark: SparkSession, root: str) -> DataFrame:
+    """One benefits page URL per employment status listed on each benefits index."""
     return I.expand_benefit_urls(snapshots_of(spark, root))
 
 
@@ -351,14 +385,17 @@ def _expected_and_outcomes(spark: SparkSession, root: str):
 
 
 def missing_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Expected page URLs of each catalog company that have no successful capture."""
     return I.missing_pages(*_expected_and_outcomes(spark, root))
 
 
 def company_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Expected and successfully captured pages per company and paged section."""
     return I.company_coverage(*_expected_and_outcomes(spark, root))
 
 
 def recapture_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Pages to capture again (missing, or newest capture failed), busiest companies first."""
     return I.recapture_queue(*_expected_and_outcomes(spark, root))
 
 
@@ -395,18 +432,22 @@ def classify_page_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failure_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Failed page outcomes counted by run, section, phase and error kind."""
     return S.failure_breakdown(S.classify_page_outcomes(snapshots_of(spark, root)))
 
 
 def section_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, company and section: success, abort, page and failure counts."""
     return S.section_outcomes(S.classify_page_outcomes(snapshots_of(spark, root)))
 
 
 def company_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and company, the status code the crawler would have stored."""
     return S.company_status(S.section_outcomes(S.classify_page_outcomes(snapshots_of(spark, root))))
 
 
 def company_status_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and company, a status that only counts fully captured sections in order."""
     return S.company_status_corrected(S.classify_page_outcomes(snapshots_of(spark, root)))
 
 
@@ -420,6 +461,7 @@ def track_company_progress(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl run: captured and failed pages and the seconds from first to last capture."""
     return S.run_summary(snapshots_of(spark, root))
 
 
@@ -455,6 +497,7 @@ def merge_reviews_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_capture_per_url(spark: SparkSession, root: str) -> DataFrame:
+    """The newest successful capture of each page URL, host ignored."""
     return A.latest_capture_per_url(snapshots_of(spark, root))
 
 
@@ -463,10 +506,12 @@ def _summary(snaps: DataFrame) -> DataFrame:
 
 
 def company_review_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per company: reviews, mean card rating and recommend shares from the newest captures."""
     return _summary(snapshots_of(spark, root))
 
 
 def rating_drift_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each company's published overall rating against the mean rating of its review cards."""
     snaps = snapshots_of(spark, root)
     overall = X.overall_rating_rows(X.review_state_pages(snaps, first_only=True))
     return A.rating_drift_check(overall, _summary(snaps))
@@ -495,14 +540,17 @@ def industry_rating_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def salary_title_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per company and job title: salary rows and distinct total-pay texts."""
     return A.salary_title_stats(X.extract_company_salaries_corrected(snapshots_of(spark, root)))
 
 
 def salary_pay_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Salary pay texts as yearly USD amounts, with per-title medians across companies."""
     return A.salary_pay_amounts(X.extract_company_salaries_corrected(snapshots_of(spark, root)))
 
 
 def benefit_ratings_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per company and employment status, the newest benefits rating and rating count."""
     return A.benefit_ratings_by_status(X.benefit_rows(X.benefits_pages(snapshots_of(spark, root))))
 
 
@@ -543,15 +591,18 @@ def extraction_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def diversity_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Per company, the highest and lowest diversity-dialog rating and the gap between them."""
     return A.diversity_gap(X.extract_company_diversity(snapshots_of(spark, root)))
 
 
 def approx_reviews_per_company(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct review cards per company (HyperLogLog++), for dashboards."""
     rows = X.review_rows(X.review_pages(snapshots_of(spark, root)))
     return A.approx_reviews_per_company(rows)
 
 
 def approx_review_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 99th percentile of pro-text length per company."""
     return A.approx_review_length_quantiles(X.extract_company_reviews(snapshots_of(spark, root)))
 
 
