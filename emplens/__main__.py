@@ -31,6 +31,7 @@ def available_jobs() -> dict:
 
 
 def main(argv=None) -> int:
+    """Parse the arguments, run the job and write its result; return the exit code."""
     parser = argparse.ArgumentParser(prog="emplens", description="Run one emplens job and write its result.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("--root", help="folder holding the input tables as <name>.parquet")

@@ -327,18 +327,22 @@ def parse(html: str) -> Document:
 
 # -- small predicate builders ----------------------------------------------------
 def tag_is(name: str):
+    """Elements with tag ``name``."""
     return lambda el: el.tag == name
 
 
 def with_class(name: str, tag: str | None = None):
+    """Elements carrying class ``name`` (of ``tag``, if given)."""
     return lambda el: (tag is None or el.tag == tag) and name in el.classes
 
 
 def with_classes(tag: str, names):
+    """``tag`` elements carrying every class in ``names``."""
     return lambda el: el.tag == tag and all(n in el.classes for n in names)
 
 
 def with_exact_class(exact: str, tag: str | None = None):
+    """Elements whose class list is exactly ``exact`` (of ``tag``, if given)."""
     return lambda el: (tag is None or el.tag == tag) and el.class_is(exact)
 
 

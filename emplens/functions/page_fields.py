@@ -302,6 +302,7 @@ BENEFITS_PAGE_TYPE = _struct(
 
 
 def benefits_fields(html: str, url: str | None = None) -> dict:
+    """Benefits page fields: country labels, status options, the rating block and rating count."""
     doc = parse(html)
     countries = []
     location = doc.find(with_attr("div", "aria-label", site.BENEFIT_LOCATION_LABEL))
@@ -342,6 +343,7 @@ def _rendered_inline(el):
 
 
 def diversity_fields(html: str, url: str | None = None) -> dict:
+    """Diversity dialog fields: title, rating, percentages and category rating bars, as rendered."""
     doc = parse(html)
     dialog = doc.find(with_class(site.DIALOG_CLASS))
     title = rating = None
@@ -374,6 +376,7 @@ def _absolute(base: str | None, href: str | None) -> str | None:
 
 
 def directory_fields(html: str, url: str | None = None) -> dict:
+    """Directory page fields: whether the listing is shown, and every company link made absolute."""
     doc = parse(html)
     explore = doc.find(lambda el: el.attrs.get("id") == site.DIRECTORY_REQUIRED_ID)
     links = []
@@ -386,6 +389,7 @@ OVERVIEW_PAGE_TYPE = _struct(("details_found", BooleanType()), ("lines", _arr(S)
 
 
 def overview_fields(html: str, url: str | None = None) -> dict:
+    """Overview lookup fields: whether the employer details list is present, and its rendered lines."""
     doc = parse(html)
     details = doc.find(with_class(site.OVERVIEW_DETAILS_CLASS))
     return {
@@ -426,6 +430,7 @@ def _section_or_failure(section: str, extract, html: str, url: str | None) -> di
 
 
 def any_section_fields(html: str, url: str | None = None, section: str | None = None) -> dict:
+    """The fields of the page's own section, each other section left NULL."""
     out = {name: None for name in ANY_SECTION_TYPE.names}
     if section in out:
         out[section] = _section_or_failure(section, PAGE_PASSES[section][0], html, url)

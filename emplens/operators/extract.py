@@ -198,6 +198,7 @@ def extract_company_reviews(snapshots: DataFrame, mode: str = CRAWLER) -> DataFr
 
 
 def extract_company_reviews_corrected(snapshots: DataFrame) -> DataFrame:
+    """Review rows in corrected mode (per-card verdicts, tolerant sub-ratings)."""
     return review_rows(review_pages(snapshots), CORRECTED).select(*REVIEW_CORRECTED_COLUMNS)
 
 
@@ -246,6 +247,7 @@ def overall_rating_rows(pages: DataFrame) -> DataFrame:
 
 
 def extract_overall_ratings(snapshots: DataFrame) -> DataFrame:
+    """Company metrics of each captured first review page, one row per page."""
     return overall_rating_rows(review_state_pages(snapshots, first_only=True)).select(
         "page_id", "employer_code", "slug", *METRIC_COLUMNS)
 
@@ -254,6 +256,7 @@ def extract_overall_ratings(snapshots: DataFrame) -> DataFrame:
 # Salaries
 # ---------------------------------------------------------------------------------
 def salary_pages(snapshots: DataFrame) -> DataFrame:
+    """Parsed salary pages (one per page_id)."""
     return parsed_pages(snapshots, "salaries")
 
 
@@ -269,6 +272,11 @@ def salary_page_error(mode: str = CRAWLER) -> Column:
 
 
 def salary_rows(pages: DataFrame, mode: str = CRAWLER) -> DataFrame:
+    """One row per salary table row.
+
+    Crawler mode drops a page with any damaged row; corrected mode leaves the damaged
+    fields NULL and trims the pay parts.
+    """
     pages = pages.filter(salary_page_error(mode).isNull())
     exploded = pages.select("page_id", "url", "run_id", "fetched_at", "employer_code", "slug", "page_no",
                             F.posexplode("page.rows").alias("pos", "row"))
@@ -297,6 +305,7 @@ def extract_company_salaries(snapshots: DataFrame, mode: str = CRAWLER) -> DataF
 
 
 def extract_company_salaries_corrected(snapshots: DataFrame) -> DataFrame:
+    """Salary rows in corrected mode."""
     return salary_rows(salary_pages(snapshots), CORRECTED).select(*SALARY_CORRECTED_COLUMNS)
 
 
@@ -304,6 +313,7 @@ def extract_company_salaries_corrected(snapshots: DataFrame) -> DataFrame:
 # Interviews
 # ---------------------------------------------------------------------------------
 def interview_pages(snapshots: DataFrame) -> DataFrame:
+    """Parsed interview pages (one per page_id)."""
     return parsed_pages(snapshots, "interviews")
 
 
@@ -327,10 +337,12 @@ INTERVIEW_CORRECTED_COLUMNS = ["page_id", "pos", "employer_code", "title", "appl
 
 
 def extract_company_interviews(snapshots: DataFrame, mode: str = CRAWLER) -> DataFrame:
+    """Interview rows; crawler mode by default."""
     return interview_rows(interview_pages(snapshots), mode).select(*INTERVIEW_COLUMNS)
 
 
 def extract_company_interviews_corrected(snapshots: DataFrame) -> DataFrame:
+    """Interview rows in corrected mode."""
     return interview_rows(interview_pages(snapshots), CORRECTED).select(*INTERVIEW_CORRECTED_COLUMNS)
 
 
@@ -345,6 +357,7 @@ def employment_status_of(url: Column) -> Column:
 
 
 def benefits_pages(snapshots: DataFrame) -> DataFrame:
+    """Parsed benefits pages with the employment status read from the URL."""
     pages = parsed_pages(snapshots, "benefits")
     return pages.withColumn("employment_status", employment_status_of(F.col("url")))
 
@@ -367,6 +380,7 @@ BENEFIT_COLUMNS = ["page_id", "employer_code", "slug", "employment_status", "rat
 
 
 def extract_company_benefits(snapshots: DataFrame, mode: str = CRAWLER) -> DataFrame:
+    """One benefits row per page filtered by employment status."""
     return benefit_rows(benefits_pages(snapshots), mode).select(*BENEFIT_COLUMNS)
 
 
@@ -390,6 +404,7 @@ def benefit_option_rows(pages: DataFrame, mode: str = CRAWLER) -> DataFrame:
 
 
 def benefit_filter_options(snapshots: DataFrame, mode: str = CRAWLER) -> DataFrame:
+    """Country labels and employment-status values of each benefits index page."""
     return benefit_option_rows(benefits_pages(snapshots), mode).select(
         "page_id", "employer_code", "slug", "countries", "statuses")
 
@@ -419,6 +434,7 @@ DIVERSITY_OUTPUT = ["page_id", "employer_code", "slug", *site.DIVERSITY_COLUMNS,
 
 
 def extract_company_diversity(snapshots: DataFrame) -> DataFrame:
+    """One row per captured diversity dialog that has a title and a rating."""
     return diversity_rows(parsed_pages(snapshots, "diversity")).select(*DIVERSITY_OUTPUT)
 
 
@@ -426,6 +442,7 @@ def extract_company_diversity(snapshots: DataFrame) -> DataFrame:
 # Directory listings and overview lookups
 # ---------------------------------------------------------------------------------
 def directory_link_rows(pages: DataFrame) -> DataFrame:
+    """One row per company link of each directory page that shows the listing."""
     ok = pages.filter(F.col("page.parse_error").isNull() & F.col("page.explore_found"))
     return ok.select("page_id", F.posexplode("page.links").alias("pos", "url")).select(
         "page_id", F.col("pos").cast("int").alias("pos"), "url")

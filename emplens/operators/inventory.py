@@ -30,6 +30,7 @@ def _first_pages(snapshots: DataFrame, section: str) -> DataFrame:
 
 
 def review_total_rows(pages: DataFrame) -> DataFrame:
+    """Review totals of parsed first review pages, with capture time and URL."""
     ok = pages.filter(F.col("page.parse_error").isNull())
     found = F.coalesce(F.col("page.footer_found"), F.lit(False))
     return ok.select(
@@ -46,6 +47,7 @@ def review_totals(snapshots: DataFrame) -> DataFrame:
 
 
 def interview_total_rows(pages: DataFrame) -> DataFrame:
+    """Interview totals of parsed first interview pages, with capture time and URL."""
     ok = pages.filter(F.col("page.parse_error").isNull())
     found = F.coalesce(F.col("page.footer_found"), F.lit(False))
     return ok.select(
@@ -76,6 +78,7 @@ def salary_total_rows(pages: DataFrame, mode: str = CRAWLER) -> DataFrame:
 
 
 def salary_totals(snapshots: DataFrame, mode: str = CRAWLER) -> DataFrame:
+    """Salary totals of each captured first salary page."""
     return salary_total_rows(_first_pages(snapshots, "salaries"), mode).select(
         "page_id", "employer_code", "slug", "total")
 
@@ -120,6 +123,7 @@ def num_pages(total: Column, section: Column, mode: str = CRAWLER) -> Column:
 
 
 def page_count_rows(totals: DataFrame, mode: str = CRAWLER) -> DataFrame:
+    """Add ``num_pages`` to rows of section totals."""
     return totals.withColumn("num_pages", num_pages(F.col("total"), F.col("section"), mode))
 
 
@@ -140,6 +144,7 @@ def expand_page_rows(counts: DataFrame, host: str = site.DEFAULT_HOST) -> DataFr
 
 
 def expand_page_urls(snapshots: DataFrame, mode: str = CRAWLER, host: str = site.DEFAULT_HOST) -> DataFrame:
+    """One URL per expected page of each counted section."""
     counts = page_count_rows(all_totals(snapshots, mode), mode)
     return expand_page_rows(counts, host).select(
         "page_id", "employer_code", "section", F.col("page_no").cast("int").alias("page_no"), "url")
@@ -153,6 +158,7 @@ def expand_benefit_rows(options: DataFrame, host: str = site.DEFAULT_HOST) -> Da
 
 
 def expand_benefit_urls(snapshots: DataFrame, mode: str = CRAWLER, host: str = site.DEFAULT_HOST) -> DataFrame:
+    """One benefits page URL per employment status of each captured benefits index."""
     options = X.benefit_option_rows(X.benefits_pages(snapshots), mode)
     return expand_benefit_rows(options, host).select(
         "page_id", "employer_code", F.col("pos").cast("int").alias("pos"), "employment_status", "url")

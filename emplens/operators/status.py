@@ -223,6 +223,7 @@ def run_summary(snapshots: DataFrame) -> DataFrame:
 
 
 def summarize_runs(flags: DataFrame) -> DataFrame:
+    """Per run: pages, failed pages, first and last capture, elapsed seconds."""
     grouped = flags.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("pages"),
         F.count_if("failed").alias("failed"),

@@ -33,6 +33,7 @@ def read_capture_stream(spark: SparkSession, source: str, max_files_per_trigger:
 
 
 def stream_writer(df: DataFrame, checkpoint: str, available_now: bool, processing_time: str | None):
+    """A stream writer with its checkpoint and trigger: run what is there and stop, or run on a timer."""
     writer = df.writeStream.option("checkpointLocation", checkpoint)
     if available_now:
         return writer.trigger(availableNow=True)
@@ -84,6 +85,7 @@ def start_entity_tables_stream(spark: SparkSession, source: str, output_root: st
 
 
 def read_entity_table(spark: SparkSession, output_root: str, entity: str) -> DataFrame:
+    """All rows an entity stream has written, over every batch."""
     return spark.read.parquet(f"{output_root.rstrip('/')}/{entity}").drop("batch_id")
 
 

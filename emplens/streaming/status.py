@@ -23,6 +23,7 @@ UPDATE_SCHEMA = StructType([
 
 
 def current_status(updates: DataFrame) -> DataFrame:
+    """Per id, the update with the greatest (ts, seq); works on a table or a stream."""
     best = F.max(F.struct(F.col("ts"), F.col("seq"), F.col("status")))
     return updates.groupBy("id").agg(best.alias("_b")).select(
         "id", F.col("_b.status").alias("status"), F.col("_b.ts").alias("ts"), F.col("_b.seq").alias("seq"))
@@ -31,6 +32,7 @@ def current_status(updates: DataFrame) -> DataFrame:
 def start_status_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep each company's current status from arriving updates, writing changed rows per batch."""
     reader = spark.readStream.schema(UPDATE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
