@@ -307,12 +307,14 @@ def contiguous_shards(df: DataFrame, order: list[Column], shards: int) -> DataFr
     return ranked.select(*columns, shard.alias("shard"))
 
 
-def shard_catalog(catalog: DataFrame, shards: int = 6) -> DataFrame:
+def shard_catalog(catalog: DataFrame, shards: int = 6,
+                  order_by=("company_name", "url", "company_info")) -> DataFrame:
     """Number contiguous shards of ``max(1, floor(n / shards))`` rows; the last takes the rest.
 
-    Rows are ordered by name, URL and info (byte order, NULL first).
+    Rows are ordered by the ``order_by`` columns (byte order, NULL first); by default
+    name, URL and info.
     """
-    order = [F.col(c).asc_nulls_first() for c in ("company_name", "url", "company_info")]
+    order = [F.col(c).asc_nulls_first() for c in order_by]
     return contiguous_shards(catalog.select("company_name", "url", "company_info"), order, shards)
 
 

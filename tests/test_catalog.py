@@ -190,3 +190,10 @@ def test_build_company_catalog_job_writes_outputs(spark, tmp_path):
     assert retry == [(2, "Birch Corp.", 1)]
     verdicts = {r["query_name"]: r["verdict"] for r in jobs.match_lookups_to_catalog(spark, str(tmp_path)).collect()}
     assert verdicts == {"Acme Tools, Inc": "match", "Birch Corp.": "no_result"}
+
+
+def test_shards_follow_the_requested_order(spark):
+    rows = [(f"C{i}", f"u{9 - i}", None) for i in range(10)]
+    got = {r["company_name"]: r["shard"] for r in C.shard_catalog(catalog_df(spark, rows), 5, order_by=("url",)).collect()}
+    # Ordered by URL, C9 (u0) and C8 (u1) come first.
+    assert got["C9"] == got["C8"] == 1 and got["C1"] == got["C0"] == 5
