@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from html import escape
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from emplens.functions import page_fields as PF
 from emplens.functions.html_tree import parse
 
+from . import pages as P
+
 
 def test_unresolvable_links_stay_as_written():
     assert PF._absolute("https://a.example/x/y", "/Reviews/A.htm") == "https://a.example/Reviews/A.htm"
@@ -29,3 +36,17 @@ def test_tolerant_tree_on_broken_markup():
     assert div.text() == "onetwo"
     assert doc.find(lambda el: el.tag == "span").text_ends() == "& three  four"
     assert 'x = "</p>"' in "".join(doc.find(lambda el: el.tag == "script").children)
+
+
+TEXT = st.lists(st.sampled_from(list("ab &<>\"'\n\t \u00e9\u682a") + ["  ", "&amp;", "\u200b"]), max_size=12).map("".join)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(TEXT, TEXT, TEXT, TEXT), min_size=0, max_size=6))
+def test_card_text_round_trips_through_the_page_pass(cards):
+    # Made-up card texts, escaped into markup; the pass must give back each text with its ends stripped.
+    html = P.review_page([P.card(rating=escape(r), title=escape(t), pro=escape(p), con=escape(c), icons=[P.APPROVE])
+                          for r, t, p, c in cards])
+    got = PF.review_fields(html)["cards"]
+    assert [(g["rating"], g["title"], g["pro"], g["con"]) for g in got] == \
+        [tuple(x.strip() for x in card) for card in cards]
