@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from emplens.functions.arrow_pass import parse_pages
 from emplens.operators import extract as X
 from emplens.operators import status as S
+from emplens.operators.routing import with_route
 from emplens.sources.snapshots import SNAPSHOT_SCHEMA
 
 STREAM_REVIEW_COLUMNS = ["page_id", "employer_code", "slug", "page_no", "pos", "rating", "title", "recommend", "pro", "con"]
@@ -55,11 +57,14 @@ def start_review_stream(spark: SparkSession, source: str, output: str, checkpoin
             .format("parquet").option("path", output).outputMode("append").start())
 
 
-ENTITY_EXTRACTORS = {
-    "salaries": X.extract_company_salaries,
-    "interviews": X.extract_company_interviews,
-    "benefits": X.extract_company_benefits,
-}
+def entity_rows(parsed: DataFrame) -> dict[str, DataFrame]:
+    """Salaries, interviews and benefits rows (crawler mode) from pages parsed with the all-sections pass."""
+    benefits = X.section_view(parsed, "benefits").withColumn("employment_status", X.employment_status_of(F.col("url")))
+    return {
+        "salaries": X.salary_rows(X.section_view(parsed, "salaries")).select(*X.SALARY_COLUMNS),
+        "interviews": X.interview_rows(X.section_view(parsed, "interviews")).select(*X.INTERVIEW_COLUMNS),
+        "benefits": X.benefit_rows(benefits).select(*X.BENEFIT_COLUMNS),
+    }
 
 
 def start_entity_tables_stream(spark: SparkSession, source: str, output_root: str, checkpoint: str,
@@ -67,21 +72,26 @@ def start_entity_tables_stream(spark: SparkSession, source: str, output_root: st
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Route arriving captures and append salaries, interviews and benefits rows, each to its own table.
 
-    Each micro-batch is cached once and every entity is extracted from it; each table
-    gets ``batch_id=<n>`` folders, rewritten whole if a batch is replayed after a failure.
+    Captures of the three sections are parsed as they arrive and redelivered pages are
+    dropped after parsing, so page bodies never cross the deduplication shuffle. Each
+    micro-batch of parsed pages is cached once and every entity is cut from it; each
+    table gets ``batch_id=<n>`` folders, rewritten whole if a batch is replayed.
     """
-    captures = read_capture_stream(spark, source, max_files_per_trigger).dropDuplicates(["page_id"])
+    captures = read_capture_stream(spark, source, max_files_per_trigger)
+    routed = with_route(captures.select("page_id", "url", "html", "run_id", "fetched_at", "fetch_error"))
+    routed = routed.filter(F.col("section").isin(*STREAM_ENTITIES) & F.col("fetch_error").isNull()
+                           & F.col("html").isNotNull())
+    parsed = parse_pages(routed, "any", arg_col="section").dropDuplicates(["page_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            for entity in STREAM_ENTITIES:
-                rows = ENTITY_EXTRACTORS[entity](batch)
+            for entity, rows in entity_rows(batch).items():
                 rows.write.mode("overwrite").parquet(f"{output_root.rstrip('/')}/{entity}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
-    return stream_writer(captures, checkpoint, available_now, processing_time).foreachBatch(write_batch).start()
+    return stream_writer(parsed, checkpoint, available_now, processing_time).foreachBatch(write_batch).start()
 
 
 def read_entity_table(spark: SparkSession, output_root: str, entity: str) -> DataFrame:

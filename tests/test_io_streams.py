@@ -190,3 +190,28 @@ def test_company_progress_stream_restarts_and_counts_late_pages(spark, tmp_path)
     batch = S.crawl_progress(S.classify_page_outcomes(P.snapshots(spark, first + late)))
     assert got == sorted(tuple(r) for r in batch.select("run_id", "employer_code", "status").collect())
     assert got == [("r1", "E100", 1003)]
+
+
+def test_entity_stream_tables_equal_batch_after_restart(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    first = [
+        {"page_id": 1, "url": P.salaries_url(page=1), "html": P.salary_page([P.salary_row(), P.salary_row(title="Dev")])},
+        {"page_id": 2, "url": P.interviews_url(page=1), "html": P.interview_page(
+            '<div class="row"><h2 data-test="t">T</h2><strong>Interview</strong><p>P</p></div>')},
+        {"page_id": 3, "url": P.reviews_url(page=1), "html": P.review_page([P.card(icons=[P.APPROVE])])},
+    ]
+    second = [
+        {"page_id": 4, "url": P.benefits_url(status="FULL_TIME"), "html": P.benefits_page(),
+         "fetched_at": P.T0 - dt.timedelta(days=4)},
+        {"page_id": 5, "url": P.salaries_url(page=2), "html": None, "fetch_error": "timeout"},
+    ] + first[:1]
+    _deliver(spark, first, landing)
+    SC.start_entity_tables_stream(spark, landing, out, ckpt).awaitTermination()
+    _deliver(spark, second, landing)
+    SC.start_entity_tables_stream(spark, landing, out, ckpt).awaitTermination()
+    batch = P.snapshots(spark, first + second)
+    for entity, job in (("salaries", X.extract_company_salaries), ("interviews", X.extract_company_interviews),
+                        ("benefits", X.extract_company_benefits)):
+        streamed = sorted(tuple(r) for r in SC.read_entity_table(spark, out, entity).collect())
+        assert streamed == sorted(tuple(r) for r in job(batch).collect()), entity
+        assert streamed, entity
