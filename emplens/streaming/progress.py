@@ -24,12 +24,15 @@ SECTION_PROGRESS_COLUMNS = ["run_id", "employer_code", "section", "pages", "prob
 
 
 def section_progress_stream(captures: DataFrame) -> DataFrame:
-    """Section progress rows of arriving captures; redelivered captures count once."""
-    unique = captures.dropDuplicates(["page_id"])
-    routed = with_route(unique.select("page_id", "url", "html", "run_id", "fetched_at", "fetch_error"))
+    """Section progress rows of arriving captures; redelivered captures count once.
+
+    Pages are parsed before redelivered copies are dropped, so the deduplication
+    shuffle moves outcome flags, not page bodies.
+    """
+    routed = with_route(captures.select("page_id", "url", "html", "run_id", "fetched_at", "fetch_error"))
     routed = routed.filter(F.col("section").isin(*S.CRAWL_PROGRESS_SECTIONS)).withColumn(
         "html", F.when(F.col("fetch_error").isNull(), F.col("html")))
-    parsed = parse_pages(routed, "any_outcomes", arg_col="section")
+    parsed = parse_pages(routed, "any_outcomes", arg_col="section").dropDuplicates(["page_id"])
     return S.section_progress(S.outcomes_from_parsed(parsed))
 
 
