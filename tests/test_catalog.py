@@ -197,3 +197,11 @@ def test_shards_follow_the_requested_order(spark):
     got = {r["company_name"]: r["shard"] for r in C.shard_catalog(catalog_df(spark, rows), 5, order_by=("url",)).collect()}
     # Ordered by URL, C9 (u0) and C8 (u1) come first.
     assert got["C9"] == got["C8"] == 1 and got["C1"] == got["C0"] == 5
+
+
+def test_section_urls_take_the_requested_host(spark):
+    cat = catalog_df(spark, [("Acme", overview("Acme", "E1"), None)])
+    urls = {r["section"]: r["url"] for r in C.section_start_urls(cat, host="https://jobreviews.example").collect()}
+    assert urls["reviews"] == "https://jobreviews.example/Reviews/Acme-Reviews-E1_P1.htm?filter.iso3Language=eng"
+    assert urls["diversity"] == "https://jobreviews.example/Culture/Acme-DEI-E1.htm"
+    assert all(u.startswith("https://jobreviews.example/") for u in urls.values())
