@@ -61,7 +61,12 @@ def _needs_spread(df: DataFrame) -> bool:
     """
     if df.isStreaming:
         return False
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # An input whose partitions cannot be counted up front is parsed where it lies.
+        return False
+    return splits < df.sparkSession.sparkContext.defaultParallelism
 
 
 def _failed(struct_type: StructType) -> dict:
