@@ -50,3 +50,21 @@ def test_card_text_round_trips_through_the_page_pass(cards):
     got = PF.review_fields(html)["cards"]
     assert [(g["rating"], g["title"], g["pro"], g["con"]) for g in got] == \
         [tuple(x.strip() for x in card) for card in cards]
+
+
+DETAIL = st.lists(st.sampled_from(["Acme", " ", "\n", "10000+", "Employees", "<b>x</b>", "&amp;", "\t"]), max_size=6).map("".join)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(DETAIL, max_size=8))
+def test_overview_lines_are_collapsed_non_empty_items(items):
+    # Made-up employer detail items; each list item renders as one line, blank lines dropped.
+    html = ('<ul class="employer-overview__employer-overview-module__employerDetails">'
+            + "".join(f"<li>{item}</li>" for item in items) + "</ul>")
+    lines = PF.overview_fields(html)["lines"]
+    expected = []
+    for item in items:
+        text = " ".join(parse(f"<li>{item}</li>").text().split())
+        if text:
+            expected.append(text)
+    assert lines == expected
