@@ -11,11 +11,10 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
 from unicodedata import is_normalized
 
-import numpy as np
-
 #: Unicode White_Space, which is what ``\s`` means in tokenizer files.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACED_CHUNKS = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
@@ -31,29 +30,41 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class _SpaceMeetsSpace(Exception):
+    """White space beside a space: the two may form one piece, so the text can't be cut there."""
+
+
 class _Chunks(dict):
-    """Ids of chunks as little-endian unsigned 32-bit integers, encoded when first asked for."""
+    """Ids of chunks as little-endian unsigned 32-bit integers, encoded when first asked for.
 
-    def __init__(self, tokenizer, folds_case: bool):
+    With ``plain`` given, each chunk stands for itself after a space.
+    """
+
+    def __init__(self, tokenizer, folds_case: bool, plain: _Chunks | None = None, lexicon=None):
         super().__init__()
+        self._lexicon = lexicon
         self._tokenizer = tokenizer
         self._merge = tokenizer.model.tokenize
         self._letters = _byte_letters()
         self._folds_case = folds_case
+        self._lead, self._plain = (" ", plain) if plain is not None else ("", self)
 
     def _encode(self, chunk: str) -> bytes:
-        word = chunk.removeprefix(" ")
-        if word[:-1].isalpha() and word[-1] in ",.":
+        word, mark = chunk[:-1], chunk[-1:]
+        if self._lead and (chunk[:1].isspace() or mark.isspace() or not chunk):
+            raise _SpaceMeetsSpace
+        if word.isalpha() and mark in ",." and (not self._folds_case or word.lower().isalpha()):
             # A run of letters and the mark after it are separate pieces, so "word," shares the entry of "word".
-            if not self._folds_case or word[:-1].lower().isalpha():
-                return self[chunk[:-1]] + self[chunk[-1]]
-        if word.isalpha() and not (self._folds_case and ("Σ" in word or "İ" in word or not is_normalized("NFC", word))):
+            return self[word] + self._plain[mark]
+        if chunk.isalpha() and not (self._folds_case and ("Σ" in chunk or "İ" in chunk or not is_normalized("NFC", chunk))):
             # One piece: straight to the merges, without the library's search for pieces.
             if self._folds_case and (lowered := chunk.lower()) != chunk:
                 return self[lowered]
-            piece = chunk if chunk.isascii() and word == chunk else chunk.encode().decode("latin-1").translate(self._letters)
-            return np.array([t.id for t in self._merge(piece)], dtype="<u4").tobytes()
-        return np.array(self._tokenizer.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            if self._lexicon is not None and (ids := self._lexicon.get(chunk)) is not None:
+                return ids
+            piece = (self._lead + chunk).encode().decode("latin-1").translate(self._letters)
+            return array("I", [t.id for t in self._merge(piece)]).tobytes()
+        return array("I", self._tokenizer.encode(self._lead + chunk, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
         ids = self._encode(chunk)
@@ -64,9 +75,12 @@ class _Chunks(dict):
 
 
 class TextEncoder:
-    """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does, without truncation or padding."""
+    """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does, without truncation or padding.
+
+    ``lexicon`` may know the ids of words; it needs ``get(word)``, which returns None for others.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, lexicon=None):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -74,31 +88,35 @@ class TextEncoder:
         self.tokenizer.no_padding()
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
+        self._tokens = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
         self._added = [t["content"] for t in spec["added_tokens"]]
         # The byte-level tokenizer has no normalizer and keeps white space; the word tokenizer lower-cases and drops it.
         self._drops_space = spec["normalizer"] is not None
-        self.chunks = _Chunks(self.tokenizer, self._drops_space)
-
-    def pieces(self, text: str) -> list[str]:
-        """The chunks of ``text`` whose ids, joined, are those of the whole text."""
-        if self._drops_space:
-            return text.replace("\n", " ").split(" ")
-        return _SPACED_CHUNKS.findall(text)
-
-    def holds_added_token(self, text: str) -> bool:
-        return any(token in text for token in self._added)
-
-    def encode_whole(self, text: str) -> bytes:
-        """The library's own ids of ``text``."""
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self.chunks = _Chunks(self.tokenizer, self._drops_space, lexicon=lexicon if self._drops_space else None)
+        self._spaced = _Chunks(self.tokenizer, self._drops_space, self.chunks)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` (null: empty) as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if self.holds_added_token(text):
-            return self.encode_whole(text)
-        return b"".join(map(self.chunks.__getitem__, self.pieces(text)))
+        if any(token in text for token in self._added):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if self._drops_space:
+            return b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" ")))
+        first, *rest = text.split(" ")
+        if not first[-1:].isspace():
+            try:
+                return self.chunks[first] + b"".join(map(self._spaced.__getitem__, rest))
+            except _SpaceMeetsSpace:
+                pass
+        return b"".join(map(self.chunks.__getitem__, _SPACED_CHUNKS.findall(text)))
+
+    def decode(self, ids: bytes) -> str:
+        """What ``Tokenizer.decode(ids, skip_special_tokens=False)`` returns for ids from ``encode``."""
+        if self.tokenizer.decoder is not None:
+            return self.tokenizer.decode(memoryview(ids).cast("I").tolist(), skip_special_tokens=False)
+        # Without a decoder the library joins the tokens with spaces.
+        return " ".join(map(self._tokens.__getitem__, memoryview(ids).cast("I")))
 
 
 @lru_cache(maxsize=2)
