@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emplens.llm.encoding import TextEncoder
-from emplens.llm.tables import documents, kept, tokenizer_path, with_package
+from emplens.llm.tables import documents, kept, most_frequent, tokenizer_path, with_package
 from emplens.session import new_work_dir
 
 LEXICON_WORDS = 50_000
@@ -117,14 +117,7 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
     """
     word = F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")
     counts = kept(docs.select(word).where("word <> ''").groupBy("word").agg(F.count("*").alias("n")).where("n > 1"))
-    # How many words occur n times: few rows, from which the least frequency that fits follows.
-    least, words = None, 0
-    for row in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
-        words += row["words"]
-        if words > limit:
-            break
-        least = row["n"]
-    return [row["word"] for row in counts.where(F.col("n") >= least).collect()] if least else []
+    return [row["word"] for row in most_frequent(counts, "n", limit).collect()]
 
 
 def ship_lexicon(spark: SparkSession, words: list[str], tokenizer: str) -> str:
