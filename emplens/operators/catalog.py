@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from emplens.functions import site
+from emplens.operators.components import connected_components
 from emplens.session import ensure_checkpoint_dir
 
 # ---------------------------------------------------------------------------------
@@ -246,37 +247,19 @@ def catalog_collisions(catalog: DataFrame) -> DataFrame:
         "kind", F.when(F.col("n_names") == 1, F.lit("duplicate")).otherwise(F.lit("conflict")))
 
 
-def catalog_name_clusters(catalog: DataFrame, max_rounds: int = 64, checkpoint_every: int = 4) -> DataFrame:
-    """Connected components of catalog names linked by shared employer codes.
+def catalog_name_clusters(catalog: DataFrame) -> DataFrame:
+    """Connected components of catalog names linked by shared employer codes, however long the chain.
 
-    Min-label propagation over the name-code bipartite graph: each round, a code
-    takes the smallest label among its names and each name the smallest label among
-    its codes. Every step is a keyed aggregation with partial (map-side) combining,
-    so a code shared by a huge number of names does not land whole in one task. The
-    loop stops when no label changes; lineage is cut with ``checkpoint()`` every few
-    rounds so the plan stays small.
+    Each code links its names to the smallest of them, so a code shared by a huge number of
+    names adds one link per name. A cluster is named after its smallest name.
     """
-    spark = catalog.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = extract_employer_keys(catalog).select("company_name", "employer_code").distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("company_name").distinct().withColumn("label", F.col("company_name"))
-    for round_no in range(1, max_rounds + 1):
-        code_label = edges.join(labels, "company_name").groupBy("employer_code").agg(F.min("label").alias("code_label"))
-        proposed = edges.join(code_label, "employer_code").groupBy("company_name").agg(F.min("code_label").alias("new_label"))
-        updated = labels.join(proposed, "company_name", "left").select(
-            "company_name", "label", F.least(F.col("label"), F.coalesce("new_label", "label")).alias("new_label"))
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
-        changed = updated.filter(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = updated.select("company_name", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        "company_name", F.col("label").alias("cluster_id"), "size")
+    names = extract_employer_keys(catalog).select("company_name", "employer_code").distinct()
+    smallest = names.groupBy("employer_code").agg(F.min("company_name").alias("b"))
+    links = names.join(smallest, "employer_code").select(F.col("company_name").alias("a"), "b")
+    clusters = connected_components(links)
+    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return clusters.join(sizes, "component").select(
+        F.col("node").alias("company_name"), F.col("component").alias("cluster_id"), "size")
 
 
 def contiguous_shards(df: DataFrame, order: list[Column], shards: int) -> DataFrame:

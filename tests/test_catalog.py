@@ -118,6 +118,8 @@ def test_name_clusters_match_brute_force(spark):
     names = [f"N{i:02d}" for i in range(40)]
     # A long chain (needs many propagation rounds) plus random links.
     edges = [(names[i], f"E{i}") for i in range(40)] + [(names[i + 1], f"E{i}") for i in range(0, 20)]
+    names += [f"Q{i:03d}" for i in range(90)]
+    edges += [(f"Q{i + k:03d}", f"E{1000 + i}") for i in range(89) for k in (0, 1)]
     edges += [(rnd.choice(names), f"E{rnd.randint(25, 60)}") for _ in range(25)]
     cat = catalog_df(spark, [(n, overview(n, c), None) for n, c in edges] + [("Lonely", "no url", None)])
     got = {r["company_name"]: (r["cluster_id"], r["size"]) for r in C.catalog_name_clusters(cat).collect()}
