@@ -144,6 +144,38 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOK
     return pack_pieces(kept(token_pieces(docs, tokenizer, capacity)), capacity)
 
 
+def packed_tokens(docs: DataFrame, places: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
+    """The token ids of every placed piece: ``sequence_id``, ``offset``, ``doc_id``, ``piece`` and ``ids``.
+
+    ``places`` is what ``pack_documents`` returned for ``docs``, whose ``doc_id`` values must be unique. Encoding
+    again costs less than carrying all ids through the packing.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_encoder(tokenizer)
+        schema = pa.schema([("sequence_id", pa.int64()), ("offset", pa.int64()), ("doc_id", pa.int64()), ("piece", pa.int32()),
+                            ("ids", pa.list_(pa.int32()))])
+
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+        for batch in batches:
+            rows, size = [], 0
+            for doc_id, text, pieces in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                ids = np.append(np.frombuffer(encoder.encode(text.as_py()), "<u4"), end_id).astype(np.int32)
+                rows += [(p["sequence_id"], p["offset"], doc_id, p["piece"], ids[p["start"]:p["start"] + p["length"]]) for p in pieces]
+                size += len(ids)
+                if size > 2_000_000:
+                    yield batch_of(rows)
+                    rows, size = [], 0
+            if rows:
+                yield batch_of(rows)
+
+    pieces = places.groupBy("doc_id").agg(F.collect_list(F.struct("piece", "start", "length", "sequence_id", "offset")).alias("pieces"))
+    return with_package(docs).select("doc_id", "text").join(pieces, "doc_id").select("doc_id", "text", "pieces").mapInArrow(
+        encode, "sequence_id bigint, offset bigint, doc_id bigint, piece int, ids array<int>")
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of every document lies in the packed training sequences."""
     return pack_documents(documents(spark, root), tokenizer_path("word_bpe_49k.json"))

@@ -129,6 +129,14 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, least_ratio: float = LE
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio))
 
 
+def keep_good_documents(docs: DataFrame, trusted: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
+    """The rows of ``docs`` that ``judge_documents`` keeps, with their own columns."""
+    # Whole rows travel as one struct, so that no column of theirs can clash with the verdict's.
+    # The row number keeps Spark from moving the filter below the verdict and computing it twice.
+    judged = judge_documents(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text"), trusted, least_ratio)
+    return judged.select("row", "kept", F.monotonically_increasing_id().alias("n")).where("kept and n >= 0").select("row.*")
+
+
 def trusted_ids(spark: SparkSession, root: str) -> DataFrame:
     """Documents labelled as good and not toxic."""
     return read_table(spark, root, "labels").where("quality = 1 and toxic = 0").select("doc_id")
