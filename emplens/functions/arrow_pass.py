@@ -3,8 +3,8 @@
 Only the rows and columns that reach this step cross into Python; filter and select
 before calling it, because Catalyst cannot push predicates through ``mapInArrow``.
 The ``html`` column goes in and a struct of raw fields comes out, so nothing
-downstream carries page bodies through a shuffle. The only shuffle of page bodies is
-the spread of an input that arrives in fewer splits than there are cores.
+downstream carries page bodies through a shuffle. Pages are parsed where their splits
+lie, unless the setting ``emplens.pages.partitions`` asks for a spread.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql.types import StructField, StructType
 from emplens.functions.page_fields import PAGE_PASSES
 
 _SHIPPED: set[str] = set()
+#: Session setting: tasks that pages are dealt to before parsing; unset or 0 parses them where they lie.
+PARTITIONS_SETTING = "emplens.pages.partitions"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -50,25 +52,6 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def _needs_spread(df: DataFrame) -> bool:
-    """True when a batch input arrives in fewer splits than the session has cores.
-
-    Parsing costs milliseconds of Python per page, roughly twenty times what moving
-    the same bytes through a shuffle costs, so spreading P splits over C > P cores
-    pays for the shuffle whenever C > P. ``df`` must be a narrow plan over a scan
-    (filters and projections only), so counting its partitions plans the scan and
-    runs nothing.
-    """
-    if df.isStreaming:
-        return False
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # An input whose partitions cannot be counted up front is parsed where it lies.
-        return False
-    return splits < df.sparkSession.sparkContext.defaultParallelism
-
-
 def _failed(struct_type: StructType) -> dict:
     return {f.name: None for f in struct_type.fields} | {"parse_error": "unexpected"}
 
@@ -81,35 +64,26 @@ def parse_pages(df: DataFrame, pass_name: str, out_col: str = "page",
     Rows with a NULL page body get a NULL struct. ``arg_col`` names a column passed to
     the pass as a third argument (the routed section, for the all-sections pass).
 
-    With ``dedupe_key``, rows sharing that key are identical copies and one is kept.
-    When the input had to be hash-partitioned on the key for parallelism, all copies
-    sit in one task and the pass drops repeats itself; otherwise the parsed rows (never
-    the page bodies) are shuffled once by ``dropDuplicates``.
+    With ``dedupe_key``, rows sharing that key are identical copies and one is kept. Copies are
+    dropped after the pass, so the shuffle moves extracted fields and never page bodies.
+
+    Parsing costs far more than moving a page. A table stored in fewer splits than the session
+    has cores is therefore worth spreading: set ``emplens.pages.partitions`` in the session to the
+    number of tasks that pages are dealt to before they are parsed.
     """
     fn, struct_type = PAGE_PASSES[pass_name]
     ship_package(df.sparkSession)
-    spread_key = dedupe_key or ("page_id" if "page_id" in df.columns else None)
-    spread = spread_key is not None and _needs_spread(df)
-    if spread:
-        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, spread_key)
+    partitions = int(df.sparkSession.conf.get(PARTITIONS_SETTING, "0"))
+    if partitions and not df.isStreaming:
+        df = df.repartition(partitions)
     keep = [f for f in df.schema.fields if f.name != html_col]
     out_schema = StructType(keep + [StructField(out_col, struct_type, True)])
     parsed_arrow_type = to_arrow_schema(StructType([StructField(out_col, struct_type, True)])).field(0).type
     names = [f.name for f in keep] + [out_col]
     has_url = url_col in df.columns
-    drop_in_pass = dedupe_key if spread else None
 
     def run(batches):
-        seen: set = set()
         for batch in batches:
-            if drop_in_pass is not None:
-                first = []
-                for i, key in enumerate(batch.column(drop_in_pass).to_pylist()):
-                    if key not in seen:
-                        seen.add(key)
-                        first.append(i)
-                if len(first) < batch.num_rows:
-                    batch = batch.take(pa.array(first, type=pa.int64()))
             htmls = batch.column(html_col).to_pylist()
             urls = batch.column(url_col).to_pylist() if has_url else [None] * len(htmls)
             args = batch.column(arg_col).to_pylist() if arg_col else None
@@ -127,6 +101,6 @@ def parse_pages(df: DataFrame, pass_name: str, out_col: str = "page",
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     parsed = df.mapInArrow(run, out_schema)
-    if dedupe_key is not None and not spread:
+    if dedupe_key is not None:
         parsed = parsed.dropDuplicates([dedupe_key])
     return parsed

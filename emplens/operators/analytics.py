@@ -17,10 +17,13 @@ from emplens.operators.routing import path_of, succeeded
 
 def latest_capture_per_url(snapshots: DataFrame) -> DataFrame:
     """Newest successful capture per URL path (host ignored); NULL time counts lowest."""
-    ok = succeeded(snapshots).select("page_id", "url", "fetched_at").distinct()
-    keyed = ok.withColumn("path", path_of(F.col("url")))
+    return newest_captures(succeeded(snapshots).select("page_id", "url", "fetched_at").distinct())
+
+
+def newest_captures(pages: DataFrame) -> DataFrame:
+    """Of successful captures (page_id, url, fetched_at), the newest per URL path."""
     best = F.max(F.struct(F.col("fetched_at").alias("fetched_at"), F.col("page_id").alias("page_id")))
-    return keyed.groupBy("path").agg(best.alias("_b")).select(
+    return pages.groupBy(path_of(F.col("url")).alias("path")).agg(best.alias("_b")).select(
         "path", F.col("_b.page_id").alias("page_id"), F.col("_b.fetched_at").alias("fetched_at"))
 
 
@@ -28,10 +31,9 @@ def _as_double(text: Column) -> Column:
     return F.trim(text).try_cast("double")
 
 
-def company_review_summary(reviews: DataFrame, latest: DataFrame) -> DataFrame:
-    """Per company: reviews, mean card rating and recommend shares, newest captures only."""
-    current = reviews.join(latest.select("page_id"), "page_id", "left_semi")
-    grouped = current.groupBy("employer_code").agg(
+def company_review_summary(reviews: DataFrame) -> DataFrame:
+    """Per company: reviews, mean card rating and recommend shares. Pass the newest capture of each page."""
+    grouped = reviews.groupBy("employer_code").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg(_as_double(F.col("rating"))).alias("mean_rating"),
         F.count_if(F.col("recommend") == "Approve").alias("_approve"),
@@ -145,29 +147,27 @@ def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 10000) ->
 CARD_DATE_FORMAT = "MMM d, yyyy"
 
 
-def review_volume_by_month(reviews: DataFrame, latest: DataFrame) -> DataFrame:
+def review_volume_by_month(reviews: DataFrame) -> DataFrame:
     """Reviews per company and calendar month, newest capture of each review page only.
 
     ``month`` is the first day of the month of the card date; cards whose date text
     does not read as a date are kept under a NULL month, so the counts add up to the
     company's cards. ``mean_rating`` averages the card ratings that read as numbers.
     """
-    current = reviews.join(latest.select("page_id"), "page_id", "left_semi")
     day = F.try_to_date(F.trim(F.col("date")), CARD_DATE_FORMAT)
-    monthly = current.select("employer_code", F.trunc(day, "month").alias("month"),
+    monthly = reviews.select("employer_code", F.trunc(day, "month").alias("month"),
                              _as_double(F.col("rating")).alias("_r"))
     return monthly.groupBy("employer_code", "month").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("_r").alias("mean_rating"))
 
 
-def review_ratings_by_location(reviews: DataFrame, latest: DataFrame) -> DataFrame:
+def review_ratings_by_location(reviews: DataFrame) -> DataFrame:
     """Review cards and mean card rating per company and reviewer location.
 
-    Only the newest capture of each review page counts. Cards without a location are
+    Pass the newest capture of each review page. Cards without a location are
     kept under a NULL location so the counts add up to the company's cards.
     """
-    current = reviews.join(latest.select("page_id"), "page_id", "left_semi")
-    return current.groupBy("employer_code", "location").agg(
+    return reviews.groupBy("employer_code", "location").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg(_as_double(F.col("rating"))).alias("mean_rating"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emplens.functions import site
-from emplens.session import ensure_checkpoint_dir
+from emplens.session import staged
 from emplens.functions.arrow_pass import parse_pages
 from emplens.operators.routing import section_pages, with_route
 
@@ -52,10 +52,10 @@ def parsed_any(snapshots: DataFrame, sections=None, where: Column | None = None,
     Failed fetches keep their row with a NULL ``page``; ``where`` narrows the routed
     rows before parsing. With ``light``, pages carry only what outcomes, totals and
     benefit options need (flags, counts, footers, option lists) and no record text, so
-    they must not feed record extraction. With ``materialize``, the parsed pages are written once with
-    ``checkpoint()`` to the shared checkpoint folder, so a query that branches several
-    ways (records and outcomes, totals and benefit options) scans and parses each page
-    body once, and a lost executor re-reads the checkpoint instead of re-parsing.
+    they must not feed record extraction. With ``materialize``, the parsed pages are written once as
+    Parquet to the shared work folder, so a query that branches several ways (records and
+    outcomes, totals and benefit options) scans and parses each page body once, each branch
+    reads only its columns, and a lost executor re-reads the files instead of re-parsing.
     """
     routed = with_route(snapshots.select("page_id", "url", "html", "run_id", "fetched_at", "fetch_error"))
     wanted = F.col("section").isNotNull() if sections is None else F.col("section").isin(*sections)
@@ -63,10 +63,7 @@ def parsed_any(snapshots: DataFrame, sections=None, where: Column | None = None,
         wanted = wanted & where
     routed = routed.filter(wanted).withColumn("html", F.when(F.col("fetch_error").isNull(), F.col("html")))
     parsed = parse_pages(routed, "any_outcomes" if light else "any", arg_col="section", dedupe_key="page_id")
-    if materialize:
-        ensure_checkpoint_dir(parsed.sparkSession)
-        parsed = parsed.checkpoint(eager=True)
-    return parsed
+    return staged(parsed, "parsed-pages") if materialize else parsed
 
 
 def plan_input() -> Column:
@@ -271,6 +268,11 @@ def salary_page_error(mode: str = CRAWLER) -> Column:
             .when(missing_cell | bad_detail, F.lit("unexpected")))
 
 
+def _stripped(text: Column) -> Column:
+    """``text`` without white space at its ends, line breaks, tabs and no-break spaces included."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def salary_rows(pages: DataFrame, mode: str = CRAWLER) -> DataFrame:
     """One row per salary table row.
 
@@ -285,7 +287,7 @@ def salary_rows(pages: DataFrame, mode: str = CRAWLER) -> DataFrame:
     base = F.when(two, F.get(parts, 0))
     additional = F.when(two, F.get(parts, 1))
     if mode != CRAWLER:
-        base, additional = F.trim(base), F.trim(additional)
+        base, additional = _stripped(base), _stripped(additional)
     return exploded.select(
         "page_id", "url", "run_id", "fetched_at", "employer_code", "slug", "page_no",
         F.col("pos").cast("int").alias("pos"),
@@ -350,9 +352,9 @@ def extract_company_interviews_corrected(snapshots: DataFrame) -> DataFrame:
 # Benefits
 # ---------------------------------------------------------------------------------
 def employment_status_of(url: Column) -> Column:
-    """URL text after ``filter.employmentStatus=`` up to the next ``&``, not decoded."""
+    """URL text after the first ``filter.employmentStatus=`` up to the next ``&``, not decoded."""
     marker = site.EMPLOYMENT_STATUS_PARAM
-    after = F.substring_index(url, marker, -1)
+    after = F.split_part(url, F.lit(marker), F.lit(2))
     return F.when(url.contains(marker), F.substring_index(after, "&", 1))
 
 

@@ -94,10 +94,10 @@ def _union_totals(reviews: DataFrame, salaries: DataFrame, interviews: DataFrame
 def all_totals(snapshots: DataFrame, mode: str = CRAWLER) -> DataFrame:
     """Totals of the three paged sections, with section, slug, url and capture time.
 
-    Only first pages reach the page pass.
+    Only first pages reach the page pass, each once.
     """
-    return _union_totals(_first_pages(snapshots, "reviews"), _first_pages(snapshots, "salaries"),
-                         _first_pages(snapshots, "interviews"), mode)
+    first = (F.col("page_no") == 1) & F.col("section").isin(*site.PAGED_SECTIONS)
+    return totals_from_parsed(X.parsed_any(snapshots, where=first, materialize=True, light=True), mode)
 
 
 def totals_from_parsed(parsed: DataFrame, mode: str = CRAWLER) -> DataFrame:

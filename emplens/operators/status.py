@@ -170,7 +170,7 @@ def section_progress(outcomes: DataFrame) -> DataFrame:
     Only keyed aggregates that merge partial results, so the same step runs on a
     stream of outcomes (its state is one row per run, company and section).
     """
-    scoped = outcomes.filter(F.col("section").isin(*CRAWL_PROGRESS_SECTIONS) & F.col("employer_code").isNotNull())
+    scoped = outcomes.filter(F.col("employer_code").isNotNull())
     is_page, is_probe = F.col("phase") == "page", F.col("phase") == "probe"
     return scoped.groupBy("run_id", "employer_code", "section").agg(
         F.count_if(is_page).alias("pages"),
@@ -185,18 +185,21 @@ def company_progress(sections: DataFrame) -> DataFrame:
     """Per (run, company): the crawler's status from its section progress rows.
 
     A section is aborted when its probe failed, or when it has pages but no probe
-    capture; ok when its latest page capture succeeded or it has none.
+    capture; ok when its latest page capture succeeded or it has none. A section without
+    any capture is ok, as every section starts out so. Other sections only show that the
+    company was part of the run.
     """
+    crawled = F.col("section").isin(*CRAWL_PROGRESS_SECTIONS)
     has_probe_phase = F.col("section").isin("reviews", "interviews", "benefits")
     aborted = F.col("probe_failed") | (has_probe_phase & (F.col("probes") == 0) & (F.col("pages") > 0))
-    ok = F.coalesce(F.col("last_ok"), F.col("pages") == 0)
-    marked = sections.select("run_id", "employer_code", "section", aborted.alias("aborted"), ok.alias("ok"), "last_at")
-    grouped = marked.groupBy("run_id", "employer_code").agg(
-        F.bool_or("aborted").alias("_aborted"),
-        F.max(F.when(F.col("ok"), _done_code(F.col("section")))).alias("_best"),
+    failed = ~F.coalesce(F.col("last_ok"), F.col("pages") == 0)
+    grouped = sections.groupBy("run_id", "employer_code").agg(
+        F.bool_or(crawled & aborted).alias("_aborted"),
+        *[F.bool_or((F.col("section") == name) & failed).alias(f"_{name}_failed") for name in CRAWL_PROGRESS_SECTIONS],
         F.max("last_at").alias("last_at"))
+    done = F.greatest(*[F.when(~F.col(f"_{name}_failed"), F.lit(site.SECTION_DONE_CODE[name])) for name in CRAWL_PROGRESS_SECTIONS])
     status = (F.when(F.col("_aborted"), F.lit(site.STATUS_ABORTED))
-              .otherwise(F.coalesce(F.col("_best"), F.lit(site.STATUS_STARTED))))
+              .otherwise(F.coalesce(done, F.lit(site.STATUS_STARTED))))
     return grouped.select("run_id", "employer_code", status.cast("int").alias("status"), "last_at")
 
 

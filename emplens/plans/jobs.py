@@ -2,9 +2,10 @@
 
 Every function here takes ``(spark, root)``, where ``root`` holds the input tables as
 ``<name>.parquet``, and returns the job's result as a DataFrame. Jobs whose purpose
-includes writing (sinks, upserts, reject and quarantine tables) write under a fresh
-folder in the session's shared checkpoint location and return what they wrote, read
-back. Nothing is collected to the driver.
+includes writing (sinks, upserts, reject and quarantine tables) take a ``target`` folder,
+under which their outputs have fixed names, so that runs append to, overwrite or merge into
+the same tables. Without one they write under a fresh folder in the session's shared
+checkpoint location. They return what they wrote, read back. Nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from emplens.operators import inventory as I
 from emplens.operators import status as S
 from emplens.operators.routing import route_pages as _route_pages
 from emplens.plans import merge as M
-from emplens.session import new_work_dir, read_table
+from emplens.session import new_work_dir, read_table, staged
 from emplens.sources import files as FS
 from emplens.sources.snapshots import load_page_snapshots as _load_page_snapshots
 from emplens.sources.snapshots import read_snapshots
@@ -31,6 +32,11 @@ def snapshots_of(spark: SparkSession, root: str) -> DataFrame:
     return read_snapshots(spark, f"{root.rstrip('/')}/snapshots.parquet")
 
 
+def _folder(spark: SparkSession, target: str | None, purpose: str) -> str:
+    """The caller's folder, or a fresh one."""
+    return target.rstrip("/") if target else new_work_dir(spark, purpose)
+
+
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
@@ -40,9 +46,9 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 # ---------------------------------------------------------------------------------
 
 
-def load_page_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def load_page_snapshots(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Captured pages with the declared schema, one per page_id; malformed rows quarantined."""
-    quarantine = new_work_dir(spark, "quarantine")
+    quarantine = _folder(spark, target, "quarantine")
     return _load_page_snapshots(snapshots_of(spark, root), quarantine_path=quarantine)
 
 
@@ -51,16 +57,16 @@ def route_pages(spark: SparkSession, root: str) -> DataFrame:
     return _route_pages(snapshots_of(spark, root))
 
 
-def read_catalog_csv(spark: SparkSession, root: str) -> DataFrame:
+def read_catalog_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the catalog as quoted CSV shards with headers, then read them back by position."""
-    folder = new_work_dir(spark, "catalog-csv")
+    folder = _folder(spark, target, "catalog-csv")
     FS.write_catalog_csv(_table(spark, root, "catalog"), folder)
     return FS.read_catalog(spark, folder)
 
 
-def write_catalog_output(spark: SparkSession, root: str) -> DataFrame:
+def write_catalog_output(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Overwrite the catalog output with the rows whose URL is non-empty; return what was written."""
-    return FS.write_catalog_output(_table(spark, root, "catalog"), new_work_dir(spark, "catalog-out"))
+    return FS.write_catalog_output(_table(spark, root, "catalog"), _folder(spark, target, "catalog-out"))
 
 
 # ---------------------------------------------------------------------------------
@@ -68,24 +74,37 @@ def write_catalog_output(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------------
 
 
-def extract_company_reviews(spark: SparkSession, root: str) -> DataFrame:
+def extract_company_reviews(spark: SparkSession, root: str, target: str | None = None,
+                            companies: DataFrame | None = None) -> DataFrame:
     """Flagship: review records of every captured review page, appended to the reviews table.
 
-    The page outcomes (with failed pages as rejects) are recorded alongside.
+    Every page's outcomes are recorded alongside, failed ones also as rejects. ``companies``
+    (column ``employer_code``) limits the job to the pages of these companies.
     """
-    return _records_and_rejects(spark, root, "reviews",
-                                lambda pages: X.review_rows(pages).select(*X.REVIEW_COLUMNS))
+    return _records_and_outcomes(spark, root, "reviews", target, companies,
+                                 lambda pages: X.review_rows(pages).select(*X.REVIEW_COLUMNS))
 
 
-def _records_and_rejects(spark: SparkSession, root: str, section: str, to_rows) -> DataFrame:
-    """Parse one section's captures once; append its records and write its failed outcomes."""
-    parsed = X.parsed_any(snapshots_of(spark, root), sections=[section], materialize=True)
-    out = new_work_dir(spark, section)
+def _records_and_outcomes(spark: SparkSession, root: str, section: str, target: str | None,
+                          companies: DataFrame | None, to_rows) -> DataFrame:
+    """Parse one section's captures once; append its records, its outcomes and the failed ones among them."""
+    parsed = X.parsed_any(of_companies(snapshots_of(spark, root), companies), sections=[section], materialize=True)
+    out = _folder(spark, target, section)
     to_rows(X.section_view(parsed, section)).write.mode("append").parquet(f"{out}/{section}")
-    S.outcomes_from_parsed(parsed, reject_path=f"{out}/{section}_rejects")
+    outcomes = S.outcomes_from_parsed(parsed)
+    outcomes.write.mode("append").parquet(f"{out}/{section}_outcomes")
+    outcomes.filter(~F.col("ok")).write.mode("append").parquet(f"{out}/{section}_rejects")
     return spark.read.parquet(f"{out}/{section}")
 
 
+def of_companies(snapshots: DataFrame, companies: DataFrame | None) -> DataFrame:
+    """The captures of ``companies`` (column ``employer_code``), chosen before any page is parsed; all without."""
+    if companies is None:
+        return snapshots
+    codes = companies.select(F.col("employer_code").alias("_code")).distinct()
+    return snapshots.join(codes, route_columns(F.col("url"))["employer_code"] == F.col("_code"), "left_semi")
+
+
 def extract_company_reviews_corrected(spark: SparkSession, root: str) -> DataFrame:
     """Review rows with per-card verdicts, tolerant sub-ratings and no page lost for icon reasons."""
     return X.extract_company_reviews_corrected(snapshots_of(spark, root))
@@ -111,17 +130,18 @@ def extract_app_state(spark: SparkSession, root: str) -> DataFrame:
     return X.extract_app_state(snapshots_of(spark, root))
 
 
-def extract_overall_ratings(spark: SparkSession, root: str) -> DataFrame:
+def extract_overall_ratings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Company metrics of each first review page, appended to the overall ratings table."""
-    out = new_work_dir(spark, "overall")
+    out = _folder(spark, target, "overall")
     X.extract_overall_ratings(snapshots_of(spark, root)).write.mode("append").parquet(out)
     return spark.read.parquet(out)
 
 
-def extract_company_salaries(spark: SparkSession, root: str) -> DataFrame:
-    """Salary rows appended to the salaries table; lost pages listed as rejects."""
-    return _records_and_rejects(spark, root, "salaries",
-                                lambda pages: X.salary_rows(pages).select(*X.SALARY_COLUMNS))
+def extract_company_salaries(spark: SparkSession, root: str, target: str | None = None,
+                             companies: DataFrame | None = None) -> DataFrame:
+    """Salary rows appended to the salaries table, with page outcomes and rejects; see ``extract_company_reviews``."""
+    return _records_and_outcomes(spark, root, "salaries", target, companies,
+                                 lambda pages: X.salary_rows(pages).select(*X.SALARY_COLUMNS))
 
 
 def extract_company_salaries_corrected(spark: SparkSession, root: str) -> DataFrame:
@@ -129,9 +149,9 @@ def extract_company_salaries_corrected(spark: SparkSession, root: str) -> DataFr
     return X.extract_company_salaries_corrected(snapshots_of(spark, root))
 
 
-def extract_company_interviews(spark: SparkSession, root: str) -> DataFrame:
+def extract_company_interviews(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Interview rows as the crawler read them, appended to the interviews table."""
-    out = new_work_dir(spark, "interviews")
+    out = _folder(spark, target, "interviews")
     X.extract_company_interviews(snapshots_of(spark, root)).write.mode("append").parquet(out)
     return spark.read.parquet(out)
 
@@ -141,9 +161,9 @@ def extract_company_interviews_corrected(spark: SparkSession, root: str) -> Data
     return X.extract_company_interviews_corrected(snapshots_of(spark, root))
 
 
-def extract_company_benefits(spark: SparkSession, root: str) -> DataFrame:
+def extract_company_benefits(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """One benefits row per page filtered by employment status, appended to the benefits table."""
-    out = new_work_dir(spark, "benefits")
+    out = _folder(spark, target, "benefits")
     X.extract_company_benefits(snapshots_of(spark, root)).write.mode("append").parquet(out)
     return spark.read.parquet(out)
 
@@ -163,10 +183,10 @@ def extract_directory_links(spark: SparkSession, root: str) -> DataFrame:
     return X.extract_directory_links(snapshots_of(spark, root))
 
 
-def collect_directory_links(spark: SparkSession, root: str) -> DataFrame:
+def collect_directory_links(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Company links of every directory page, written as the link list with status Unscraped."""
     links = X.extract_directory_links(snapshots_of(spark, root))
-    return FS.write_company_links(links, new_work_dir(spark, "links")).select("page_id", "pos", "url", "status")
+    return FS.write_company_links(links, _folder(spark, target, "links")).select("page_id", "pos", "url", "status")
 
 
 def extract_company_overviews(spark: SparkSession, root: str) -> DataFrame:
@@ -186,21 +206,18 @@ def review_text_rendering(spark: SparkSession, root: str) -> DataFrame:
           ("rating", "title", "date", "employee", "employee_details", "location", "pro", "con")])
 
 
-def export_entities_per_company(spark: SparkSession, root: str) -> DataFrame:
+def export_entities_per_company(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append every entity table as CSV split per company slug, read back and count per slug.
 
-    All captured pages are parsed in one pass and written once with ``checkpoint()``;
-    each entity's crawler-mode rows come from that, so the page bodies are read once
-    however many entities are exported. The written files are read back and counted,
-    so the result shows what landed on disk.
+    All captured pages are parsed in one pass and stored once; each entity's crawler-mode
+    rows come from that, so the page bodies are read once however many entities are
+    exported. The written files are read back and compared with the rows.
     """
     _, entities = _entities_from_one_pass(spark, root)
-    out = new_work_dir(spark, "export")
+    out = _folder(spark, target, "export")
     counts = []
     for name, rows in entities.items():
-        FS.write_entity_csv(rows.select(*ENTITY_COLUMNS[name]), name, out)
-        counts.append(FS.read_entity_csv(spark, name, out).groupBy("slug").agg(
-            F.count(F.lit(1)).alias("records")).withColumn("entity", F.lit(name)))
+        counts.append(FS.export_entity_csv(rows.select(*ENTITY_COLUMNS[name]), name, out).withColumn("entity", F.lit(name)))
     result = counts[0]
     for part in counts[1:]:
         result = result.unionByName(part)
@@ -269,9 +286,9 @@ def catalog_name_clusters(spark: SparkSession, root: str) -> DataFrame:
     return C.catalog_name_clusters(_table(spark, root, "catalog"))
 
 
-def shard_catalog(spark: SparkSession, root: str, shards: int = 6) -> DataFrame:
+def shard_catalog(spark: SparkSession, root: str, shards: int = 6, target: str | None = None) -> DataFrame:
     """Shard the catalog and write one folder per shard; return the written rows."""
-    out = new_work_dir(spark, "shards")
+    out = _folder(spark, target, "shards")
     C.shard_catalog(_table(spark, root, "catalog"), shards).write.mode("overwrite").partitionBy("shard").parquet(out)
     return spark.read.parquet(out).select("company_name", "url", "company_info", F.col("shard").cast("int"))
 
@@ -306,12 +323,12 @@ def unresolved_companies(spark: SparkSession, root: str) -> DataFrame:
     return C.unresolved_companies(names, lookups.cache())
 
 
-def build_company_catalog(spark: SparkSession, root: str) -> DataFrame:
+def build_company_catalog(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Resolve index names to lookups, overwrite the catalog output and write the retry list."""
     names, lookups = _names_and_lookups(spark, root)
     lookups = lookups.cache()
     resolved = C.resolve_companies(names, lookups).select("seq", "company_name", "url", "company_info")
-    out = new_work_dir(spark, "build-catalog")
+    out = _folder(spark, target, "build-catalog")
     resolved.write.mode("overwrite").parquet(f"{out}/resolved")
     written = spark.read.parquet(f"{out}/resolved")
     FS.write_catalog_output(written, f"{out}/catalog")
@@ -377,8 +394,8 @@ def plan_expected_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _expected_and_outcomes(spark: SparkSession, root: str):
-    """Expected pages and page outcomes from one parse of the captures."""
-    parsed = X.parsed_any(snapshots_of(spark, root), materialize=True, light=True)
+    """Expected pages and page outcomes from one parse of the sections that have a page plan."""
+    parsed = X.parsed_any(snapshots_of(spark, root), sections=[*site.PAGED_SECTIONS, "benefits"], materialize=True, light=True)
     expected = I.plan_expected_pages(_table(spark, root, "catalog"), parsed=parsed)
     outcomes = S.outcomes_from_parsed(parsed)
     return expected, outcomes
@@ -399,7 +416,7 @@ def recapture_queue(spark: SparkSession, root: str) -> DataFrame:
     return I.recapture_queue(*_expected_and_outcomes(spark, root))
 
 
-def recapture_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
+def recapture_shards(spark: SparkSession, root: str, shards: int = 8, target: str | None = None) -> DataFrame:
     """Split the recapture queue into worker shards of equal page counts, one folder each.
 
     Pages are ordered by company, section and URL and cut into contiguous runs, so a
@@ -408,7 +425,7 @@ def recapture_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFra
     """
     queue = I.recapture_queue(*_expected_and_outcomes(spark, root))
     order = [F.col(c).asc_nulls_first() for c in ("employer_code", "section", "url")]
-    out = new_work_dir(spark, "recapture-shards")
+    out = _folder(spark, target, "recapture-shards")
     C.contiguous_shards(queue, order, shards).write.mode("overwrite").partitionBy("shard").parquet(out)
     return spark.read.parquet(out).select("employer_code", "section", "url", "reason", F.col("shard").cast("int"))
 
@@ -418,13 +435,13 @@ def recapture_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFra
 # ---------------------------------------------------------------------------------
 
 
-def classify_page_outcomes(spark: SparkSession, root: str) -> DataFrame:
+def classify_page_outcomes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Outcome of every captured page and phase; failed ones are written as a reject table.
 
     Pages are parsed once: the outcomes are written, and the reject table is cut from
     the written outcomes rather than from a second pass over the page bodies.
     """
-    out = new_work_dir(spark, "outcomes")
+    out = _folder(spark, target, "outcomes")
     S.classify_page_outcomes(snapshots_of(spark, root)).write.mode("overwrite").parquet(f"{out}/outcomes")
     outcomes = spark.read.parquet(f"{out}/outcomes")
     outcomes.filter(~F.col("ok")).write.mode("overwrite").parquet(f"{out}/rejects")
@@ -451,12 +468,12 @@ def company_status_corrected(spark: SparkSession, root: str) -> DataFrame:
     return S.company_status_corrected(S.classify_page_outcomes(snapshots_of(spark, root)))
 
 
-def track_company_progress(spark: SparkSession, root: str) -> DataFrame:
+def track_company_progress(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Crawl status per run and company, with the work-status table updated to each
     company's latest run and written as a new version."""
     progress = S.crawl_progress(S.classify_page_outcomes(snapshots_of(spark, root))).cache()
     updated = S.update_work_status_from_progress(_table(spark, root, "work_status"), progress)
-    M.write_table_version(updated, new_work_dir(spark, "work-status"))
+    M.write_table_version(updated, _folder(spark, target, "work-status"))
     return progress.select("run_id", "employer_code", "status")
 
 
@@ -465,9 +482,9 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return S.run_summary(snapshots_of(spark, root))
 
 
-def select_pending_companies(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+def select_pending_companies(spark: SparkSession, root: str, n: int = 100, target: str | None = None) -> DataFrame:
     """Pick pending companies and append their claim (status 1) to the status log."""
-    out = new_work_dir(spark, "claims")
+    out = _folder(spark, target, "claims")
     selected = S.select_pending(_table(spark, root, "work_status"), n)
     selected.write.mode("overwrite").parquet(f"{out}/selected")
     picked = spark.read.parquet(f"{out}/selected")
@@ -475,18 +492,18 @@ def select_pending_companies(spark: SparkSession, root: str, n: int = 100) -> Da
     return picked
 
 
-def merge_work_status(spark: SparkSession, root: str) -> DataFrame:
+def merge_work_status(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Upsert the status log into the work-status table (a new table version)."""
     merged = S.apply_status_updates(_table(spark, root, "work_status"), _table(spark, root, "status_updates"))
-    return spark.read.parquet(M.write_table_version(merged, new_work_dir(spark, "work-status")))
+    return spark.read.parquet(M.write_table_version(merged, _folder(spark, target, "work-status")))
 
 
-def merge_reviews_upsert(spark: SparkSession, root: str) -> DataFrame:
+def merge_reviews_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Upsert extracted reviews into a reviews table keyed by URL path and card position."""
     snaps = snapshots_of(spark, root)
     pages = X.review_pages(snaps)
     rows = X.review_rows(pages)
-    table = new_work_dir(spark, "reviews-upsert")
+    table = _folder(spark, target, "reviews-upsert")
     M.merge_reviews(spark, table, rows)
     return M.read_reviews_table(spark, table)
 
@@ -501,34 +518,34 @@ def latest_capture_per_url(spark: SparkSession, root: str) -> DataFrame:
     return A.latest_capture_per_url(snapshots_of(spark, root))
 
 
-def _summary(snaps: DataFrame) -> DataFrame:
-    return A.company_review_summary(X.extract_company_reviews_corrected(snaps), A.latest_capture_per_url(snaps))
+def _newest_pages(pages: DataFrame) -> DataFrame:
+    """Of parsed pages, the newest capture of each; the pages are scanned and parsed once."""
+    pages = staged(pages, "parsed-pages")
+    return pages.join(A.newest_captures(pages).select("page_id"), "page_id", "left_semi")
 
 
 def company_review_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per company: reviews, mean card rating and recommend shares from the newest captures."""
-    return _summary(snapshots_of(spark, root))
+    return A.company_review_summary(X.review_rows(_newest_pages(X.review_pages(snapshots_of(spark, root))), X.CORRECTED))
 
 
 def rating_drift_check(spark: SparkSession, root: str) -> DataFrame:
     """Each company's published overall rating against the mean rating of its review cards."""
-    snaps = snapshots_of(spark, root)
-    overall = X.overall_rating_rows(X.review_state_pages(snaps, first_only=True))
-    return A.rating_drift_check(overall, _summary(snaps))
+    pages = _newest_pages(X.review_pages(snapshots_of(spark, root)))
+    summary = A.company_review_summary(X.review_rows(pages, X.CORRECTED))
+    return A.rating_drift_check(X.overall_rating_rows(pages), summary)
 
 
 def review_volume_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Review cards per company and month of their date, newest capture of each page only."""
-    snaps = snapshots_of(spark, root)
-    cards = X.review_rows(X.review_pages(snaps), X.CORRECTED)
-    return A.review_volume_by_month(cards, A.latest_capture_per_url(snaps))
+    pages = _newest_pages(X.review_pages(snapshots_of(spark, root)))
+    return A.review_volume_by_month(X.review_rows(pages, X.CORRECTED))
 
 
 def review_ratings_by_location(spark: SparkSession, root: str) -> DataFrame:
     """Review cards and mean rating per company and reviewer location, newest captures only."""
-    snaps = snapshots_of(spark, root)
-    cards = X.review_rows(X.review_pages(snaps), X.CORRECTED)
-    return A.review_ratings_by_location(cards, A.latest_capture_per_url(snaps))
+    pages = _newest_pages(X.review_pages(snapshots_of(spark, root)))
+    return A.review_ratings_by_location(X.review_rows(pages, X.CORRECTED))
 
 
 def industry_rating_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -545,8 +562,9 @@ def salary_title_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def salary_pay_amounts(spark: SparkSession, root: str) -> DataFrame:
-    """Salary pay texts as yearly USD amounts, with per-title medians across companies."""
-    return A.salary_pay_amounts(X.extract_company_salaries_corrected(snapshots_of(spark, root)))
+    """Salary pay texts as yearly USD amounts, with per-title medians across companies, newest captures only."""
+    pages = _newest_pages(X.salary_pages(snapshots_of(spark, root)))
+    return A.salary_pay_amounts(X.salary_rows(pages, X.CORRECTED))
 
 
 def benefit_ratings_by_status(spark: SparkSession, root: str) -> DataFrame:
@@ -587,7 +605,8 @@ def extraction_completeness(spark: SparkSession, root: str) -> DataFrame:
                          .select("page_id", "employer_code", F.lit("salaries").alias("section")))
             .unionByName(X.interview_rows(X.section_view(parsed, "interviews"), X.CORRECTED)
                          .select("page_id", "employer_code", F.lit("interviews").alias("section"))))
-    return A.extraction_completeness(declared, rows, A.latest_capture_per_url(snaps))
+    fetched = parsed.filter(F.col("page").isNotNull())
+    return A.extraction_completeness(declared, rows, A.newest_captures(fetched))
 
 
 def diversity_gap(spark: SparkSession, root: str) -> DataFrame:
@@ -608,4 +627,4 @@ def approx_review_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "site", "A", "C", "X", "I", "S", "M", "FS", "annotations",
-    "new_work_dir", "read_table", "read_snapshots", "snapshots_of"}]
+    "new_work_dir", "staged", "route_columns", "of_companies", "read_table", "read_snapshots", "snapshots_of"}]

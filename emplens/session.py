@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,12 +61,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder under the shared root for one job's outputs."""
+    """A fresh, unique folder name under the shared root for one job's outputs; writing creates it."""
     root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/emplens-{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/emplens-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, purpose: str = "staged") -> DataFrame:
+    """``df`` written once as Parquet on the shared storage, so that each use reads only its columns."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from emplens.session import staged
+
 CATALOG_SCHEMA = StructType([
     StructField("company_name", StringType(), True),
     StructField("url", StringType(), True),
@@ -157,6 +159,46 @@ def read_entity_csv(spark: SparkSession, entity: str, root: str) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
+def entity_digest(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Per slug: how many rows there are and a sum of their hashes, which any changed value alters.
+
+    CSV can't tell NULL from an empty string, so they count as equal.
+    """
+    values = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in columns]
+    return rows.groupBy("slug").agg(F.count(F.lit(1)).alias("records"),
+                                    F.sum(F.xxhash64(*values).cast("decimal(28,0)")).alias("digest"))
+
+
+def export_entity_csv(records: DataFrame, entity: str, root: str) -> DataFrame:
+    """Append records as CSV per slug and return ``slug`` and ``records`` of what the files now hold.
+
+    The files are read back and compared with what they held before plus ``records``; a difference
+    in any slug raises ``RuntimeError``.
+    """
+    spark = records.sparkSession
+    headers = ENTITY_HEADERS[entity]
+    expected = entity_digest(records, [c for c, _ in headers])
+    if path_exists(spark, f"{root.rstrip('/')}/{entity}"):
+        before = entity_digest(read_entity_csv(spark, entity, root), [h for _, h in headers])
+        expected = expected.unionByName(before)
+    expected = staged(expected, "export-digest").groupBy("slug").agg(
+        F.sum("records").alias("records"), F.sum("digest").alias("digest"))
+    write_entity_csv(records, entity, root)
+    written = entity_digest(read_entity_csv(spark, entity, root), [h for _, h in headers])
+    theirs = written.select(F.col("slug").alias("_slug"), F.col("records").alias("_records"), F.col("digest").alias("_digest"))
+    different = expected.join(theirs, F.col("slug").eqNullSafe(F.col("_slug")), "full").where(
+        ~(F.col("records").eqNullSafe(F.col("_records")) & F.col("digest").eqNullSafe(F.col("_digest")))).take(5)
+    if different:
+        raise RuntimeError(f"{entity} files differ from the exported rows, for example in {[r['slug'] for r in different]}")
+    return written.select("slug", "records")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 # Reference SQL (DuckDB) for the catalog sinks and the CSV round trip.
 NONEMPTY_URL_CATALOG_SQL = r"""
 SELECT company_name, url, company_info FROM catalog WHERE url IS NOT NULL AND length(url) > 0

@@ -59,7 +59,7 @@ def load_page_snapshots(snapshots: DataFrame, quarantine_path: str | None = None
     checked = conform_snapshots(snapshots).withColumn("problem", snapshot_problem(snapshots))
     if quarantine_path is not None:
         (checked.filter(F.col("problem").isNotNull())
-         .dropDuplicates(["page_id", "url"])
+         .distinct()
          .write.mode("overwrite").parquet(quarantine_path))
     return (checked.filter(F.col("problem").isNull())
             .drop("problem")

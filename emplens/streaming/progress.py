@@ -30,7 +30,7 @@ def section_progress_stream(captures: DataFrame) -> DataFrame:
     shuffle moves outcome flags, not page bodies.
     """
     routed = with_route(captures.select("page_id", "url", "html", "run_id", "fetched_at", "fetch_error"))
-    routed = routed.filter(F.col("section").isin(*S.CRAWL_PROGRESS_SECTIONS)).withColumn(
+    routed = routed.filter(F.col("section").isNotNull() & F.col("employer_code").isNotNull()).withColumn(
         "html", F.when(F.col("fetch_error").isNull(), F.col("html")))
     parsed = parse_pages(routed, "any_outcomes", arg_col="section").dropDuplicates(["page_id"])
     return S.section_progress(S.outcomes_from_parsed(parsed))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 
+import pytest
 from pyspark.sql.types import StringType, StructField, StructType
 
 from emplens.operators import extract as X
@@ -189,7 +190,8 @@ def test_company_progress_stream_restarts_and_counts_late_pages(spark, tmp_path)
     got = sorted(tuple(r) for r in SP.read_company_progress(spark, sink).collect())
     batch = S.crawl_progress(S.classify_page_outcomes(P.snapshots(spark, first + late)))
     assert got == sorted(tuple(r) for r in batch.select("run_id", "employer_code", "status").collect())
-    assert got == [("r1", "E100", 1003)]
+    # No benefits page was captured, so that section counts as done.
+    assert got == [("r1", "E100", 1004)]
 
 
 def test_entity_stream_tables_equal_batch_after_restart(spark, tmp_path):
@@ -215,3 +217,18 @@ def test_entity_stream_tables_equal_batch_after_restart(spark, tmp_path):
         streamed = sorted(tuple(r) for r in SC.read_entity_table(spark, out, entity).collect())
         assert streamed == sorted(tuple(r) for r in job(batch).collect()), entity
         assert streamed, entity
+
+
+def test_an_export_that_differs_from_its_rows_is_rejected(spark, tmp_path, monkeypatch):
+    from emplens.sources import files
+
+    rows = spark.createDataFrame([(1, 0, "acme", "Chef", "$1K", "a\tb", None), (2, 0, "acme", "Cook", "", "x\n\"y\"", " z ")],
+                                 "page_id long, pos int, slug string, job_title string, total_pay string, base string, additional string")
+    target = f"{tmp_path}/out"
+    assert [tuple(r) for r in files.export_entity_csv(rows, "salaries", target).collect()] == [("acme", 2)]
+    assert [tuple(r) for r in files.export_entity_csv(rows, "salaries", target).collect()] == [("acme", 4)]
+    write = files.write_entity_csv
+    # Deliberately damages a value on its way to the files.
+    monkeypatch.setattr(files, "write_entity_csv", lambda df, *a: write(df.replace("Cook", "Book"), *a))
+    with pytest.raises(RuntimeError, match="acme"):
+        files.export_entity_csv(rows, "salaries", target)

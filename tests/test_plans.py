@@ -43,13 +43,14 @@ def test_flagship_has_one_python_pass_and_no_shuffle_below_it(spark, tmp_path):
     assert "FileScan parquet" in below and "html" in below
 
 
-def test_pages_spread_before_the_pass_when_input_has_few_splits(spark, tmp_path):
+def test_a_setting_spreads_pages_before_the_pass(spark, tmp_path):
     snaps = _many_splits(spark, tmp_path).coalesce(1)
-    plan = _plan(X.extract_company_reviews(snaps))
-    assert "Exchange hashpartitioning(page_id" in _below(plan, "MapInArrow")
-    # Copies were dropped inside the pass, so nothing above it shuffles on page_id again.
-    above = plan.split("MapInArrow")[0]
-    assert "hashpartitioning(page_id" not in above
+    assert "Exchange" not in _below(_plan(X.extract_company_reviews(snaps)), "MapInArrow")
+    spark.conf.set("emplens.pages.partitions", "4")
+    try:
+        assert "Exchange RoundRobinPartitioning(4)" in _below(_plan(X.extract_company_reviews(snaps)), "MapInArrow")
+    finally:
+        spark.conf.unset("emplens.pages.partitions")
 
 
 def test_routing_reads_only_ids_and_urls(spark, tmp_path):

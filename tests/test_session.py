@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from emplens.session import checkpoint_root, ensure_checkpoint_dir, new_work_dir
 
 
@@ -12,7 +10,7 @@ def test_work_folders_live_under_the_checkpoint_setting(spark):
     assert root == spark.conf.get("spark.checkpoint.dir")
     first, second = new_work_dir(spark, "job"), new_work_dir(spark, "job")
     assert first != second
-    assert first.startswith(root.rstrip("/") + "/") and os.path.isdir(first)
+    assert first.startswith(root.rstrip("/") + "/")
 
 
 def test_checkpoints_use_the_same_folder(spark):

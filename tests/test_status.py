@@ -122,7 +122,8 @@ def test_section_and_company_status_rules(spark):
     assert corrected == {("r1", "E1"): 999, ("r1", "E2"): -1, (None, "E3"): 999}
     progress = {(r["run_id"], r["employer_code"]): r["status"] for r in S.crawl_progress(outs).collect()}
     # E3 has review pages but no probe capture: the crawler would have aborted.
-    assert progress == {("r1", "E1"): 1003, ("r1", "E2"): -1, (None, "E3"): -1}
+    # E1 has no benefits capture, and a section without pages counts as done.
+    assert progress == {("r1", "E1"): 1004, ("r1", "E2"): -1, (None, "E3"): -1}
 
 
 def test_corrected_status_stops_before_first_failed_section(spark):
@@ -225,7 +226,7 @@ def test_progress_updates_work_status_from_each_companys_latest_run(spark):
     ]
     progress = S.crawl_progress(outcomes(spark, rows))
     runs = {(r["run_id"], r["employer_code"]): r["status"] for r in progress.collect()}
-    assert runs == {("r1", "E1"): 1001, ("r2", "E1"): -1, ("r1", "E9"): 1001}
+    assert runs == {("r1", "E1"): 1004, ("r2", "E1"): -1, ("r1", "E9"): 1004}
     ws = spark.createDataFrame([
         ("a", "Acme", "https://www.jobreviews.example/Overview/Working-at-Acme-EI_IE1.11,15.htm", 1),
         ("b", "Bolt", "https://www.jobreviews.example/Overview/Working-at-Bolt-EI_IE2.11,15.htm", 0),
