@@ -19,8 +19,11 @@ from emplens.operators import catalog as C
 from emplens.operators import extract as X
 from emplens.operators import inventory as I
 from emplens.operators import status as S
+from emplens.operators.routing import route_columns
 from emplens.operators.routing import route_pages as _route_pages
+from emplens.operators import history as H
 from emplens.plans import merge as M
+from emplens.plans.standing import load_crawl_runs, process_pending_companies, seed_work_queue
 from emplens.session import new_work_dir, read_table, staged
 from emplens.sources import files as FS
 from emplens.sources.snapshots import load_page_snapshots as _load_page_snapshots
@@ -625,6 +628,34 @@ def approx_review_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return A.approx_review_length_quantiles(X.extract_company_reviews(snapshots_of(spark, root)))
 
 
+def company_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per company, the status it reached in each crawl run and the run that first completed it."""
+    return H.company_status_history(company_status(spark, root), run_summary(spark, root))
+
+
+def company_rating_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per company, the periods in which its published overall rating stayed the same."""
+    return H.company_rating_history(X.overall_rating_rows(X.review_state_pages(snapshots_of(spark, root), first_only=True)))
+
+
+def track_reviews_across_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct review of a company once, with its first and last sighting."""
+    pages = X.review_pages(snapshots_of(spark, root)).filter(F.col("page.parse_error").isNull())
+    cards = pages.select("page_id", "employer_code", "fetched_at", F.explode("page.cards").alias("card"))
+    return H.distinct_reviews(cards.select("page_id", "employer_code", "fetched_at", *[F.col(f"card.{f}").alias(f) for f in H.CARD_FIELDS]))
+
+
+def distinctive_complaints(spark: SparkSession, root: str) -> DataFrame:
+    """Per company, the ten words that most set its reviewers' complaints apart from those about others."""
+    pages = _newest_pages(X.review_pages(snapshots_of(spark, root))).filter(F.col("page.parse_error").isNull())
+    return H.distinctive_words(pages.select("employer_code", F.explode("page.cards").alias("card")).select("employer_code", "card.con"))
+
+
+def review_rating_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each sub-rating goes along with the overall rating that reviewers give."""
+    return H.rating_drivers(X.review_rows(_newest_pages(X.review_pages(snapshots_of(spark, root))), X.CORRECTED))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "site", "A", "C", "X", "I", "S", "M", "FS", "annotations",
+    "DataFrame", "SparkSession", "F", "site", "A", "C", "X", "I", "S", "H", "M", "FS", "annotations",
     "new_work_dir", "staged", "route_columns", "of_companies", "read_table", "read_snapshots", "snapshots_of"}]
