@@ -323,13 +323,13 @@ def resolve_companies(spark: SparkSession, root: str, limit: int | None = None)
 def unresolved_companies(spark: SparkSession, root: str) -> DataFrame:
     """The retry list; the parsed lookups feed both the resolution and the attempt counts."""
     names, lookups = _names_and_lookups(spark, root)
-    return C.unresolved_companies(names, lookups.cache())
+    return C.unresolved_companies(names, staged(lookups, "lookups"))
 
 
 def build_company_catalog(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Resolve index names to lookups, overwrite the catalog output and write the retry list."""
     names, lookups = _names_and_lookups(spark, root)
-    lookups = lookups.cache()
+    lookups = staged(lookups, "lookups")
     resolved = C.resolve_companies(names, lookups).select("seq", "company_name", "url", "company_info")
     out = _folder(spark, target, "build-catalog")
     resolved.write.mode("overwrite").parquet(f"{out}/resolved")
@@ -380,9 +380,9 @@ def expand_page_urls(spark: SparkSession, root: str) -> DataFrame:
     return I.expand_page_urls(snapshots_of(spark, root))
 
 
-def missing_directory_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Directory listing pages with no capture that shows the listing, to fetch again."""
-    return I.missing_directory_pages(snapshots_of(spark, root))
+def missing_directory_pages(spark: SparkSession, root: str, pages: int = I.DIRECTORY_PAGES) -> DataFrame:
+    """Directory listing pages 1 to ``pages`` with no capture that shows the listing, to fetch again."""
+    return I.missing_directory_pages(snapshots_of(spark, root), pages)
 
 
 def expand_benefit_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -474,7 +474,7 @@ def company_status_corrected(spark: SparkSession, root: str) -> DataFrame:
 def track_company_progress(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Crawl status per run and company, with the work-status table updated to each
     company's latest run and written as a new version."""
-    progress = S.crawl_progress(S.classify_page_outcomes(snapshots_of(spark, root))).cache()
+    progress = staged(S.crawl_progress(S.classify_page_outcomes(snapshots_of(spark, root))), "progress")
     updated = S.update_work_status_from_progress(_table(spark, root, "work_status"), progress)
     M.write_table_version(updated, _folder(spark, target, "work-status"))
     return progress.select("run_id", "employer_code", "status")
