@@ -84,7 +84,7 @@ def _sketch(hashes: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``same`` (equal for equal sets) and ``sketch`` of each document with a word or without."""
+    """``doc_id``, ``n_shingles``, ``same`` (equal for equal sets) and ``sketch`` of every document; without words there is no sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(width)
