@@ -20,7 +20,7 @@ WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACED_CHUNKS = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 
 #: Chunks remembered by one worker, about 150 bytes each.
-MAX_CHUNKS = 900_000
+MAX_CHUNKS = 500_000
 
 
 def _byte_letters() -> dict[int, str]:
