@@ -52,3 +52,16 @@ def test_recall_on_vectors_without_structure(spark):
     found = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(df, F.col("vec_id") % 100 == 0, window=400).collect()}
     expected = {(q, v) for q, _, v, _ in brute_force(np.arange(6000), vectors.astype(float), range(0, 6000, 100), 10)}
     assert len(found & expected) >= 0.9 * len(expected)
+
+
+def test_recall_in_a_tight_group_larger_than_the_window(spark):
+    """A third of the table lies within a thousandth of the others' spread, in an order unrelated to the ids."""
+    chance = np.random.default_rng(6)
+    vectors = chance.normal(size=(9000, 16))
+    group = np.arange(0, 9000, 3)
+    vectors[group] = vectors[0] + 1e-3 * chance.normal(size=(3000, 16))
+    vectors = vectors.astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(df, F.col("vec_id") % 150 == 0, window=200).collect()}
+    expected = {(q, v) for q, _, v, _ in brute_force(np.arange(9000), vectors.astype(float), range(0, 9000, 150), 10)}
+    assert len(found & expected) >= 0.9 * len(expected)
