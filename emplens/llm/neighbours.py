@@ -24,8 +24,10 @@ CURVES = 32
 DIMENSIONS, BITS = 12, 24
 #: Standard deviations from the centre to the edge of the grid.
 REACH = 24
-#: Rows around a query that each curve compares it with.
+#: Rows around a query that each curve compares it with, at least.
 WINDOW = 2000
+#: In large tables the window is this share of the rows: vectors without structure need nearly as much at any size.
+WINDOW_SHARE = 0.01
 #: Scales and blocks are fitted on at most so many vectors.
 FITTED_VECTORS = 10_000
 #: Rows of a block at most, about.
@@ -95,10 +97,11 @@ def usable(vector: Column) -> Column:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = CURVES,
-                       window: int = WINDOW) -> DataFrame:
+                       window: int | None = None) -> DataFrame:
     """The ``k`` nearest vectors found for each query among all rows (``vec_id``, ``embedding``) but itself.
 
-    ``is_query`` is a condition on ``vec_id``. Each of ``curves`` compares a query with about ``window`` rows or more. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
+    ``is_query`` is a condition on ``vec_id``. Each of ``curves`` compares a query with about ``window`` rows or more;
+    without ``window``, their number follows from the size of the table. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
     Euclidean distance in double precision; equal distances are ordered by ``vec_id``. Unusable
     vectors take no part, nor do those whose length is not the most common one. A table without
     usable vectors gives an empty result.
@@ -114,6 +117,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves
     rows = rows.where(F.size("embedding") == width)
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FITTED_VECTORS).select("embedding").toArrow()
     fitted = Curves(np.unique(np.array(sample.column(0).to_pylist(), np.float64), axis=0), curves)
+    window = window or max(WINDOW, int(count * WINDOW_SHARE))
     blocks, reach = max(1, count // min(window, BLOCK_ROWS)), min(0.5, window / count / 2)
 
     # Of equal vectors, the k + 1 smallest ids are all that any query can need, and one query asks for all.

@@ -1,6 +1,7 @@
 """Neighbours found along curves against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +66,12 @@ def test_recall_in_a_tight_group_larger_than_the_window(spark):
     found = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(df, F.col("vec_id") % 150 == 0, window=200).collect()}
     expected = {(q, v) for q, _, v, _ in brute_force(np.arange(9000), vectors.astype(float), range(0, 9000, 150), 10)}
     assert len(found & expected) >= 0.9 * len(expected)
+
+
+def test_the_window_grows_with_the_table(spark):
+    """Few curves over a table two hundred times larger than the least window still find most neighbours."""
+    vectors = np.random.default_rng(8).normal(size=(400_000, 16)).astype(np.float32)
+    table = pa.table({"vec_id": np.arange(400_000), "embedding": pa.FixedSizeListArray.from_arrays(vectors.ravel(), 16).cast(pa.list_(pa.float32()))})
+    found = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(spark.createDataFrame(table), F.col("vec_id") % 10_000 == 0, curves=8).collect()}
+    expected = {(q, v) for q, _, v, _ in brute_force(np.arange(400_000), vectors.astype(float), range(0, 400_000, 10_000), 10)}
+    assert len(found & expected) >= 0.9 * len(expected)
