@@ -8,7 +8,8 @@ compared exhaustively by sketch. Independent trees find what one misses: a pair
 threshold is lost with a probability of a few in a million.
 
 Documents whose sketches are linked form candidate clusters, which then meet once with their
-full shingle sets: only links confirmed on these count.
+full shingle sets: only links confirmed on these count. What a large cluster leaves unlinked is
+divided further by the rare shingles that similar sets must share, and meets in bounded blocks.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ MAX_SPLITS = 4
 BLOCK_DOCUMENTS = 3000
 #: Documents of a large cluster that every one of its blocks holds.
 PIVOTS = 16
+#: Documents of large clusters that tell which shingles are common there.
+SAMPLED_DOCUMENTS = 1000
 #: How far below the threshold (in hundredths) a sketch may estimate the similarity of candidates.
 MARGIN = 20
 
@@ -224,6 +227,70 @@ def confirmed_links(docs: DataFrame, placed: DataFrame, width: int, least_simila
             .groupBy("cluster", "block").applyInArrow(compare, "a bigint, b bigint"))
 
 
+def rare_shingle_links(docs: DataFrame, grouped: DataFrame, width: int, least_similarity: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all components with documents that may be similar enough.
+
+    ``grouped`` has ``doc_id``, ``cluster`` and ``component``. With all shingles in one order, the first one that two
+    similar sets share lies near the start of both: within the part that the larger set may lack, and
+    within an even shorter part of the smaller set. Rare shingles come first, so pages that only have a
+    template in common are not linked. The order is free, so a sample is enough to tell what is rare.
+    """
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = Shingles(width)
+        for batch in batches:
+            for text in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array(shingles(text.as_py()).view(np.int64))], names=["shingle"])
+
+    texts = docs.join(grouped, "doc_id").select("text", "cluster", "component")
+    sample = grouped.orderBy(F.xxhash64("doc_id", F.lit(2)), "doc_id").limit(SAMPLED_DOCUMENTS).select("doc_id")
+    counts = (docs.join(F.broadcast(sample), "doc_id").select("text").mapInArrow(shingled, "shingle bigint")
+              .groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").toArrow())
+    common, times = counts["shingle"].to_numpy().view(np.uint64), counts["n"].to_numpy()
+    by_hash = np.argsort(common)
+    common, times = np.append(common[by_hash], np.uint64(2**64 - 1)), np.append(times[by_hash], 0)
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = Shingles(width)
+        for batch in batches:
+            for text, cluster, component in zip(*batch.columns):
+                hashes = shingles(text.as_py())
+                place, size = np.searchsorted(common, hashes), len(hashes)
+                rarest_first = hashes[np.lexsort((hashes, np.where(common[place] == hashes, times[place], 0)))]
+                as_larger = size + 1 - -(-least_similarity * size // 100)
+                as_smaller = size + 1 - -(-2 * least_similarity * size // (100 + least_similarity))
+                # Only documents of one cluster can be linked.
+                own = _mix(rarest_first[:as_larger] ^ _mix(np.array([cluster.as_py()], np.int64).view(np.uint64)))
+                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(np.full(len(own), component.as_py())),
+                                                  pa.array(np.arange(len(own)) < as_smaller)], names=["shingle", "component", "smaller"])
+
+    first = kept(texts.mapInArrow(first_shingles, "shingle bigint, component bigint, smaller boolean")
+                 .groupBy("shingle", "component").agg(F.max("smaller").alias("smaller")))
+    shared = (first.groupBy("shingle").agg(F.min("component").alias("b"), F.max("smaller").alias("smaller"), F.count("*").alias("n"))
+              .where("smaller and n > 1").select("shingle", "b"))
+    return first.join(shared, "shingle").select(F.col("component").alias("a"), "b")
+
+
+def bounded_blocks(grouped: DataFrame, block_documents: int) -> DataFrame:
+    """``blocks`` of about ``block_documents`` at most, in which all documents of different components of a cluster meet.
+
+    ``grouped`` has ``doc_id``, ``cluster`` and ``component``. Documents of the largest component need not meet each other.
+    """
+    main = (grouped.groupBy("cluster", "component").agg(F.count("*").alias("n"))
+            .groupBy("cluster").agg(F.max_by("component", "n").alias("main"), F.sum("n").alias("documents"), F.max("n").alias("linked")))
+    # A block joins one part of the documents outside the main component with one part of the whole cluster.
+    parts = lambda documents: F.when(F.col("documents") <= block_documents, 1).otherwise(
+        F.greatest(F.lit(1), F.ceil(2 * documents / block_documents))).cast("int")
+    part = lambda seed, of: F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col(of)).cast("int")
+    placed = (grouped.join(main, "cluster").withColumns({"outer": parts(F.col("documents") - F.col("linked")), "all": parts(F.col("documents"))})
+              .withColumns({"own_outer": part(3, "outer"), "own": part(4, "all")}))
+    blocks_with = lambda last: F.transform(F.sequence(F.lit(0), last), lambda outer: outer * F.col("all") + F.col("own"))
+    outside = F.array_union(
+        F.transform(F.sequence(F.lit(0), F.col("all") - 1), lambda own: F.col("own_outer") * F.col("all") + own), blocks_with(F.col("own_outer")))
+    return placed.select("doc_id", "cluster", F.when(
+        F.col("component") == F.col("main"), blocks_with(F.col("outer") - 1)).otherwise(outside).alias("blocks"))
+
+
 def near_copies(docs: DataFrame, width: int = 5, least_similarity: int = 80, node_documents: int = NODE_DOCUMENTS,
                 block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
     """Group documents (``doc_id``, ``text``) connected by near copies.
@@ -252,13 +319,12 @@ def near_copies(docs: DataFrame, width: int = 5, least_similarity: int = 80, nod
     links = kept(confirmed_links(docs, placed, width, least_similarity))
     groups = kept(connected_components(links))
     if not members.where("blocks > 1").isEmpty():
-        # In a cluster of several blocks, what isn't in its main group yet meets every block.
-        grouped = members.where("blocks > 1").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id"))
-        main = (grouped.groupBy("cluster", "component").agg(F.count("*").alias("n"))
-                .groupBy("cluster").agg(F.max_by("component", "n").alias("main")))
-        again = grouped.join(main, "cluster").select(
-            "doc_id", "cluster", F.when(F.col("component") == F.col("main"), own_block).otherwise(all_blocks).alias("blocks"))
+        # Of a cluster of several blocks, what may be linked but isn't yet meets again.
+        grouped = kept(members.where("blocks > 1").select("doc_id", "cluster").join(
+            groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+        narrower = connected_components(rare_shingle_links(docs, grouped, width, least_similarity)).select(
+            F.col("node").alias("component"), F.col("component").alias("cluster"))
+        again = bounded_blocks(grouped.drop("cluster").join(narrower, "component"), block_documents)
         groups = connected_components(links.unionByName(confirmed_links(docs, again, width, least_similarity)))
 
     return (sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("same")).alias("same"))

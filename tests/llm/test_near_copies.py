@@ -4,7 +4,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from emplens.llm import near_copies as module
 from emplens.llm.near_copies import near_copies
 from tests.test_components import plain_components
 
@@ -58,3 +60,23 @@ def test_groups_equal_brute_force(spark, width, least, nodes, blocks):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("own_words", [15, 8])
+def test_pages_of_one_template_meet_in_bounded_blocks(spark, monkeypatch, own_words):
+    """Pages too different to be linked, but similar enough for candidates; with fewer own words some are near the threshold."""
+    chance, sizes, confirmed = random.Random(5), [], module.confirmed_links
+
+    def measured(docs, placed, *rest):
+        blocks = placed.select("cluster", F.explode("blocks").alias("block")).groupBy("cluster", "block").count()
+        sizes.append(blocks.agg(F.max("count")).first()[0] or 0)
+        return confirmed(docs, placed, *rest)
+
+    monkeypatch.setattr(module, "confirmed_links", measured)
+    template = [f"t{i}" for i in range(100)]
+    texts = {i: " ".join(template + [f"u{chance.random()}" for _ in range(own_words + i % 3)]) for i in range(300)}
+    texts |= {300 + i: texts[i] + " end" for i in range(0, 40, 4)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = near_copies(df, 5, 80, block_documents=50).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == brute_force(texts, 5, 80)
+    assert len(sizes) == 2 and max(sizes) <= 100
