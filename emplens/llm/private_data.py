@@ -1,8 +1,8 @@
 """Finding and masking personal data in documents with built-in column expressions.
 
 Regular expressions propose spans. Checksums confirm card numbers (Luhn) and bank accounts
-(mod 97), and words just before a span raise the score of patterns that prove little alone,
-such as a row of digits after "phone" or a random string after "password".
+(mod 97), and words near a span raise the score of patterns that prove little alone, such as
+a row of digits near "phone" or a random string after "password".
 
 Patterns use possessive repetition throughout: it matches the same text here, takes time in
 proportion to the text, and needs no stack however long a match is.
@@ -20,8 +20,12 @@ from emplens.llm.tables import documents
 
 #: A span is personal data from this score on.
 LEAST_SCORE = 0.5
-#: Characters before a span that are searched for context words.
-CONTEXT_CHARS = 24
+#: Characters just before a span that are searched for its label.
+LABEL_CHARS = 24
+#: Characters on each side of a span, or of the list it stands in, that are searched for words near it.
+NEARBY_CHARS = 80
+#: What may stand between the items of a list.
+_BETWEEN_ITEMS = r"(?i)^[^\p{L}]{0,16}+(?:(?:and|or)[^\p{L}]{1,8}+)?$"
 
 
 def _digits(found: Column) -> Column:
@@ -60,7 +64,8 @@ class Kind:
     hint: str
     valid: Callable[[Column], Column] = lambda found: F.lit(True)
     score: float = 1.0
-    context: str = ""
+    label: str = ""
+    nearby: str = ""
 
 
 #: In the order in which spans with the same start are listed.
@@ -73,31 +78,54 @@ KINDS = (
          "[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", _mod_97),
     Kind("key", r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])", "AKIA"),
     Kind("secret", r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+",
-         r"(?i)passw|token|secret|api.?key", score=0.2, context=r"(?:passw(?:or)?d|pwd|token|secret|api.?key)\W{1,4}$"),
+         r"(?i)passw|token|secret|api.?key", score=0.2, label=r"(?:passw(?:or)?d|pwd|token|secret|api.?key)\W{1,4}$"),
     Kind("social", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]{3}-[0-9]{2}-[0-9]{4}",
-         score=0.3, context=r"\b(?:ssn|social security)\b"),
+         score=0.3, nearby=r"ssns?|social[^a-z]+security"),
     Kind("local_phone", r"(?<![0-9+(-])\(?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}(?![0-9-])",
-         "[0-9]{3}[ .-][0-9]{4}", score=0.3, context=r"\b(?:tel|phone|call|fax|mobile|cell)\b"),
+         "[0-9]{3}[ .-][0-9]{4}", score=0.3, nearby="tel|(?:tele|cell|mobile|smart)?phones?|call|fax|mobile|cell|cellular"),
 )
 #: Kinds whose spans every caller can count on.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def _nearby(between: Column) -> Column:
+    """The lower-case text around each match, given what lies between matches; items of one list share what surrounds the list."""
+    gaps = F.transform(between, lambda gap: F.when(gap.rlike(_BETWEEN_ITEMS), " ").otherwise(F.concat(F.lit(" "), F.lower(gap), F.lit(" "))))
+    start, width = F.array(F.lit(" ")), F.lit(NEARBY_CHARS)
+    before = F.aggregate(gaps, start, lambda done, gap: F.concat(
+        done, F.array(F.right(F.concat(F.element_at(done, -1), gap), width))))
+    after = F.aggregate(F.reverse(gaps), start, lambda done, gap: F.concat(
+        done, F.array(F.left(F.concat(gap, F.element_at(done, -1)), width))))
+    # Both begin with what lies outside the text, so the second entries belong to the first match.
+    return F.slice(F.zip_with(before, F.reverse(after), lambda a, b: F.concat(a, b)), F.lit(2), F.size(between) - 1)
+
+
 def _spans(text: Column, order: int, kind: Kind) -> Column:
     """The confirmed matches of one kind: start, place of the kind, name and end, in code points."""
     between, found = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    items = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    near = _nearby(between) if kind.nearby else F.array().cast("array<string>")
     # The text alternates between what no match covers and matches, so lengths add up to places.
     placed = F.aggregate(
-        F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match"))),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,match:string,before:string>>").alias("all")),
+        F.zip_with(items, near, lambda item, words: item.withField("nearby", words)),
+        F.struct(F.lit(0).alias("at"), F.lit("").alias("last"),
+                 F.array().cast("array<struct<start:int,match:string,before:string,nearby:string>>").alias("all")),
         lambda done, item: F.struct(
-            (done["at"] + F.length(item["gap"]) + F.length(item["match"])).alias("at"),
+            (done["at"] + F.length(item["gap"]) + F.length(item["match"])).alias("at"), item["match"].alias("last"),
             F.concat(done["all"], F.array(F.struct(
                 (done["at"] + F.length(item["gap"])).alias("start"), item["match"].alias("match"),
-                F.lower(F.right(item["gap"], F.lit(CONTEXT_CHARS))).alias("before")))).alias("all")),
+                F.lower(F.right(F.concat(done["last"], item["gap"]), F.lit(LABEL_CHARS))).alias("before"),
+                item["nearby"].alias("nearby")))).alias("all")),
         lambda done: done["all"])
-    score = lambda span: F.lit(kind.score) + (
-        F.when(span["before"].rlike(kind.context), 0.5).otherwise(0.0) if kind.context else F.lit(0.0))
+
+    def score(span: Column) -> Column:
+        told = F.lit(False)
+        if kind.label:
+            told = span["before"].rlike(kind.label)
+        if kind.nearby:
+            told = told | span["nearby"].rlike(f"[^a-z](?:{kind.nearby})[^a-z]")
+        return F.lit(kind.score) + F.when(told, 0.5).otherwise(0.0)
+
     confirmed = F.filter(placed, lambda span: kind.valid(span["match"]) & (score(span) >= LEAST_SCORE))
     spans = F.transform(confirmed, lambda span: F.struct(
         span["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind.name).alias("kind"),
