@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emplens.llm.tables import with_package
+from emplens.llm.tables import kept, with_package
 from emplens.session import read_table
 
 CURVES = 32
@@ -102,7 +102,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves
 
     ``is_query`` is a condition on ``vec_id``. Each of ``curves`` compares a query with about ``window`` rows or more;
     without ``window``, their number follows from the size of the table. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
-    Euclidean distance in double precision; equal distances are ordered by ``vec_id``. Unusable
+    Euclidean distance in double precision; equal distances are ordered by ``vec_id``. Rows repeating a ``vec_id`` are
+    one, with the smallest of their vectors if they differ. Unusable
     vectors take no part, nor do those whose length is not the most common one. A table without
     usable vectors gives an empty result.
     """
@@ -110,6 +111,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves
     spark = vectors.sparkSession
     rows = (vectors.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
             .where("vec_id is not null").where(usable(F.col("embedding"))))
+    rows = kept(rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
     lengths = rows.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").take(1)
     if not lengths:
         return spark.createDataFrame([], schema).selectExpr("query_id", "cast(null as int) rank", "vec_id", "score")

@@ -39,6 +39,15 @@ def test_small_tables_are_searched_exactly(spark):
     assert np.allclose([g[3] for g in got], [e[3] for e in expected], rtol=1e-12)
 
 
+def test_repeated_rows_count_once(spark):
+    chance = np.random.default_rng(4)
+    rows = [(i, chance.normal(size=4).astype(np.float32).tolist()) for i in range(31)]
+    schema = "vec_id long, embedding array<float>"
+    once = nearest_neighbours(spark.createDataFrame(rows, schema), F.col("vec_id") % 10 == 0)
+    repeated = nearest_neighbours(spark.createDataFrame(rows + rows[:1] + rows[5:6] * 12, schema), F.col("vec_id") % 10 == 0)
+    assert once.count() == 40 and sorted(map(tuple, repeated.collect())) == sorted(map(tuple, once.collect()))
+
+
 def test_few_and_no_candidates(spark):
     schema = "vec_id long, embedding array<float>"
     df = spark.createDataFrame([(0, [1.0, 0.0]), (7, [0.0, 1.0])], schema)
