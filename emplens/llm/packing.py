@@ -4,8 +4,8 @@ Packing is bulk-synchronous. Documents are dealt by hash to shards that each see
 mix of lengths. In every round a shard sorts its documents and the gaps of its sequences by
 size, one sweep finds for each gap the largest document that fits, gaps that want the same
 document take successive ones by rank, and the gaps shrink; rounds repeat until nothing is
-left. What a shard leaves in poorly filled sequences goes on to the next superstep, which
-packs the remainders of many shards together, until one shard packs the last of them.
+left. What shards leave in poorly filled sequences goes on to the next superstep, which deals it
+to as few new shards as can hold it, until one shard packs the last or no sequence is saved.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Pieces packed by one task; larger shards fill no better, smaller ones leave more for the next superstep.
 SHARD_PIECES = 100_000
-#: Remainders of so many shards are packed together in the next superstep.
-SHARDS_MERGED = 64
+#: Later supersteps, which have the remainders, pack so many times as many pieces in a task.
+REMAINDER_SHARDS = 8
 
 _PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -106,28 +106,30 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
     """
     columns = pieces.columns
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long").add("gap", "long")
-    shards = -(-pieces.count() // shard_pieces)
     waiting, placed, superstep = pieces, [], 0
-    while shards:
-        first_id = superstep << 56
+    count, sequences = pieces.count(), float("inf")
+    while count:
+        first_id, shards = superstep << 56, -(-count // (shard_pieces * (REMAINDER_SHARDS if superstep else 1)))
 
         def pack(shard: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+            # In whatever order rows arrive, a task that runs again must place them alike.
+            rows = rows.sort_values(["doc_id", "piece", "length"])
             sequence, offset = best_fit(rows["length"].to_numpy(), capacity)
             used = np.bincount(sequence, weights=rows["length"])
             return rows[columns].assign(sequence_id=first_id + (int(shard[0]) << 32) + sequence, offset=offset,
                                         gap=capacity - used[sequence].astype(np.int64))
 
         shard = F.pmod(F.xxhash64("doc_id", "piece", F.lit(superstep)), F.lit(shards))
-        packed = waiting.withColumn("shard", shard).groupBy("shard").applyInPandas(pack, schema)
-        if shards == 1:
-            placed.append(packed)
-            break
-        packed = kept(packed)
+        packed = kept(waiting.withColumn("shard", shard).groupBy("shard").applyInPandas(pack, schema))
         # Sequences with a hundredth or more left open are packed again with those of other shards.
         open_again = F.col("gap") * 100 >= capacity
+        first = F.col("offset") == 0
+        made, left, count = packed.agg(F.count_if(first), F.count_if(first & open_again), F.count_if(open_again)).first()
+        if shards == 1 or made >= sequences:
+            placed.append(packed)
+            break
         placed.append(packed.where(~open_again))
-        waiting = packed.where(open_again).select(columns)
-        shards, superstep = -(-shards // SHARDS_MERGED), superstep + 1
+        waiting, sequences, superstep = packed.where(open_again).select(columns), left, superstep + 1
     if not placed:
         return pieces.sparkSession.createDataFrame([], schema).drop("gap")
     result = placed[0]
@@ -144,12 +146,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOK
     return pack_pieces(kept(token_pieces(docs, tokenizer, capacity)), capacity)
 
 
-def packed_tokens(docs: DataFrame, places: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
-    """The token ids of every placed piece: ``sequence_id``, ``offset``, ``doc_id``, ``piece`` and ``ids``.
+def packed_tokens(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+    """Pack documents (``doc_id``, ``text``) and return the token ids of every placed piece.
 
-    ``places`` is what ``pack_documents`` returned for ``docs``, whose ``doc_id`` values must be unique. Encoding
-    again costs less than carrying all ids through the packing.
+    Columns are ``sequence_id``, ``offset``, ``doc_id``, ``piece`` and ``ids``. Every row of ``docs`` is packed once, rows without an id
+    and repeated ones included. Encoding again costs less than carrying all ids through the packing.
     """
+    # Rows alike in id and text have one key: they are encoded once and fill the places of all of them.
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    places = pack_documents(keyed.select(F.col("key").alias("doc_id"), "text"), tokenizer, capacity)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
@@ -171,8 +176,8 @@ def packed_tokens(docs: DataFrame, places: DataFrame, tokenizer: str, end_id: in
             if rows:
                 yield batch_of(rows)
 
-    pieces = places.groupBy("doc_id").agg(F.collect_list(F.struct("piece", "start", "length", "sequence_id", "offset")).alias("pieces"))
-    return with_package(docs).select("doc_id", "text").join(pieces, "doc_id").select("doc_id", "text", "pieces").mapInArrow(
+    pieces = places.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(F.struct("piece", "start", "length", "sequence_id", "offset")).alias("pieces"))
+    return with_package(keyed).dropDuplicates(["key"]).join(pieces, "key").select("doc_id", "text", "pieces").mapInArrow(
         encode, "sequence_id bigint, offset bigint, doc_id bigint, piece int, ids array<int>")
 
 

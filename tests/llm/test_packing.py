@@ -52,11 +52,35 @@ def test_documents_are_packed_whole_and_tightly(spark, path):
     places = pack_documents(df, path, 256)
     assert _check(places.collect(), ids, 256) <= 1 + -(-sum(map(len, ids.values())) // 256)
     tokens = defaultdict(list)
-    for r in packed_tokens(df, places, path).orderBy("doc_id", "piece").collect():
+    for r in packed_tokens(df, path, 256).orderBy("doc_id", "piece").collect():
         tokens[r["doc_id"]] += r["ids"]
     assert tokens == ids
 
 
+def test_rows_without_an_id_and_repeated_ones_are_packed_once_each(spark, path):
+    rows = [(None, "x"), (None, "été été"), (7, "Word, x"), (7, "Word, x"), (7, "1984"), (8, None), (8, None), (9, "x " * 400)]
+    packed = packed_tokens(spark.createDataFrame(rows, "doc_id long, text string"), path, 256).collect()
+    tokenizer = Tokenizer.from_file(path)
+    expected = []
+    for doc_id, text in rows:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
+        expected += [(doc_id, at // 256, ids[at:at + 256]) for at in range(0, len(ids), 256)]
+    assert sorted(((r["doc_id"], r["piece"], r["ids"]) for r in packed), key=str) == sorted(expected, key=str)
+    assert len({(r["sequence_id"], r["offset"]) for r in packed}) == len(expected)
+
+
+def test_documents_of_half_a_sequence_or_more_never_gather_in_one_task(spark):
+    """No two of them fit together, so packing again saves nothing and has to stop."""
+    chance = random.Random(9)
+    rows = [(i, 0, chance.randint(2100, 4000)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "doc_id long, piece int, length long")
+    packed = pack_pieces(df.checkpoint(), 4096, shard_pieces=100).collect()
+    assert len(packed) == len({r["sequence_id"] for r in packed}) == 6000
+    assert np.unique([r["sequence_id"] >> 32 for r in packed], return_counts=True)[1].max() < 1000
+    backwards = pack_pieces(df.orderBy("length").checkpoint(), 4096, shard_pieces=100).collect()
+    assert sorted(map(tuple, packed)) == sorted(map(tuple, backwards))
+
+
 def test_many_small_shards_are_merged_until_all_is_placed(spark, path):
     texts, tokenizer = _texts(), Tokenizer.from_file(path)
     ids = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for i, t in texts.items()}
