@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from emplens.llm.near_copies import Shingles
 from emplens.llm.tables import documents, kept, with_package
 from emplens.operators.components import connected_components
+from emplens.session import staged
 
 #: Hashes below this belong to the quarter of all n-grams that is counted first.
 FIRST_PART = np.uint64(2**62)
@@ -56,9 +57,9 @@ def ngram_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def ngram_rows(docs: DataFrame, width: int, first_part: bool = False) -> DataFrame:
-    """One row per n-gram of each document: ``ngram``, ``size`` of its set, and ``print`` or, if ``docs`` names it, ``doc_id``.
+    """One row per n-gram of each document (``doc_id``, ``text``, and the ``print`` that its set must have to count): ``ngram``, ``doc_id``, ``size``.
 
-    ``docs`` has ``text`` and, with ``doc_id``, the ``print`` that its set must have to count.
+    Of the first part only, rows hold ``ngram`` and ``print``, and ``docs`` needs nothing but ``text``.
     """
     named = not first_part
 
@@ -77,12 +78,13 @@ def ngram_rows(docs: DataFrame, width: int, first_part: bool = False) -> DataFra
                     sizes.append(len(hashes))
                 if found:
                     times = list(map(len, found))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(np.array(keys, np.int64), times)),
-                         pa.array(np.repeat(np.array(sizes, np.int32), times))], names=["ngram", key, "size"])
+                    columns = [np.concatenate(found).view(np.int64), np.repeat(np.array(keys, np.int64), times),
+                               np.repeat(np.array(sizes, np.int32), times)]
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns[:len(names)])), names=names)
 
-    key = "doc_id" if named else "print"
-    return docs.select("text", *(["doc_id", "print"] if named else [])).mapInArrow(run, f"ngram bigint, {key} bigint, size int")
+    names = ["ngram", "doc_id", "size"] if named else ["ngram", "print"]
+    return docs.select("text", *(["doc_id", "print"] if named else [])).mapInArrow(
+        run, "ngram bigint, doc_id bigint, size int" if named else "ngram bigint, print bigint")
 
 
 def _allowed(size: Column, least: int) -> Column:
@@ -97,10 +99,11 @@ def rare_first_profiles(docs: DataFrame, sets: DataFrame, width: int, least: int
     that no other document here has; they come first) and ``shared``, the others in order.
     """
     owned = (ngram_rows(docs, width, first_part=True).groupBy("ngram")
-             .agg(F.min("print").alias("print"), F.max("print").alias("other"), F.max("size").alias("size")).where("print = other")
-             .groupBy("print", "size").agg(F.count("*").alias("own")).where(F.col("own") > _allowed(F.col("size"), least)))
-    left = kept(sets.join(owned, ["print", "size"], "left_anti"))
-    rows = kept(ngram_rows(docs.join(left.select("doc_id", "print"), "doc_id"), width))
+             .agg(F.min("print").alias("print"), F.max("print").alias("other")).where("print = other")
+             .groupBy("print").agg(F.count("*").alias("own")))
+    left = kept(sets.join(owned, "print", "left").where(F.coalesce("own", F.lit(0)) <= _allowed(F.col("size"), least)))
+    # Parquet holds these narrow rows in far less space than a checkpoint.
+    rows = staged(ngram_rows(docs.join(left.select("doc_id", "print"), "doc_id"), width), "ngrams")
     times = rows.groupBy("ngram").agg(F.count("*").alias("times")).where("times > 1")
     # A document's own n-grams are few, so its row stays as small as its text.
     shared = rows.join(times, "ngram").groupBy("doc_id", "size").agg(F.sort_array(F.collect_set(F.struct("times", "ngram"))).alias("shared"))
