@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emplens.llm.near_copies import near_copies
-from emplens.llm.packing import pack_documents, packed_tokens
+from emplens.llm.packing import packed_tokens
 from emplens.llm.private_data import mask_private_data
 from emplens.llm.quality import keep_good_documents, trusted_ids
 from emplens.llm.tables import documents, tokenizer_path
@@ -36,8 +36,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' token ids into training sequences."""
-    tokenizer = tokenizer_path("word_bpe_49k.json")
-    return packed_tokens(docs, pack_documents(docs, tokenizer), tokenizer)
+    return packed_tokens(docs, tokenizer_path("word_bpe_49k.json"))
 
 
 STAGES = [
