@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emplens.session import staged
 from emplens.operators.routing import path_of, succeeded
 
 
@@ -27,6 +28,12 @@ def newest_captures(pages: DataFrame) -> DataFrame:
         "path", F.col("_b.page_id").alias("page_id"), F.col("_b.fetched_at").alias("fetched_at"))
 
 
+def newest_pages(pages: DataFrame) -> DataFrame:
+    """Of parsed pages, the newest capture of each; the pages are scanned and parsed once."""
+    pages = staged(pages, "parsed-pages")
+    return pages.join(newest_captures(pages).select("page_id"), "page_id", "left_semi")
+
+
 def _as_double(text: Column) -> Column:
     return F.trim(text).try_cast("double")
 

@@ -86,7 +86,8 @@ def rating_drivers(reviews: DataFrame) -> DataFrame:
     Spark adds up the products; the seven equations that are left are solved exactly. Coefficients are
     NULL when the reviews don't determine them.
     """
-    rated = reviews.select(F.trim("rating").try_cast("double").alias("y"), *SUBRATINGS).where("not isnan(y) and abs(y) < double('inf')").where(
+    # Decimals add up exactly, so equal ratings have no spread at all.
+    rated = reviews.select(F.trim("rating").try_cast("decimal(12,6)").alias("y"), *SUBRATINGS).where(
         " and ".join(["y is not null", *(f"{name} between 1 and 5" for name in SUBRATINGS)]))
     x = [F.lit(1), *(F.col(name).cast("long") for name in SUBRATINGS)]
     size = len(x)

@@ -24,6 +24,9 @@ from emplens.operators.routing import route_pages as _route_pages
 from emplens.operators import history as H
 from emplens.plans import merge as M
 from emplens.plans.standing import load_crawl_runs, process_pending_companies, seed_work_queue
+from emplens.plans.studies import (
+    company_review_language, edited_reviews, match_misspelled_names, overlapping_runs, pages_shared_by_runs, rating_change_points,
+    runs_to_completion, status_at_capture)
 from emplens.session import new_work_dir, read_table, staged
 from emplens.sources import files as FS
 from emplens.sources.snapshots import load_page_snapshots as _load_page_snapshots
@@ -521,33 +524,27 @@ def latest_capture_per_url(spark: SparkSession, root: str) -> DataFrame:
     return A.latest_capture_per_url(snapshots_of(spark, root))
 
 
-def _newest_pages(pages: DataFrame) -> DataFrame:
-    """Of parsed pages, the newest capture of each; the pages are scanned and parsed once."""
-    pages = staged(pages, "parsed-pages")
-    return pages.join(A.newest_captures(pages).select("page_id"), "page_id", "left_semi")
-
-
 def company_review_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per company: reviews, mean card rating and recommend shares from the newest captures."""
-    return A.company_review_summary(X.review_rows(_newest_pages(X.review_pages(snapshots_of(spark, root))), X.CORRECTED))
+    return A.company_review_summary(X.review_rows(A.newest_pages(X.review_pages(snapshots_of(spark, root))), X.CORRECTED))
 
 
 def rating_drift_check(spark: SparkSession, root: str) -> DataFrame:
     """Each company's published overall rating against the mean rating of its review cards."""
-    pages = _newest_pages(X.review_pages(snapshots_of(spark, root)))
+    pages = A.newest_pages(X.review_pages(snapshots_of(spark, root)))
     summary = A.company_review_summary(X.review_rows(pages, X.CORRECTED))
     return A.rating_drift_check(X.overall_rating_rows(pages), summary)
 
 
 def review_volume_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Review cards per company and month of their date, newest capture of each page only."""
-    pages = _newest_pages(X.review_pages(snapshots_of(spark, root)))
+    pages = A.newest_pages(X.review_pages(snapshots_of(spark, root)))
     return A.review_volume_by_month(X.review_rows(pages, X.CORRECTED))
 
 
 def review_ratings_by_location(spark: SparkSession, root: str) -> DataFrame:
     """Review cards and mean rating per company and reviewer location, newest captures only."""
-    pages = _newest_pages(X.review_pages(snapshots_of(spark, root)))
+    pages = A.newest_pages(X.review_pages(snapshots_of(spark, root)))
     return A.review_ratings_by_location(X.review_rows(pages, X.CORRECTED))
 
 
@@ -566,7 +563,7 @@ def salary_title_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def salary_pay_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Salary pay texts as yearly USD amounts, with per-title medians across companies, newest captures only."""
-    pages = _newest_pages(X.salary_pages(snapshots_of(spark, root)))
+    pages = A.newest_pages(X.salary_pages(snapshots_of(spark, root)))
     return A.salary_pay_amounts(X.salary_rows(pages, X.CORRECTED))
 
 
@@ -647,13 +644,13 @@ def track_reviews_across_captures(spark: SparkSession, root: str) -> DataFrame:
 
 def distinctive_complaints(spark: SparkSession, root: str) -> DataFrame:
     """Per company, the ten words that most set its reviewers' complaints apart from those about others."""
-    pages = _newest_pages(X.review_pages(snapshots_of(spark, root))).filter(F.col("page.parse_error").isNull())
+    pages = A.newest_pages(X.review_pages(snapshots_of(spark, root))).filter(F.col("page.parse_error").isNull())
     return H.distinctive_words(pages.select("employer_code", F.explode("page.cards").alias("card")).select("employer_code", "card.con"))
 
 
 def review_rating_drivers(spark: SparkSession, root: str) -> DataFrame:
     """How strongly each sub-rating goes along with the overall rating that reviewers give."""
-    return H.rating_drivers(X.review_rows(_newest_pages(X.review_pages(snapshots_of(spark, root))), X.CORRECTED))
+    return H.rating_drivers(X.review_rows(A.newest_pages(X.review_pages(snapshots_of(spark, root))), X.CORRECTED))
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {

@@ -89,3 +89,9 @@ def test_pay_texts_become_yearly_amounts(spark):
     pays = {"$50/hr": 104_000.0, "$5,000/mo": 60_000.0, "$216K": 216_000.0, "$1.2M": 1_200_000.0, "€50K": None, "soon": None, None: None}
     df = spark.createDataFrame([(p,) for p in pays], "pay string")
     assert {r["pay"]: r["usd"] for r in df.select("pay", A.yearly_usd(df["pay"]).alias("usd")).collect()} == pays
+
+
+def test_equal_ratings_leave_nothing_to_explain(spark):
+    rows = [("4.1", *(1 + (i * k) % 5 for k in range(1, 7))) for i in range(300)] + [("4.1", *(1 + (i * i * k + k) % 5 for k in range(1, 7))) for i in range(60)]
+    same = H.rating_drivers(spark.createDataFrame(rows, ["rating", *H.SUBRATINGS])).collect()
+    assert {r["r_squared"] for r in same} == {None} and {r["reviews"] for r in same} == {360}
