@@ -62,8 +62,23 @@ def parsed_any(snapshots: DataFrame, sections=None, where: Column | None = None,
     if where is not None:
         wanted = wanted & where
     routed = routed.filter(wanted).withColumn("html", F.when(F.col("fetch_error").isNull(), F.col("html")))
-    parsed = parse_pages(routed, "any_outcomes" if light else "any", arg_col="section", dedupe_key="page_id")
-    return staged(parsed, "parsed-pages") if materialize else parsed
+    pass_name = "any_outcomes" if light else "any"
+    if not materialize:
+        return parse_pages(routed, pass_name, arg_col="section", dedupe_key="page_id")
+    return drop_stored_copies(parse_pages(routed, pass_name, arg_col="section"), "parsed-pages")
+
+
+def drop_stored_copies(pages: DataFrame, purpose: str) -> DataFrame:
+    """Store ``pages`` and read them back with one row per ``page_id``.
+
+    Only page ids are shuffled to find the repeated ones, which are few. The pages themselves stay where
+    they lie, and each use reads only its columns.
+    """
+    stored = staged(pages.withColumn("_copy", F.monotonically_increasing_id()), purpose)
+    repeated = staged(stored.groupBy("page_id").agg(F.min("_copy").alias("_first"), F.count(F.lit(1)).alias("_copies")).where(
+        "_copies > 1").select(F.col("page_id").alias("_repeated"), "_first"), "repeated-pages")
+    surplus = F.col("page_id").eqNullSafe(F.col("_repeated")) & (F.col("_copy") > F.col("_first"))
+    return stored.join(repeated, surplus, "left_anti").drop("_copy")
 
 
 def plan_input() -> Column:

@@ -26,7 +26,8 @@ def _first_number(text: Column, pattern: str) -> Column:
 
 
 def _first_pages(snapshots: DataFrame, section: str) -> DataFrame:
-    return X.parsed_pages(snapshots, section, where=F.col("page_no") == 1)
+    # The light pass reads footers and totals without the text of any record.
+    return X.section_view(X.parsed_any(snapshots, sections=[section], where=F.col("page_no") == 1, light=True), section)
 
 
 def review_total_rows(pages: DataFrame) -> DataFrame:

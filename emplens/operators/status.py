@@ -273,16 +273,18 @@ def apply_status_updates(work_status: DataFrame, updates: DataFrame) -> DataFram
     return joined.select("id", "name", "url", F.coalesce(F.col("_new"), F.col("status")).cast("int").alias("status"))
 
 
-def claim_updates(selected: DataFrame, claimed_at: Column | None = None, seq_base: int = 0) -> DataFrame:
-    """Status-log rows that mark selected companies as claimed."""
-    if claimed_at is None:
+def with_change_time(rows: DataFrame, changed_at: Column | None = None) -> DataFrame:
+    """Add when a status changed: ``ts``, by default now, and ``seq``, which tells rows of one time apart."""
+    if changed_at is None:
         # The status log keeps UTC wall-clock times without a zone.
-        zone = selected.sparkSession.conf.get("spark.sql.session.timeZone")
-        claimed_at = F.convert_timezone(F.lit(zone), F.lit("UTC"), F.localtimestamp())
-    ts = claimed_at
-    return selected.select(
-        "id", F.lit(site.STATUS_CLAIMED).cast("int").alias("status"), ts.cast("timestamp_ntz").alias("ts"),
-        (F.lit(seq_base) + F.monotonically_increasing_id()).cast("bigint").alias("seq"))
+        zone = rows.sparkSession.conf.get("spark.sql.session.timeZone")
+        changed_at = F.convert_timezone(F.lit(zone), F.lit("UTC"), F.localtimestamp())
+    return rows.withColumns({"ts": changed_at.cast("timestamp_ntz"), "seq": F.monotonically_increasing_id()})
+
+
+def claim_updates(selected: DataFrame, claimed_at: Column | None = None) -> DataFrame:
+    """Status-log rows that mark selected companies as claimed."""
+    return with_change_time(selected.select("id", F.lit(site.STATUS_CLAIMED).cast("int").alias("status")), claimed_at)
 
 
 def update_work_status_from_progress(work_status: DataFrame, progress: DataFrame) -> DataFrame:

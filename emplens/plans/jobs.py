@@ -23,7 +23,8 @@ from emplens.operators.routing import route_columns
 from emplens.operators.routing import route_pages as _route_pages
 from emplens.operators import history as H
 from emplens.plans import merge as M
-from emplens.plans.standing import load_crawl_runs, process_pending_companies, seed_work_queue
+from emplens.plans import work_queue as Q
+from emplens.plans.standing import load_crawl_runs, process_pending_companies, processed_records, seed_work_queue
 from emplens.plans.studies import (
     company_review_language, edited_reviews, match_misspelled_names, overlapping_runs, pages_shared_by_runs, rating_change_points,
     runs_to_completion, status_at_capture)
@@ -97,7 +98,7 @@ def _records_and_outcomes(spark: SparkSession, root: str, section: str, target:
     parsed = X.parsed_any(of_companies(snapshots_of(spark, root), companies), sections=[section], materialize=True)
     out = _folder(spark, target, section)
     to_rows(X.section_view(parsed, section)).write.mode("append").parquet(f"{out}/{section}")
-    outcomes = S.outcomes_from_parsed(parsed)
+    outcomes = staged(S.outcomes_from_parsed(parsed), "outcomes")
     outcomes.write.mode("append").parquet(f"{out}/{section}_outcomes")
     outcomes.filter(~F.col("ok")).write.mode("append").parquet(f"{out}/{section}_rejects")
     return spark.read.parquet(f"{out}/{section}")
@@ -475,11 +476,13 @@ def company_status_corrected(spark: SparkSession, root: str) -> DataFrame:
 
 
 def track_company_progress(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Crawl status per run and company, with the work-status table updated to each
-    company's latest run and written as a new version."""
+    """Crawl status per run and company, with each company in the work queue under
+    ``target`` set to the status of its latest run."""
+    out = _folder(spark, target, "work-queue")
     progress = staged(S.crawl_progress(S.classify_page_outcomes(snapshots_of(spark, root))), "progress")
-    updated = S.update_work_status_from_progress(_table(spark, root, "work_status"), progress)
-    M.write_table_version(updated, _folder(spark, target, "work-status"))
+    queue = Q.current_queue(spark, root, out)
+    changed = S.update_work_status_from_progress(queue, progress).subtract(queue)
+    Q.record_changes(spark, root, out, staged(S.with_change_time(changed), "changed-status"))
     return progress.select("run_id", "employer_code", "status")
 
 
@@ -489,19 +492,23 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_pending_companies(spark: SparkSession, root: str, n: int = 100, target: str | None = None) -> DataFrame:
-    """Pick pending companies and append their claim (status 1) to the status log."""
-    out = _folder(spark, target, "claims")
-    selected = S.select_pending(_table(spark, root, "work_status"), n)
-    selected.write.mode("overwrite").parquet(f"{out}/selected")
-    picked = spark.read.parquet(f"{out}/selected")
+    """Pick pending companies of the work queue under ``target`` and log their claim (status 1).
+
+    The next call picks others. One job at a time claims companies of a queue.
+    """
+    out = _folder(spark, target, "work-queue")
+    picked = staged(S.select_pending(Q.current_queue(spark, root, out), n), "selected")
     S.claim_updates(picked).write.mode("append").parquet(f"{out}/status_log")
     return picked
 
 
 def merge_work_status(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Upsert the status log into the work-status table (a new table version)."""
-    merged = S.apply_status_updates(_table(spark, root, "work_status"), _table(spark, root, "status_updates"))
-    return spark.read.parquet(M.write_table_version(merged, _folder(spark, target, "work-status")))
+    """Merge the input's ``status_updates`` into the work queue under ``target``; return its new version.
+
+    An update older than what the queue has recorded for a company changes nothing.
+    """
+    updates = S.latest_updates(_table(spark, root, "status_updates"))
+    return Q.record_changes(spark, root, _folder(spark, target, "work-queue"), updates)
 
 
 def merge_reviews_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

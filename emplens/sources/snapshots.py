@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from emplens.session import staged
+
 SNAPSHOT_SCHEMA = StructType([
     StructField("page_id", LongType(), True),
     StructField("url", StringType(), True),
@@ -52,18 +54,20 @@ def snapshot_problem(df: DataFrame):
 def load_page_snapshots(snapshots: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     """One row per page_id, valid captures only; invalid ones go to a quarantine table.
 
-    Redelivered captures share a page_id and are identical, so any copy may be kept.
-    Deduplication shuffles whole rows once; jobs that only need extracted fields
-    instead deduplicate after the page pass, so page bodies never cross a shuffle.
+    Redelivered captures share a page_id and are identical, so any copy may be kept. Repeated ids are
+    found first, from the ids alone; only their pages are shuffled.
     """
     checked = conform_snapshots(snapshots).withColumn("problem", snapshot_problem(snapshots))
     if quarantine_path is not None:
         (checked.filter(F.col("problem").isNotNull())
          .distinct()
          .write.mode("overwrite").parquet(quarantine_path))
-    return (checked.filter(F.col("problem").isNull())
-            .drop("problem")
-            .dropDuplicates(["page_id"]))
+    valid = checked.filter(F.col("problem").isNull()).drop("problem")
+    repeated = staged(valid.groupBy("page_id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select("page_id"), "repeated-pages")
+    if repeated.isEmpty():
+        return valid
+    copies = valid.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"])
+    return valid.join(repeated, "page_id", "left_anti").unionByName(copies)
 
 
 # Reference SQL (DuckDB) for load_page_snapshots: valid captures, one per page_id.

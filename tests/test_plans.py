@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from emplens.operators import extract as X
 from emplens.operators.routing import route_pages
-from emplens.sources.snapshots import read_snapshots
+from emplens.sources.snapshots import load_page_snapshots, read_snapshots
 
 from . import pages as P
 
@@ -58,3 +58,20 @@ def test_routing_reads_only_ids_and_urls(spark, tmp_path):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "MapInArrow" not in plan
     assert "html" not in scan and "page_id" in scan and "url" in scan
+
+
+def test_stored_pages_are_rid_of_copies_without_a_shuffle(spark, tmp_path):
+    snaps = _many_splits(spark, tmp_path)
+    delivered_twice = snaps.unionByName(snaps.where("page_id <= 3"))
+    parsed = X.parsed_any(delivered_twice, sections=["reviews"], materialize=True)
+    assert "Exchange hashpartitioning" not in _plan(parsed)
+    assert sorted(r["page_id"] for r in parsed.select("page_id").collect()) == list(range(1, 41))
+    cards = _plan(X.section_view(parsed, "reviews").select("page_id", "page.cards.title"))
+    assert "app_state" not in cards
+
+
+def test_only_repeated_pages_are_shuffled_when_loading(spark, tmp_path):
+    snaps = _many_splits(spark, tmp_path)
+    assert "Exchange" not in _plan(load_page_snapshots(snaps))
+    loaded = load_page_snapshots(snaps.unionByName(snaps.where("page_id <= 3")))
+    assert sorted(r["page_id"] for r in loaded.select("page_id").collect()) == list(range(1, 41))
