@@ -24,6 +24,10 @@ LEAST_SCORE = 0.5
 LABEL_CHARS = 24
 #: Characters on each side of a span, or of the list it stands in, that are searched for words near it.
 NEARBY_CHARS = 80
+#: Entries of a list that are worked through in one go.
+BLOCK = 100
+#: Characters in each piece of a text that is masked.
+PIECE = 64
 #: What may stand between the items of a list.
 _BETWEEN_ITEMS = r"(?i)^[^\p{L}]{0,16}+(?:(?:and|or)[^\p{L}]{1,8}+)?$"
 
@@ -88,49 +92,71 @@ KINDS = (
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each entry joined with all entries before it; ``join`` must be associative.
+
+    Every step copies the list it adds to, so lists grow only within blocks.
+    """
+    def grown(block: Column) -> Column:
+        return F.aggregate(F.slice(block, F.lit(2), F.size(block)), F.slice(block, 1, 1), lambda done, value: F.concat(
+            done, F.array(join(F.element_at(done, -1), value))))
+
+    def joined(blocks: Column) -> Column:
+        totals = grown(F.transform(blocks, lambda block: F.try_element_at(block, F.lit(-1))))
+        return _with(totals, lambda total: F.flatten(F.transform(blocks, lambda block, i: F.when(i == 0, block).otherwise(
+            F.transform(block, lambda value: join(F.get(total, i - 1), value))))))
+
+    def cut(entries: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(entries), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda start: grown(F.slice(entries, start, F.lit(BLOCK))))
+
+    return _with(values, lambda entries: _with(cut(entries), joined))
+
+
 def _nearby(between: Column) -> Column:
     """The lower-case text around each match, given what lies between matches; items of one list share what surrounds the list."""
-    gaps = F.transform(between, lambda gap: F.when(gap.rlike(_BETWEEN_ITEMS), " ").otherwise(F.concat(F.lit(" "), F.lower(gap), F.lit(" "))))
-    start, width = F.array(F.lit(" ")), F.lit(NEARBY_CHARS)
-    before = F.aggregate(gaps, start, lambda done, gap: F.concat(
-        done, F.array(F.right(F.concat(F.element_at(done, -1), gap), width))))
-    after = F.aggregate(F.reverse(gaps), start, lambda done, gap: F.concat(
-        done, F.array(F.left(F.concat(gap, F.element_at(done, -1)), width))))
-    # Both begin with what lies outside the text, so the second entries belong to the first match.
-    return F.slice(F.zip_with(before, F.reverse(after), lambda a, b: F.concat(a, b)), F.lit(2), F.size(between) - 1)
+    gaps = F.transform(between, lambda gap: F.when(gap.rlike(_BETWEEN_ITEMS), "").otherwise(F.concat(F.lit(" "), F.lower(gap), F.lit(" "))))
+    matches, width = F.size(between) - 1, F.lit(NEARBY_CHARS)
+
+    def around(gaps: Column) -> Column:
+        before = _running(F.transform(gaps, lambda gap: F.right(gap, width)), lambda text, gap: F.right(F.concat(text, gap), width))
+        after = _running(F.reverse(F.transform(gaps, lambda gap: F.left(gap, width))), lambda text, gap: F.left(F.concat(gap, text), width))
+        return F.zip_with(F.slice(before, F.lit(1), matches), F.slice(F.reverse(after), F.lit(2), matches), lambda a, b: F.concat(a, b))
+
+    return _with(gaps, around)
 
 
 def _spans(text: Column, order: int, kind: Kind) -> Column:
     """The confirmed matches of one kind: start, place of the kind, name and end, in code points."""
-    between, found = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    items = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    near = _nearby(between) if kind.nearby else F.array().cast("array<string>")
-    # The text alternates between what no match covers and matches, so lengths add up to places.
-    placed = F.aggregate(
-        F.zip_with(items, near, lambda item, words: item.withField("nearby", words)),
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("last"),
-                 F.array().cast("array<struct<start:int,match:string,before:string,nearby:string>>").alias("all")),
-        lambda done, item: F.struct(
-            (done["at"] + F.length(item["gap"]) + F.length(item["match"])).alias("at"), item["match"].alias("last"),
-            F.concat(done["all"], F.array(F.struct(
-                (done["at"] + F.length(item["gap"])).alias("start"), item["match"].alias("match"),
-                F.lower(F.right(F.concat(done["last"], item["gap"]), F.lit(LABEL_CHARS))).alias("before"),
-                item["nearby"].alias("nearby")))).alias("all")),
-        lambda done: done["all"])
-
-    def score(span: Column) -> Column:
+    def score(item: Column) -> Column:
         told = F.lit(False)
         if kind.label:
-            told = span["before"].rlike(kind.label)
+            told = F.lower(F.right(F.concat(item["last"], item["gap"]), F.lit(LABEL_CHARS))).rlike(kind.label)
         if kind.nearby:
-            told = told | span["nearby"].rlike(f"[^a-z](?:{kind.nearby})[^a-z]")
+            told = told | item["nearby"].rlike(f"[^a-z](?:{kind.nearby})[^a-z]")
         return F.lit(kind.score) + F.when(told, 0.5).otherwise(0.0)
 
-    confirmed = F.filter(placed, lambda span: kind.valid(span["match"]) & (score(span) >= LEAST_SCORE))
-    spans = F.transform(confirmed, lambda span: F.struct(
-        span["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind.name).alias("kind"),
-        (span["start"] + F.length(span["match"])).alias("end")))
-    return F.when(text.rlike(kind.hint), spans).otherwise(F.array().cast(
+    def confirmed(parts: Column) -> Column:
+        between, found = parts["between"], parts["found"]
+        items = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+        # The text alternates between what no match covers and matches, so lengths add up to places.
+        ends = _running(F.transform(items, lambda item: F.length(item["gap"]) + F.length(item["match"])), lambda a, b: a + b)
+        items = F.zip_with(items, ends, lambda item, end: item.withField("end", end))
+        if kind.label:
+            last = F.slice(F.concat(F.array(F.lit("")), found), F.lit(1), F.size(found))
+            items = F.zip_with(items, last, lambda item, match: item.withField("last", match))
+        if kind.nearby:
+            items = F.zip_with(items, _nearby(between), lambda item, words: item.withField("nearby", words))
+        return F.transform(F.filter(items, lambda item: kind.valid(item["match"]) & (score(item) >= LEAST_SCORE)), lambda item: F.struct(
+            (item["end"] - F.length(item["match"])).alias("start"), F.lit(order).alias("order"), F.lit(kind.name).alias("kind"), item["end"].alias("end")))
+
+    parts = F.struct(F.split(text, kind.pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("found"))
+    return F.when(text.rlike(kind.hint), _with(parts, confirmed)).otherwise(F.array().cast(
         "array<struct<start:int,order:int,kind:string,end:int>>"))
 
 
@@ -158,16 +184,32 @@ def mask_private_data(docs: DataFrame) -> DataFrame:
     # Whole rows travel as one struct, so that no column of theirs can clash with the spans.
     found = find_private_data(docs.select(F.struct(*docs.columns).alias("row"), "text"))
     spans = F.array_sort(F.concat(*(F.col(f"spans_{kind.name}") for kind in KINDS)))
-    masked = F.aggregate(
-        "spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        lambda done, span: F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(span["start"] < done["at"], done["text"]).otherwise(F.concat(
-                done["text"], F.substr("text", done["at"] + 1, span["start"] - done["at"]),
-                F.lit("["), F.upper(span["kind"]), F.lit("]"))).alias("text")),
-        lambda done: F.concat(done["text"], F.substr("text", done["at"] + 1)))
-    text = F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
-    return found.select("row", "text", spans.alias("spans")).select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    # Places in a long text are counted from its start each time, so passages are cut from short pieces of it.
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}+"), F.lit(0))
+    parts = F.struct(spans.alias("spans"), pieces.alias("pieces"), F.length("text").alias("length"))
+    any_found = sum((F.size(f"spans_{kind.name}") for kind in KINDS), F.lit(0)) > 0
+    text = F.when(any_found, _with(parts, _masked)).otherwise(F.col("text"))
+    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
+def _passage(pieces: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end``, from its pieces of equal length."""
+    first = F.floor(start / PIECE).cast("int")
+    touched = F.slice(pieces, first + 1, F.ceil(end / PIECE).cast("int") - first)
+    return F.substr(F.array_join(touched, ""), start - first * PIECE + 1, end - start)
+
+
+def _masked(parts: Column) -> Column:
+    """The text of ``parts`` with every group of overlapping spans replaced by the first one's kind."""
+    def replaced(covered: Column) -> Column:
+        # Where the spans before each one end; a span that starts earlier belongs to them.
+        before = F.slice(F.concat(F.array(F.lit(0)), covered), F.lit(1), F.size(covered))
+        firsts = F.filter(F.zip_with(parts["spans"], before, lambda span, at: span.withField("at", at)), lambda span: span["start"] >= span["at"])
+        texts = F.transform(firsts, lambda span: F.concat(
+            _passage(parts["pieces"], span["at"], span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]")))
+        return F.concat(F.array_join(texts, ""), _passage(parts["pieces"], F.element_at(covered, -1), parts["length"]))
+
+    return _with(_running(F.transform(parts["spans"], lambda span: span["end"]), lambda a, b: F.greatest(a, b)), replaced)
 
 
 def located_private_data(spark: SparkSession, root: str) -> DataFrame:
