@@ -199,6 +199,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def numbered_folders(spark: SparkSession, folder: str, name: str, committed: bool = False) -> dict[int, str]:
+    """Folders ``<name>=<number>`` in ``folder`` by number; ``committed``: only those that a job finished writing."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in fs.listStatus(path)] if fs.exists(path) else []
+    numbers = {p: p.getName().removeprefix(f"{name}=") for p in found if p.getName().startswith(f"{name}=")}
+    return {int(n): f"{folder.rstrip('/')}/{p.getName()}" for p, n in numbers.items()
+            if n.isdigit() and (not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))}
+
+
 # Reference SQL (DuckDB) for the catalog sinks and the CSV round trip.
 NONEMPTY_URL_CATALOG_SQL = r"""
 SELECT company_name, url, company_info FROM catalog WHERE url IS NOT NULL AND length(url) > 0

@@ -21,6 +21,7 @@ from emplens.operators import extract as X
 from emplens.operators import status as S
 from emplens.operators.routing import with_route
 from emplens.sources.snapshots import SNAPSHOT_SCHEMA
+from emplens.streaming.change_log import ChangeLog
 
 STREAM_REVIEW_COLUMNS = ["page_id", "employer_code", "slug", "page_no", "pos", "rating", "title", "recommend", "pro", "con"]
 STREAM_ENTITIES = ("salaries", "interviews", "benefits")
@@ -112,23 +113,21 @@ def run_progress_stream(captures: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("last_at"))
 
 
+def _progress_log(sink: str) -> ChangeLog:
+    return ChangeLog(sink.rstrip("/"), ("run_id",))
+
+
 def start_run_progress_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                               available_now: bool = True, processing_time: str | None = None,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep per-run progress; each batch's changed runs go to ``sink/batch_id=<n>``."""
     progress = run_progress_stream(read_capture_stream(spark, source, max_files_per_trigger))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
-
     return (stream_writer(progress, checkpoint, available_now, processing_time)
-            .outputMode("update").foreachBatch(write_batch).start())
+            .outputMode("update").foreachBatch(_progress_log(sink).write).start())
 
 
 def read_run_progress(spark: SparkSession, sink: str) -> DataFrame:
     """Current progress per run: the row each run last emitted."""
-    emitted = spark.read.parquet(sink)
-    latest = emitted.groupBy("run_id").agg(F.max_by(
-        F.struct("pages", "failed", "first_at", "last_at"), F.col("batch_id")).alias("_r"))
-    out = latest.select("run_id", "_r.pages", "_r.failed", "_r.first_at", "_r.last_at")
+    out = _progress_log(sink).read(spark).select("run_id", "pages", "failed", "first_at", "last_at")
     return out.withColumn("elapsed_seconds", S.elapsed_seconds(F.col("first_at"), F.col("last_at")))

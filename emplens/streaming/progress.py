@@ -4,9 +4,9 @@ Each arriving capture is routed and parsed once (outcomes only, no record text);
 per (run, company, section) the stream keeps a small aggregate: page and probe
 counts, whether a probe failed, and whether the latest page capture succeeded. Those
 rows merge partial results, so late captures of any age still count, and state is one
-row per run, company and section. Each batch's changed rows are written to an upsert
-log (``batch_id=<n>`` folders, rewritten if a batch is replayed); reading the log takes
-each section's newest row and derives the company status from it.
+row per run, company and section. Each batch's changed rows are written to a change
+log; reading the log takes each section's newest row and derives the company status
+from it.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from emplens.functions.arrow_pass import parse_pages
 from emplens.operators import status as S
 from emplens.operators.routing import with_route
 from emplens.streaming.captures import read_capture_stream, stream_writer
+from emplens.streaming.change_log import ChangeLog
 
 SECTION_PROGRESS_COLUMNS = ["run_id", "employer_code", "section", "pages", "probes", "probe_failed", "last_ok", "last_at"]
 
@@ -36,24 +37,21 @@ def section_progress_stream(captures: DataFrame) -> DataFrame:
     return S.section_progress(S.outcomes_from_parsed(parsed))
 
 
+def _log(sink: str) -> ChangeLog:
+    return ChangeLog(sink.rstrip("/"), ("run_id", "employer_code", "section"))
+
+
 def start_progress_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                           available_now: bool = True, processing_time: str | None = None,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep section progress current; each batch's changed rows go to ``sink/batch_id=<n>``."""
     progress = section_progress_stream(read_capture_stream(spark, source, max_files_per_trigger))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
-
     return (stream_writer(progress, checkpoint, available_now, processing_time)
-            .outputMode("update").foreachBatch(write_batch).start())
+            .outputMode("update").foreachBatch(_log(sink).write).start())
 
 
 def read_company_progress(spark: SparkSession, sink: str) -> DataFrame:
     """Current status per run and company from the newest row of each section."""
-    emitted = spark.read.parquet(sink)
-    keys = ["run_id", "employer_code", "section"]
-    values = [c for c in SECTION_PROGRESS_COLUMNS if c not in keys]
-    newest = emitted.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_r"))
-    sections = newest.select(*keys, *[F.col("_r." + c).alias(c) for c in values])
+    sections = _log(sink).read(spark).select(*SECTION_PROGRESS_COLUMNS)
     return S.company_progress(sections).select("run_id", "employer_code", "status")

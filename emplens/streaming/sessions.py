@@ -2,9 +2,8 @@
 
 Time is cut into cells as long as the pause (or patience) that matters. Of each cell the stream keeps the
 first and last capture and a few counts. These merge in any order, so late captures of any age count, and
-state is bounded by cells, not captures. Each batch's changed cells are written to a log (``batch_id=<n>``
-folders, rewritten if a batch is replayed), and sessions and stalled claims are derived from it: a late
-capture that joins two sessions, or shows that a company was not left alone, corrects what was read before.
+state is bounded by cells, not captures. Each batch's changed cells are written to a change log, and
+sessions and stalled claims are derived from it: a late capture that joins two sessions, or shows that a company was not left alone, corrects what was read before.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from emplens.operators.catalog import extract_employer_keys
 from emplens.operators.routing import with_route
 from emplens.streaming.captures import read_capture_stream, stream_writer
+from emplens.streaming.change_log import ChangeLog
 from emplens.streaming.status import UPDATE_SCHEMA
 
 PAUSE_SECONDS = 600
@@ -39,6 +39,14 @@ def activity_cells(captures: DataFrame, by: str, seconds: int) -> DataFrame:
         F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"), F.count("*").alias("pages"), F.count_if("failed").alias("failed"))
 
 
+def _cell_log(sink: str, by: str) -> ChangeLog:
+    return ChangeLog(sink.rstrip("/"), (by, "cell"))
+
+
+def _claim_log(sink: str) -> ChangeLog:
+    return ChangeLog(sink.rstrip("/"), ("seq",), ("ts", "id"))
+
+
 def start_activity_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, by: str = "run_id", seconds: int = PAUSE_SECONDS,
                           available_now: bool = True, processing_time: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep activity cells current from arriving captures; each batch's changed cells go to ``sink/batch_id=<n>``.
@@ -47,15 +55,11 @@ def start_activity_stream(spark: SparkSession, source: str, sink: str, checkpoin
     """
     cells = activity_cells(read_capture_stream(spark, source, max_files_per_trigger), by, seconds)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
-
-    return stream_writer(cells, checkpoint, available_now, processing_time).outputMode("update").foreachBatch(write_batch).start()
+    return stream_writer(cells, checkpoint, available_now, processing_time).outputMode("update").foreachBatch(_cell_log(sink, by).write).start()
 
 
 def _current_cells(spark: SparkSession, sink: str, by: str) -> DataFrame:
-    newest = spark.read.parquet(sink).groupBy(by, "cell").agg(F.max_by(F.struct(*_CELL), "batch_id").alias("row"))
-    return newest.select(by, "cell", "row.*")
+    return _cell_log(sink, by).read(spark).select(by, "cell", *_CELL)
 
 
 def read_crawl_sessions(spark: SparkSession, sink: str, seconds: int = PAUSE_SECONDS) -> DataFrame:
@@ -79,7 +83,7 @@ def start_claim_stream(spark: SparkSession, source: str, sink: str, checkpoint:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         newest = batch.agg(F.max("ts").alias("ts")).select(F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("id"), "ts")
-        batch.where("status = 1").select("seq", "id", "ts").unionByName(newest).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+        _claim_log(sink).write(batch.where("status = 1").select("seq", "id", "ts").unionByName(newest), batch_id)
 
     return stream_writer(reader.parquet(source), checkpoint, available_now, processing_time).foreachBatch(write_batch).start()
 
@@ -89,10 +93,10 @@ def read_stalled_claims(spark: SparkSession, claims: str, activity: str, work: D
 
     A claim is judged once something later than its time is known. ``activity`` holds cells by ``employer_code`` of this length.
     """
-    cells, logged = _current_cells(spark, activity, "employer_code"), spark.read.parquet(claims)
+    cells, logged = _current_cells(spark, activity, "employer_code"), _claim_log(claims).read(spark)
     now = cells.agg(F.max("last").alias("at")).unionByName(logged.agg(F.max("ts").alias("at"))).agg(F.max("at").alias("now"))
     codes = extract_employer_keys(work, keep_unmatched=True).select("id", "employer_code")
-    made = logged.where("seq is not null").select("seq", "id", "ts").dropDuplicates(["seq"]).join(codes, "id").where(
+    made = logged.where("seq is not null").select("seq", "id", "ts").join(codes, "id").where(
         _later(F.col("ts"), seconds) < now.scalar())
     # The time of patience covers the end of the claim's cell and the start of the next one.
     looked = made.withColumn("cell", F.explode(F.array(_cell(F.col("ts"), seconds), _cell(F.col("ts"), seconds) + 1)))

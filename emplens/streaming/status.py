@@ -2,9 +2,9 @@
 
 State is one row per company id (the greatest ``(ts, seq)`` seen so far), so no
 watermark is needed and a late, older update can never replace a newer one. The
-job runs in update mode and appends each batch's changed rows to an upsert log
-(``batch_id=<n>`` folders, rewritten on replay); reading the log resolves each id by
-the same ``(ts, seq)`` order, so the result does not depend on arrival order.
+job runs in update mode and appends each batch's changed rows to a change log;
+reading the log resolves each id by the same ``(ts, seq)`` order, so the result does
+not depend on arrival order.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from emplens.streaming.change_log import ChangeLog
+
 UPDATE_SCHEMA = StructType([
     StructField("id", StringType(), True),
     StructField("status", IntegerType(), True),
@@ -29,6 +31,10 @@ def current_status(updates: DataFrame) -> DataFrame:
         "id", F.col("_b.status").alias("status"), F.col("_b.ts").alias("ts"), F.col("_b.seq").alias("seq"))
 
 
+def _log(sink: str) -> ChangeLog:
+    return ChangeLog(sink.rstrip("/"), ("id",), ("ts", "seq", "status"))
+
+
 def start_status_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -38,15 +44,12 @@ def start_status_stream(spark: SparkSession, source: str, sink: str, checkpoint:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     latest = current_status(reader.parquet(source))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
-
     writer = latest.writeStream.option("checkpointLocation", checkpoint).outputMode("update")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
-    return writer.foreachBatch(write_batch).start()
+    return writer.foreachBatch(_log(sink).write).start()
 
 
 def read_current_status(spark: SparkSession, sink: str) -> DataFrame:
-    """The upsert log resolved: one row per id with its newest status."""
-    return current_status(spark.read.parquet(sink).drop("batch_id"))
+    """One row per id with its newest status."""
+    return _log(sink).read(spark).select("id", "status", "ts", "seq")

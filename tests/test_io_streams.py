@@ -20,6 +20,7 @@ from emplens.sources.snapshots import load_page_snapshots, read_snapshots
 from emplens.streaming import captures as SC
 from emplens.streaming import progress as SP
 from emplens.streaming import status as SS
+from emplens.streaming.change_log import ChangeLog
 
 from . import pages as P
 
@@ -96,6 +97,33 @@ def test_review_upsert_any_split_order(spark, tmp_path):
                     ("/Reviews/Acme-Reviews-E100_P2.htm", 1, "old 1")]
 
 
+def test_review_upsert_rewrites_only_the_companies_it_brings(spark, tmp_path):
+    page = P.review_page([P.card(title="first", icons=[P.APPROVE])])
+    snaps = P.snapshots(spark, [{"page_id": i, "url": P.reviews_url(code=f"E{i}"), "html": page} for i in range(1, 21)])
+    rows, table = X.review_rows(X.review_pages(snaps)), str(tmp_path / "reviews")
+    M.merge_reviews(spark, table, rows)
+    second = M.merge_reviews(spark, table, rows.where("employer_code = 'E7'"))
+    assert len(glob.glob(f"{second}/part=*")) == 1
+    assert M.read_reviews_table(spark, table).count() == 20
+    M.merge_reviews(spark, table, rows.limit(0))
+    assert M.read_reviews_table(spark, table).count() == 20
+    M.merge_reviews(spark, str(tmp_path / "empty"), rows.limit(0))
+    assert M.read_reviews_table(spark, str(tmp_path / "empty")).count() == 0
+
+
+def test_gathered_change_log_reads_the_same(spark, tmp_path):
+    log, plain = ChangeLog(str(tmp_path / "log"), ("k",)), {}
+    for batch_id in range(7):
+        changed = [(k, 10 * batch_id + k) for k in range(batch_id % 3, 5, 2)] + [(None, batch_id)]
+        log.write(spark.createDataFrame(changed, "k long, v long").coalesce(1), batch_id)
+        plain |= {k: (v, batch_id) for k, v in changed}
+        if batch_id in (2, 4):
+            log.gather(spark, batch_id - 1)
+        assert {r["k"]: (r["v"], r["batch_id"]) for r in log.read(spark).collect()} == plain
+    # Batches that were gathered are not read again.
+    assert not any(f"batch_id={n}/" in f for n in range(4) for f in log.read(spark).inputFiles())
+
+
 def _deliver(spark, rows, folder):
     P.snapshots(spark, rows).coalesce(1).write.mode("append").parquet(folder)
 
