@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from html import escape
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from emplens.functions import page_fields as PF
+from emplens.functions.arrow_pass import STEP_PAGES, _steps
 from emplens.functions.html_tree import parse
 
 from . import pages as P
@@ -68,3 +70,10 @@ def test_overview_lines_are_collapsed_non_empty_items(items):
         if text:
             expected.append(text)
     assert lines == expected
+
+
+def test_pages_are_parsed_in_small_steps():
+    batches = [pa.RecordBatch.from_pydict({"page_id": list(range(n))}) for n in (5 * STEP_PAGES + 1, 0, 3)]
+    steps = list(_steps(iter(batches)))
+    assert max(step.num_rows for step in steps) == STEP_PAGES
+    assert [i for step in steps for i in step.column(0).to_pylist()] == [i for batch in batches for i in batch.column(0).to_pylist()]
