@@ -59,6 +59,18 @@ def test_pending_companies_are_worked_through(spark, root, tmp_path):
     assert {r["page_id"] for r in spark.read.parquet(f"{target}/rejects").collect()} >= {4}
 
 
+def test_a_load_writes_as_many_folders_for_many_runs_as_for_one_and_replaces_an_interrupted_one(spark, tmp_path):
+    page = P.review_page([P.card(icons=[P.APPROVE] * 3)])
+    rows = [{"page_id": i, "url": P.reviews_url(page=i), "html": page, "run_id": f"r{i:02}", "fetched_at": P.T0 + dt.timedelta(days=i)} for i in range(1, 13)]
+    P.snapshots(spark, rows).write.parquet(f"{tmp_path}/snapshots.parquet")
+    # Made up for the test: what an interrupted load left behind.
+    spark.range(5).write.parquet(f"{tmp_path}/runs/reviews/load=1")
+    got = jobs.load_crawl_runs(spark, str(tmp_path), f"{tmp_path}/runs").where("entity = 'reviews'").orderBy("run_no").collect()
+    assert [(r["run_id"], r["added"], r["total"]) for r in got] == [(f"r{i:02}", 1, i) for i in range(1, 13)]
+    assert [p.name for p in (tmp_path / "runs" / "reviews").iterdir() if p.is_dir()] == ["load=1"]
+    assert spark.read.parquet(f"{tmp_path}/runs/reviews").count() == 12
+
+
 def test_seeding_adds_each_new_company_once(spark, root, tmp_path):
     seeded = jobs.seed_work_queue(spark, root, f"{tmp_path}/work")
     new = [tuple(r) for r in seeded.where("id not in ('a', 'b', 'c', 'd')").collect()]
