@@ -147,7 +147,8 @@ def train_word_mixer(docs: DataFrame, tree: WordTree, leaves: dict[bytes, int])
 
     Each task counts its own documents. Counts have a fixed size; Spark adds them up in parts, and weights are averaged.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tree, leaves))
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast((tree, leaves))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, leaves = shared.value
@@ -168,7 +169,9 @@ def train_word_mixer(docs: DataFrame, tree: WordTree, leaves: dict[bytes, int])
             yield pa.RecordBatch.from_pydict({"part": [part], "seen": [total.astype(np.float32).tobytes()]})
 
     columns = "part bigint, seen binary"
-    sums = docs.select("text").mapInArrow(count, columns).repartition(16, "part").mapInArrow(add, columns).toArrow()
+    # Every task hands on counts of full size, however few documents it has read.
+    texts = docs.select("text").coalesce(2 * context.defaultParallelism)
+    sums = texts.mapInArrow(count, columns).repartition(16, "part").mapInArrow(add, columns).toArrow()
     parts = {part: np.frombuffer(seen, np.float32) for part, seen in zip(sums["part"].to_pylist(), sums["seen"].to_pylist())}
     if not parts:
         return WordMixer(tree)

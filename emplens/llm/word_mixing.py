@@ -23,8 +23,6 @@ GATES = 16
 BLOCK = 32
 #: Words handled at once.
 STEP_WORDS = 40_000
-#: The mixing weights are learned on one of so many steps; every step is counted.
-LEARNED_STEPS = 8
 #: Turns that the opinion of a shorter context counts for in a longer one.
 BACKING = 2.0
 #: How fast weights follow the errors, over all text and within a document.
@@ -125,16 +123,16 @@ class WordMixer:
             lengths = self.tree.lengths[words[step]]
             node, turn = self.tree.paths(words[step], lengths, np.cumsum(lengths))
             slots = self._slots(contexts[:, step], lengths, node)
-            if self.steps % LEARNED_STEPS == 1:
+            # Nothing is known of the first words, so weights can't be learned from them.
+            if self.steps:
                 opinions, gate = self._opinions(slots, node)
                 size = np.bincount(gate, minlength=GATES) + 1000
-                for _ in range(LEARNED_STEPS):
-                    odds = sum(self.weights[k][gate] * opinions[k] for k in range(CONTEXTS + 1))
-                    error = turn - 1 / (1 + np.exp(-np.clip(odds, -14, 14)))
-                    for k in range(CONTEXTS + 1):
-                        self.weights[k] += RATE * np.bincount(gate, error * opinions[k], GATES) / size
+                odds = sum(self.weights[k][gate] * opinions[k] for k in range(CONTEXTS + 1))
+                error = turn - 1 / (1 + np.exp(-np.clip(odds, -14, 14)))
+                for k in range(CONTEXTS + 1):
+                    self.weights[k] += RATE * np.bincount(gate, error * opinions[k], GATES) / size
             for k in range(CONTEXTS):
-                self.seen[k] += np.bincount(2 * slots[k] + turn, minlength=2 << SLOT_BITS)
+                np.add.at(self.seen[k], 2 * slots[k] + turn, np.float32(1))
             self.steps += 1
 
     def log10_probability(self, words: np.ndarray, place: np.ndarray, document: np.ndarray) -> np.ndarray:
