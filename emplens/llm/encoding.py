@@ -21,6 +21,8 @@ _SPACED_CHUNKS = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SP
 
 #: Chunks remembered by one worker, about 150 bytes each.
 MAX_CHUNKS = 900_000
+#: Marks that are never part of a word.
+_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^`{|}~"
 
 
 def _byte_letters() -> dict[int, str]:
@@ -37,38 +39,55 @@ class _SpaceMeetsSpace(Exception):
 class _Chunks(dict):
     """Ids of chunks as little-endian unsigned 32-bit integers, encoded when first asked for.
 
-    With ``plain`` given, each chunk stands for itself after a space.
+    With ``plain`` given, each chunk stands for itself after a space. When the memory is full, chunks
+    that were not asked for since it was last half full are forgotten.
     """
 
     def __init__(self, tokenizer, folds_case: bool, plain: _Chunks | None = None, lexicon=None):
         super().__init__()
+        self._older: dict[str, bytes] = {}
         self._lexicon = lexicon
         self._tokenizer = tokenizer
         self._merge = tokenizer.model.tokenize
         self._letters = _byte_letters()
         self._folds_case = folds_case
         self._lead, self._plain = (" ", plain) if plain is not None else ("", self)
+        self._lead_letter = self._lead.translate(self._letters)
 
     def _encode(self, chunk: str) -> bytes:
-        word, mark = chunk[:-1], chunk[-1:]
-        if self._lead and (chunk[:1].isspace() or mark.isspace() or not chunk):
-            raise _SpaceMeetsSpace
-        if word.isalpha() and mark in ",." and (not self._folds_case or word.lower().isalpha()):
-            # A run of letters and the mark after it are separate pieces, so "word," shares the entry of "word".
-            return self[word] + self._plain[mark]
-        if chunk.isalpha() and not (self._folds_case and ("Σ" in chunk or "İ" in chunk or not is_normalized("NFC", chunk))):
+        if chunk.isalpha():
+            if self._folds_case:
+                if "Σ" in chunk or "İ" in chunk or not is_normalized("NFC", chunk):
+                    return self._encode_pieces(chunk)
+                if (lowered := chunk.lower()) != chunk:
+                    return self[lowered]
+                if self._lexicon is not None and (ids := self._lexicon.get(chunk)) is not None:
+                    return ids
             # One piece: straight to the merges, without the library's search for pieces.
-            if self._folds_case and (lowered := chunk.lower()) != chunk:
-                return self[lowered]
-            if self._lexicon is not None and (ids := self._lexicon.get(chunk)) is not None:
-                return ids
-            piece = (self._lead + chunk).encode().decode("latin-1").translate(self._letters)
-            return array("I", [t.id for t in self._merge(piece)]).tobytes()
+            piece = chunk if chunk.isascii() else chunk.encode().decode("latin-1").translate(self._letters)
+            return array("I", [t.id for t in self._merge(self._lead_letter + piece)]).tobytes()
+        if self._lead and (chunk[:1].isspace() or chunk[-1:].isspace() or not chunk):
+            raise _SpaceMeetsSpace
+        word = chunk.rstrip(_MARKS)
+        if word != chunk and word.isalpha() and (not self._folds_case or word.lower().isalpha()):
+            # A run of letters and the marks after it are separate pieces, so "word," shares the entry of "word".
+            return self[word] + self._plain[chunk[len(word):]]
+        return self._encode_pieces(chunk)
+
+    def _encode_pieces(self, chunk: str) -> bytes:
         return array("I", self._tokenizer.encode(self._lead + chunk, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = self._encode(chunk)
-        if len(self) >= MAX_CHUNKS:
+        if "\n" in chunk:
+            before, line_end, after = chunk.partition("\n")
+            if before and after and not (chunk[0].isspace() or before[-1].isspace() or after[0].isspace() or after[-1].isspace()):
+                # A single line end between words is a piece, too. The same two words rarely meet there again.
+                return self[before] + self._plain[line_end] + self._plain[after]
+        ids = self._older.pop(chunk, None) if self._older else None
+        if ids is None:
+            ids = self._encode(chunk)
+        if len(self) >= MAX_CHUNKS // 2:
+            self._older = dict(self)
             self.clear()
         self[chunk] = ids
         return ids

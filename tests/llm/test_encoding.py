@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from emplens.llm import encoding
 from emplens.llm.encoding import TextEncoder
 from emplens.llm.lexicon import Lexicon, compile_lexicon, encode_and_decode, frequent_words, ship_lexicon
 
@@ -32,6 +33,20 @@ def test_ids_and_decoded_text_equal_the_library(name):
     assert encoder.encode(None) == encoder.encode("") == b""
 
 
+def test_a_word_is_merged_once_whatever_surrounds_it_and_however_many_others_come(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    monkeypatch.setattr(encoding, "MAX_CHUNKS", 12)
+    encoder, library, merged = TextEncoder(path), Tokenizer.from_file(path), []
+    merge = encoder._spaced._merge
+    encoder._spaced._merge = lambda piece: merged.append(piece) or merge(piece)
+    # Only pieces that are not a word may need the library's search for pieces.
+    encoder._spaced._tokenizer = None
+    for other in ("ab", "cd", "ef", "gh", "ij", "kl", "mn", "op", "qr", "st", "uv", "wx", "yz"):
+        for text in (f"a mitheng {other}", f"a mitheng,%%% {other}", f"a mitheng!!\nOn {other}"):
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert merged.count("Ġmitheng") == 1
+
+
 def test_the_lexicon_holds_exactly_its_words(tmp_path):
     chance = random.Random(2)
     words = {"".join(chance.choices("abcé", k=chance.randint(1, 6))) for _ in range(2000)}
