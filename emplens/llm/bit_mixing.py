@@ -9,6 +9,7 @@ underrates. Words end in a space, so the probabilities of all words add up to on
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
@@ -36,18 +37,20 @@ def _bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         contexts[back - 1] = last
     contexts = (contexts + np.arange(1, CONTEXTS + 1, dtype=np.uint64)[:, None]) * _SPREAD
     for bit in reversed(range(8)):
-        known = (flat | np.uint64(256)) >> np.uint64(bit + 1)
-        hashed = (contexts ^ known * np.uint64(0xBF58476D1CE4E5B9)) * _SPREAD
-        yield (hashed >> np.uint64(64 - SLOT_BITS)).astype(np.int64), (flat >> np.uint64(bit) & np.uint64(1)).astype(np.int64)
+        known = ((flat | np.uint64(256)) >> np.uint64(bit + 1)) * np.uint64(0xBF58476D1CE4E5B9)
+        hashed = contexts ^ known
+        hashed *= _SPREAD
+        hashed >>= np.uint64(64 - SLOT_BITS)
+        yield hashed.view(np.int64), (flat >> np.uint64(bit) & np.uint64(1)).view(np.int64)
 
 
-def count_slots(words: list[bytes], counts: np.ndarray) -> np.ndarray:
-    """Zeros and ones seen in every slot of every context, for words that occur ``counts`` times."""
+def count_slots(words: list[bytes], counts: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
+    """Add to ``seen`` the zeros and ones in every slot of every context, for words that occur ``counts`` times."""
     weights = np.repeat(counts, np.fromiter(map(len, words), np.int64, len(words)) + 1).astype(np.float64)
-    seen = np.zeros((CONTEXTS, 2 << SLOT_BITS))
+    seen = np.zeros((CONTEXTS, 2 << SLOT_BITS)) if seen is None else seen
     for slots, bits in _bits(words):
         for context in range(CONTEXTS):
-            seen[context] += np.bincount(2 * slots[context] + bits, weights, 2 << SLOT_BITS)
+            np.add.at(seen[context], 2 * slots[context] + bits, weights)
     return seen
 
 
@@ -61,47 +64,51 @@ class Mixer:
         centres = 1 / (1 + np.exp(-np.linspace(-8, 8, STEPS)))
         self.corrections = np.stack([np.tile(centres, GATES), np.ones(GATES * STEPS)]) if corrections is None else corrections
 
-    def _opinions(self, slots: np.ndarray, own: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """Log-odds under each context, and the gate. ``own`` bits are taken out, as if the word had not been seen yet."""
-        seen = self.seen[np.arange(CONTEXTS)[:, None], slots].astype(np.float64)
-        if own is not None:
-            seen[..., 0] -= 1 - own
-            seen[..., 1] -= own
-        seen = np.maximum(seen, 0)
-        level = np.log2(1 + seen[2:].sum(axis=-1))
-        gate = np.minimum(level[1], 7).astype(np.int64) * 4 + np.minimum(level[0] / 3, 3).astype(np.int64)
-        return np.log((seen[..., 1] + PRIOR) / (seen[..., 0] + PRIOR)), gate
-
-    def _mix(self, opinions: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        odds = np.clip((self.weights[gate].T * opinions).sum(axis=0), -12, 12)
-        return odds, 1 / (1 + np.exp(-odds))
+    @cached_property
+    def _known(self) -> tuple[np.ndarray, np.ndarray]:
+        """Log-odds in every slot, and what the slots of the two longest contexts add to the gate."""
+        return self._judged(self.seen[..., 0], self.seen[..., 1])
+
+    @cached_property
+    def _known_before(self) -> tuple[np.ndarray, np.ndarray]:
+        """The same for every slot and bit, with that bit taken out once, as if its word had not been seen yet."""
+        zeros, ones = self.seen[..., 0], self.seen[..., 1]
+        parts = [self._judged(np.maximum(zeros - (1 - bit), 0), np.maximum(ones - bit, 0)) for bit in (0, 1)]
+        return tuple(np.stack(pair, axis=-1).reshape(len(pair[0]), -1) for pair in zip(*parts))
 
     @staticmethod
-    def _steps(odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return gate * STEPS + np.rint((np.clip(odds, -8, 8) + 8) * (STEPS - 1) / 16).astype(np.int64)
+    def _judged(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        level = np.log2(1 + zeros[2:] + ones[2:])
+        gate = np.stack([np.minimum(level[0] / 3, 3).astype(np.int8), np.minimum(level[1], 7).astype(np.int8) * 4])
+        return np.log((ones + PRIOR) / (zeros + PRIOR)).astype(np.float32), gate
+
+    def _mix(self, known: tuple[np.ndarray, np.ndarray], at: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+        """Opinions ``known`` at the places ``at`` of each context, the gate, the step of the correcting table and the mixed chance of a one."""
+        opinions = [known[0][context].take(at[context]) for context in range(CONTEXTS)]
+        gate = (known[1][0].take(at[2]) + known[1][1].take(at[3])).astype(np.int64)
+        odds = sum(weights.take(gate) * opinion for weights, opinion in zip(self.weights.T.astype(np.float32), opinions))
+        step = gate * STEPS + np.rint((np.clip(odds, -8, 8) + 8) * ((STEPS - 1) / 16)).astype(np.int64)
+        return opinions, gate, step, 1 / (1 + np.exp(-np.clip(odds, -12, 12)))
 
     def learn(self, words: list[bytes], counts: np.ndarray) -> None:
         """One online step per bit: predict, then move the weights and the corrections towards what came."""
-        weight = np.repeat(counts, np.fromiter(map(len, words), np.int64, len(words)) + 1).astype(np.float64)
+        weight = np.repeat(counts, np.fromiter(map(len, words), np.int64, len(words)) + 1).astype(np.float32)
         for slots, bits in _bits(words):
-            opinions, gate = self._opinions(slots, bits)
-            odds, chance = self._mix(opinions, gate)
-            error = (bits - chance) * weight
-            total = np.maximum(np.bincount(gate, weight, GATES), 1e-9)
+            opinions, gate, step, chance = self._mix(self._known_before, 2 * slots + bits)
+            error = (bits.astype(np.float32) - chance) * weight
+            came = np.stack([np.bincount(step, weight * bits, GATES * STEPS), np.bincount(step, weight, GATES * STEPS)])
+            total = np.maximum(came[1].reshape(GATES, STEPS).sum(axis=1), 1e-9)
             for context in range(CONTEXTS):
                 self.weights[:, context] += RATE * np.bincount(gate, error * opinions[context], GATES) / total
-            step = self._steps(odds, gate)
-            self.corrections += np.stack([np.bincount(step, weight * bits, GATES * STEPS),
-                                          np.bincount(step, weight, GATES * STEPS)])
+            self.corrections += came
 
     def log10_probability(self, words: list[bytes]) -> np.ndarray:
         """log10 of the probability of each word."""
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        refined = self.corrections[0] / self.corrections[1]
-        total = np.zeros(int(lengths.sum()))
+        refined = (self.corrections[0] / self.corrections[1]).astype(np.float32)
+        right = np.ones(int(lengths.sum()))
         for slots, bits in _bits(words):
-            opinions, gate = self._opinions(slots, None)
-            odds, chance = self._mix(opinions, gate)
-            chance = np.clip((chance + refined[self._steps(odds, gate)]) / 2, 1e-6, 1 - 1e-6)
-            total += np.log10(np.where(bits, chance, 1 - chance))
-        return np.add.reduceat(total, np.cumsum(lengths) - lengths)
+            _, _, step, chance = self._mix(self._known, slots)
+            chance = np.clip((chance + refined.take(step)) / 2, 1e-6, 1 - 1e-6)
+            right *= np.where(bits, chance, 1 - chance)
+        return np.add.reduceat(np.log10(right), np.cumsum(lengths) - lengths)

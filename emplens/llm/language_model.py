@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,9 @@ FREQUENT_WORDS = 150_000
 COUNTED_WORDS = 400_000
 #: Distinct words per task of the byte model, and per step of its arrays.
 TASK_WORDS, STEP_WORDS = 400_000, 10_000
-#: Words that a task reads at once, unless one document has more.
+#: Bytes of text that a task splits into words at once, unless one document has more.
+PIECE_BYTES = 4_000_000
+#: Words that a task learns from or scores at once, unless one document has more.
 READ_WORDS = 200_000
 #: Numbers in a part of the word contexts' counts, the unit in which Spark adds them up.
 PART = 1 << 15
@@ -39,28 +42,42 @@ RECENT = 0.1
 END = b"\n"
 
 
-def _words(text: str | None) -> list[bytes]:
-    """Words of a text, A to Z lower-cased, and the end. Splitting bytes cuts at ASCII white space only."""
-    return [*(text or "").encode().lower().split(), END]
+def _piece(batch: pa.RecordBatch, start: int) -> pa.RecordBatch:
+    """Rows of ``batch`` (with ``text``) from ``start`` on that hold about ``PIECE_BYTES``, at least one."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text").slice(start)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    return batch.slice(start, max(int(np.searchsorted(ends, PIECE_BYTES, "right")), 1))
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words of all ``texts`` in a row, A to Z lower-cased, and how many each text has. Only ASCII white space parts them."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, text = lists.flatten(), pc.list_parent_indices(lists)
+    # White space at the edges of a text leaves empty words.
+    filled = pc.not_equal(words, "")
+    return words.filter(filled).cast(pa.binary()), np.bincount(text.filter(filled).to_numpy(), minlength=len(texts))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """Every distinct word of ``docs`` (``text``, ``held_out``) and how often it occurs outside held-out documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[bytes, int] = {}
+        counts = pa.table({"word": pa.array([], pa.binary()), "n": pa.array([], pa.int64())})
         for batch in batches:
-            for text, held_out in zip(batch.column(0), batch.column(1).to_pylist()):
-                step = 0 if held_out else 1
-                for word in _words(text.as_py()):
-                    counts[word] = counts.get(word, 0) + step
+            start = 0
+            while start < batch.num_rows:
+                piece, parts = _piece(batch, start), [counts]
+                start += piece.num_rows
+                for held_out in (False, True):
+                    texts = piece.column("text").filter(pc.equal(piece.column("held_out"), held_out))
+                    found = pc.value_counts(_words(texts)[0])
+                    n = pa.array(np.zeros(len(found), np.int64)) if held_out else found.field("counts")
+                    ends = pa.table({"word": pa.array([END], pa.binary()), "n": pa.array([0 if held_out else len(texts)], pa.int64())})
+                    parts += [pa.table({"word": found.field("values"), "n": n}), ends.slice(0, min(len(texts), 1))]
+                counts = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "n"])
                 if len(counts) > COUNTED_WORDS:
-                    yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
-                                                     names=["word", "n"])
-                    counts = {}
-        if counts:
-            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
-                                             names=["word", "n"])
+                    yield from counts.to_batches()
+                    counts = counts.slice(0, 0)
+        yield from counts.to_batches()
 
     return docs.select("text", "held_out").mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -83,7 +100,7 @@ def train_byte_model(words: DataFrame) -> Mixer:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((CONTEXTS, 2 << SLOT_BITS))
         for step, n in _steps(batches):
-            seen += count_slots(step, np.ones(len(n)))
+            count_slots(step, np.ones(len(n)), seen)
         slots = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(seen.ravel()[slots].astype(np.int64))],
                                          names=["slot", "seen"])
@@ -127,22 +144,32 @@ def score_vocabulary(words: DataFrame, mixer: Mixer, tokens: int, types: int) ->
     return words.mapInArrow(run, "word binary, n bigint, chance double")
 
 
-def _numbered(batches: Iterator[pa.RecordBatch], leaves: dict[bytes, int]) -> Iterator[tuple[pa.RecordBatch, list, np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows with their words: the words of each text, and for all of them in a row the leaf, the place and the document."""
+def _numbered(batches: Iterator[pa.RecordBatch], leaves: pa.Array) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows with their words: the words of all texts in a row, and for these and the ends after each text the leaf, the place and the document."""
+    end_leaf = leaves.index(END).as_py()
     for batch in batches:
-        texts, size, start = [], 0, 0
-        for row, text in enumerate(batch.column("text")):
-            texts.append(_words(text.as_py()))
-            size += len(texts[-1])
-            if size >= READ_WORDS or row == batch.num_rows - 1:
-                lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-                words = np.fromiter((leaves.get(word, len(leaves)) for text in texts for word in text), np.int64, size)
-                yield (batch.slice(start, len(texts)), texts, words, np.arange(size) - np.repeat(np.cumsum(lengths) - lengths, lengths),
-                       np.repeat(np.arange(len(texts)), lengths))
-                texts, size, start = [], 0, row + 1
-
-
-def train_word_mixer(docs: DataFrame, tree: WordTree, leaves: dict[bytes, int]) -> WordMixer:
+        start = 0
+        while start < batch.num_rows:
+            piece = _piece(batch, start)
+            found, sizes = _words(piece.column("text"))
+            leaf = pc.fill_null(pc.index_in(found, value_set=leaves), len(leaves)).to_numpy().astype(np.int64)
+            # Every text has an end behind its words.
+            leaf = np.insert(leaf, np.cumsum(sizes), end_leaf if end_leaf >= 0 else len(leaves))
+            ends, row, last = np.append(0, np.cumsum(sizes + 1)), 0, start + piece.num_rows == batch.num_rows
+            while row < piece.num_rows:
+                stop = int(np.searchsorted(ends, ends[row] + READ_WORDS))
+                if stop > piece.num_rows and row and not last:
+                    # Too few words are left; they are read with the rows that follow.
+                    break
+                stop = min(stop, piece.num_rows)
+                lengths = np.diff(ends[row:stop + 1])
+                yield (piece.slice(row, stop - row), found.slice(ends[row] - row, ends[stop] - ends[row] - (stop - row)), leaf[ends[row]:ends[stop]],
+                       np.arange(ends[stop] - ends[row]) - np.repeat(ends[row:stop] - ends[row], lengths), np.repeat(np.arange(stop - row), lengths))
+                row = stop
+            start += row
+
+
+def train_word_mixer(docs: DataFrame, tree: WordTree, leaves: pa.Array) -> WordMixer:
     """Learn from ``docs`` (``text``) how the words before a word predict it.
 
     Each task counts its own documents. Counts have a fixed size; Spark adds them up in parts, and weights are averaged.
@@ -205,7 +232,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     tokens, types = size["tokens"], size["types"]
     frequent = most_frequent(words.where("n > 0"), "n", FREQUENT_WORDS).orderBy(F.desc("n"), "word").toArrow()
     counts = frequent["n"].to_pylist()
-    leaves = {word: leaf for leaf, word in enumerate(frequent["word"].to_pylist())}
+    leaves = frequent["word"].combine_chunks().cast(pa.binary())
     spread = staged(words.repartition(-(-max(size["words"], 1) // TASK_WORDS)), "spread-words")
     speller = train_byte_model(spread.where("n > 0"))
     others = spread.where(F.col("n") < counts[-1]) if counts else spread
@@ -222,28 +249,37 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
                             ("bytes", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()),
                             ("word", pa.binary()), ("recent", pa.list_(pa.float32()))])
-        for rows, texts, words, place, document in _numbered(batches, leaves):
+        for rows, found, words, place, document in _numbered(batches, leaves):
+            size = rows.num_rows
             chance = (1 - RECENT) * 10 ** np.maximum(mixer.log10_probability(words, place, document), -290)
             known = words < len(leaves)
             again = np.where(known, RECENT * _earlier(words, document) / np.maximum(place, 1), 0)
-            sums = [np.bincount(document, values, len(texts)) for values in (known, bases[words], np.log10(chance + again))]
+            sums = [np.bincount(document, values, size) for values in (known, bases[words], np.log10(chance + again))]
+            lengths = np.bincount(document, minlength=size)
+            letters = np.bincount(np.delete(document, np.cumsum(lengths) - 1), pc.binary_length(found).to_numpy(), size).astype(np.int64)
             yield pa.RecordBatch.from_arrays([
-                rows.column("row"), rows.column("doc_id").cast(pa.int64()), rows.column("held_out"), pa.array(map(len, texts), pa.int64()),
-                pa.array((sum(map(len, text)) + len(text) - 1 for text in texts), pa.int64()), pa.array(sums[0].astype(np.int64)),
-                pa.array(sums[1]), pa.array(sums[2]), pa.nulls(len(texts), pa.binary()), pa.nulls(len(texts), schema.field("recent").type)],
+                rows.column("row"), rows.column("doc_id").cast(pa.int64()), rows.column("held_out"), pa.array(lengths),
+                pa.array(letters + lengths), pa.array(sums[0].astype(np.int64)),
+                pa.array(sums[1]), pa.array(sums[2]), pa.nulls(size, pa.binary()), pa.nulls(size, schema.field("recent").type)],
                 schema=schema)
-            new: dict[tuple[int, bytes], list[float]] = {}
             at = np.flatnonzero(~known)
-            for doc, there, share in zip(document[at].tolist(), place[at].tolist(), (RECENT / np.maximum(place[at], 1) / chance[at]).tolist()):
-                uses = new.setdefault((doc, texts[doc][there]), [])
-                uses.append(len(uses) * share)
-            if new:
-                size, ids = len(new), rows.column("row").to_pylist()
-                zeros = pa.array(np.zeros(size, np.int64))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([ids[doc] for doc, _ in new], pa.int64()), pa.nulls(size, pa.int64()), pa.nulls(size, pa.bool_()), zeros, zeros, zeros,
-                    zeros.cast(pa.float64()), zeros.cast(pa.float64()), pa.array((word for _, word in new), pa.binary()),
-                    pa.array(new.values(), schema.field("recent").type)], schema=schema)
+            if not len(at):
+                continue
+            # Ends are not among the words found; they come last here.
+            is_end = np.append(document[1:] != document[:-1], True)[at]
+            new = pa.concat_arrays([found, pa.array([END], pa.binary())]).take(pa.array(np.where(is_end, len(found), at - document[at]))).dictionary_encode()
+            number = new.indices.to_numpy().astype(np.int64)
+            key = document[at] * len(new.dictionary) + number
+            order = np.argsort(key, kind="stable")
+            first = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
+            uses = np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))
+            recent = uses * (RECENT / np.maximum(place[at], 1) / chance[at])[order]
+            zeros = pa.array(np.zeros(len(first), np.int64))
+            yield pa.RecordBatch.from_arrays([
+                rows.column("row").take(pa.array(document[at][order[first]])), pa.nulls(len(first), pa.int64()), pa.nulls(len(first), pa.bool_()),
+                zeros, zeros, zeros, zeros.cast(pa.float64()), zeros.cast(pa.float64()), new.dictionary.take(pa.array(number[order[first]])),
+                pa.ListArray.from_arrays(pa.array(np.append(first, len(at)).astype(np.int32)), pa.array(recent.astype(np.float32))).cast(
+                    schema.field("recent").type)], schema=schema)
 
     columns = ("row bigint, doc_id bigint, held_out boolean, n_tokens bigint, bytes bigint, n_known bigint, "
                "base_score double, score double, word binary, recent array<float>")

@@ -21,15 +21,16 @@ CONTEXTS = 2
 GATES = 16
 #: Words after which a document's errors shift its weights.
 BLOCK = 32
-#: Words handled at once.
-STEP_WORDS = 40_000
+#: Words learned from at once, and words read at once.
+STEP_WORDS, READ_WORDS = 40_000, 100_000
+#: Words whose bits fit into a processor's cache.
+PIECE_WORDS = 8_000
 #: Turns that the opinion of a shorter context counts for in a longer one.
 BACKING = 2.0
 #: How fast weights follow the errors, over all text and within a document.
 RATE, OWN_RATE = 0.2, 0.004
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_LEVELS = np.minimum(np.log2(1 + np.arange(256)), 3).astype(np.int64)
 
 
 class WordTree:
@@ -50,6 +51,8 @@ class WordTree:
             heapq.heappush(heap, (zero + one, node))
         #: Log-odds of the second turn at each inner node, by word frequency.
         self.odds = odds
+        #: Second turns that this opinion counts for in a context.
+        self.backing = (BACKING / (1 + np.exp(-odds))).astype(np.float32)
         root, at, leaf = 2 * leaves - 2, np.arange(leaves), np.arange(leaves)
         steps = []
         while True:
@@ -78,16 +81,24 @@ def _contexts(words: np.ndarray, place: np.ndarray) -> np.ndarray:
     return np.stack([(last + np.uint64(3)) * _SPREAD, (last * _SPREAD + before + np.uint64(5)) * _SPREAD])
 
 
-def _steps(place: np.ndarray) -> Iterator[slice]:
-    """Cuts of about ``STEP_WORDS`` words that never cut a block."""
+def _steps(place: np.ndarray, size: int) -> Iterator[slice]:
+    """Cuts of about ``size`` words that never cut a block."""
     starts = np.append(np.flatnonzero(place % BLOCK == 0), len(place))
     at = 0
     while at < len(place):
-        end = int(starts[np.searchsorted(starts, at + STEP_WORDS)]) if at + STEP_WORDS < len(place) else len(place)
+        end = int(starts[np.searchsorted(starts, at + size)]) if at + size < len(place) else len(place)
         yield slice(at, end)
         at = end
 
 
+def _chance(odds: np.ndarray) -> np.ndarray:
+    """The chance of a one by its log-odds, which are overwritten."""
+    np.clip(odds, -14, 14, out=odds)
+    np.exp(np.negative(odds, out=odds), out=odds)
+    odds += 1
+    return np.reciprocal(odds, out=odds)
+
+
 class WordMixer:
     """Turn counts of every context, and the weights by which they are mixed."""
 
@@ -97,42 +108,62 @@ class WordMixer:
         self.weights = np.repeat(np.array([[1], [0.4], [0.4]], np.float32), GATES, axis=1) if weights is None else weights
         self.steps = 0
 
-    def _slots(self, contexts: np.ndarray, lengths: np.ndarray, node: np.ndarray) -> np.ndarray:
+    def _slots(self, contexts: np.ndarray, lengths: np.ndarray, node: np.ndarray) -> list[np.ndarray]:
         """Where each context keeps its counts of the turns at every node."""
-        spread = node.astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)
-        return np.stack([((np.repeat(c, lengths) ^ spread) * _SPREAD >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for c in contexts])
-
-    def _opinions(self, slots: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        spread, slots = node.astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9), []
+        for context in contexts:
+            hashed = np.repeat(context, lengths)
+            hashed ^= spread
+            hashed *= _SPREAD
+            hashed >>= np.uint64(64 - SLOT_BITS)
+            slots.append(hashed.view(np.int64))
+        return slots
+
+    def _opinions(self, slots: list[np.ndarray], node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log-odds by frequency and what each context adds to them, and the gate."""
-        opinions, gate = np.empty((CONTEXTS + 1, len(node)), np.float32), np.zeros(len(node), np.int64)
-        first = opinions[0] = self.tree.odds[node]
-        ones_before = BACKING / (1 + np.exp(-first))
+        opinions, gate = np.empty((CONTEXTS + 1, len(node)), np.float32), np.zeros(len(node), np.int8)
+        first = opinions[0] = self.tree.odds.take(node)
+        ones_before = self.tree.backing.take(node)
+        zeros_before = np.float32(BACKING) - ones_before
         for k in range(CONTEXTS):
-            seen = self.seen[k].view(np.complex64)[slots[k]]
+            seen = self.seen[k].view(np.complex64).take(slots[k])
             zeros, ones = seen.real, seen.imag
-            opinions[k + 1] = np.log((ones + ones_before) / (zeros + (BACKING - ones_before))) - first
-            gate = gate * 4 + _LEVELS[np.minimum(zeros + ones, 255).astype(np.int64)]
-        return opinions, gate
+            turns = zeros + ones
+            # Experience grows by a level at 1, 3 and 7 turns.
+            gate *= 4
+            for level in (1, 3, 7):
+                gate += turns >= level
+            opinion = ones + ones_before
+            opinion /= zeros + zeros_before
+            np.log(opinion, out=opinion)
+            np.subtract(opinion, first, out=opinions[k + 1])
+        return opinions, gate.astype(np.int64)
 
     def learn(self, words: np.ndarray, place: np.ndarray) -> None:
         """Count the turns of all ``words`` (leaves) at their ``place`` in a document, and fit the weights to what came."""
         if self.tree.leaves == 1:
             return
         contexts = _contexts(words, place)
-        for step in _steps(place):
-            lengths = self.tree.lengths[words[step]]
-            node, turn = self.tree.paths(words[step], lengths, np.cumsum(lengths))
-            slots = self._slots(contexts[:, step], lengths, node)
-            # Nothing is known of the first words, so weights can't be learned from them.
-            if self.steps:
-                opinions, gate = self._opinions(slots, node)
-                size = np.bincount(gate, minlength=GATES) + 1000
-                odds = sum(self.weights[k][gate] * opinions[k] for k in range(CONTEXTS + 1))
-                error = turn - 1 / (1 + np.exp(-np.clip(odds, -14, 14)))
-                for k in range(CONTEXTS + 1):
-                    self.weights[k] += RATE * np.bincount(gate, error * opinions[k], GATES) / size
+        for step in _steps(place, STEP_WORDS):
+            leaves, behind = words[step], contexts[:, step]
+            moves, size, counted = np.zeros((CONTEXTS + 1, GATES)), np.full(GATES, 1000), []
+            for at in range(0, len(leaves), PIECE_WORDS):
+                piece = slice(at, at + PIECE_WORDS)
+                lengths = self.tree.lengths[leaves[piece]]
+                node, turn = self.tree.paths(leaves[piece], lengths, np.cumsum(lengths))
+                slots = self._slots(behind[:, piece], lengths, node)
+                counted.append([2 * slots[k] + turn for k in range(CONTEXTS)])
+                # Nothing is known of the first words, so weights can't be learned from them.
+                if self.steps:
+                    opinions, gate = self._opinions(slots, node)
+                    error = turn - _chance(sum(self.weights[k].take(gate) * opinions[k] for k in range(CONTEXTS + 1)))
+                    size += np.bincount(gate, minlength=GATES)
+                    for k in range(CONTEXTS + 1):
+                        moves[k] += np.bincount(gate, error * opinions[k], GATES)
+            self.weights += (RATE * moves / size).astype(np.float32)
             for k in range(CONTEXTS):
-                np.add.at(self.seen[k], 2 * slots[k] + turn, np.float32(1))
+                for turns in counted:
+                    np.add.at(self.seen[k], turns[k], np.float32(1))
             self.steps += 1
 
     def log10_probability(self, words: np.ndarray, place: np.ndarray, document: np.ndarray) -> np.ndarray:
@@ -142,29 +173,36 @@ class WordMixer:
             return total
         contexts = _contexts(words, place)
         own = np.zeros((CONTEXTS + 1, int(document.max(initial=-1)) + 1), np.float32)
-        for step in _steps(place):
+        for step in _steps(place, READ_WORDS):
             # The first blocks of all documents come first, then the second ones.
             reader, block = document[step], place[step] // BLOCK
             starts = np.flatnonzero(np.append(True, reader[1:] != reader[:-1]))
             nth = block - np.repeat(block[starts], np.diff(np.append(starts, len(reader))))
             order = np.argsort(nth, kind="stable")
-            leaves, reader = words[step][order], reader[order]
+            leaves, reader, nth = words[step][order], reader[order], nth[order]
             lengths = self.tree.lengths[leaves]
             ends = np.cumsum(lengths)
-            node, turn = self.tree.paths(leaves, lengths, ends)
-            opinions, gate = self._opinions(self._slots(contexts[:, step][:, order], lengths, node), node)
-            odds = sum(self.weights[k][gate] * opinions[k] for k in range(CONTEXTS + 1))
-            chance, who, at = np.empty(len(node), np.float32), np.repeat(reader, lengths), 0
-            for end in ends[np.cumsum(np.bincount(nth)) - 1].tolist():
-                bits, low = slice(at, end), int(who[at])
-                here, size = who[bits] - low, int(who[end - 1]) + 1 - low
-                shifts = own[:, low:low + size]
-                mixed = odds[bits] + sum(shifts[k][here] * opinions[k, bits] for k in range(CONTEXTS + 1))
-                chance[bits] = 1 / (1 + np.exp(-np.clip(mixed, -14, 14)))
-                error = turn[bits] - chance[bits]
-                for k in range(CONTEXTS + 1):
-                    shifts[k] += OWN_RATE * np.bincount(here, error * opinions[k, bits], size)
-                at = end
-            right = np.where(turn == 1, chance, 1 - chance).astype(np.float64)
-            total[step.start + order] = np.log10(np.multiply.reduceat(right, ends - lengths))
+            opinions, turn = np.empty((CONTEXTS + 1, ends[-1]), np.float32), np.empty(ends[-1], np.int8)
+            odds, right = np.empty((2, ends[-1]), np.float32)
+            behind = contexts[:, step][:, order]
+            for at in range(0, len(leaves), PIECE_WORDS):
+                piece = slice(at, at + PIECE_WORDS)
+                bits = slice(ends[at] - lengths[at], ends[piece][-1])
+                node, turn[bits] = self.tree.paths(leaves[piece], lengths[piece], ends[piece] - bits.start)
+                views, gate = self._opinions(self._slots(behind[:, piece], lengths[piece], node), node)
+                odds[bits] = sum(self.weights[k].take(gate) * views[k] for k in range(CONTEXTS + 1))
+                opinions[:, bits] = views
+            # A part is one document's block; parts of the same number are read together.
+            first = np.flatnonzero(np.append(True, (reader[1:] != reader[:-1]) | (nth[1:] != nth[:-1])))
+            begins, who = np.append((ends - lengths)[first], ends[-1]), reader[first]
+            cuts = np.searchsorted(nth[first], np.arange(nth[-1] + 2)).tolist()
+            for low, high in zip(cuts, cuts[1:]):
+                bits, here, size = slice(begins[low], begins[high]), who[low:high], np.diff(begins[low:high + 1])
+                views = opinions[:, bits]
+                chance = _chance(odds[bits] + np.einsum("kn,kn->n", np.repeat(own[:, here], size, axis=1), views))
+                right[bits] = chance
+                own[:, here] += OWN_RATE * np.add.reduceat((turn[bits] - chance) * views, begins[low:high] - begins[low], axis=1)
+            # How far the chance of a one lies from the turn's opposite is the chance of the turn.
+            right = np.abs(right - (1 - turn))
+            total[step.start + order] = np.log10(np.multiply.reduceat(right, ends - lengths, dtype=np.float64))
         return total
