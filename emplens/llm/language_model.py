@@ -11,6 +11,7 @@ in a join.
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +43,27 @@ RECENT = 0.1
 END = b"\n"
 
 
+def _packed(data: bytes) -> bytes:
+    return pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> bytes:
+    return pa.CompressedInputStream(pa.BufferReader(data), "zstd").read()
+
+
+class Shared:
+    """A ``value`` to broadcast. Every executor stores it on disk, and tables of counts are mostly zeros, so it travels compressed."""
+
+    def __init__(self, value):
+        self.value = value
+
+    def __getstate__(self) -> bytes:
+        return _packed(pickle.dumps(self.value, pickle.HIGHEST_PROTOCOL))
+
+    def __setstate__(self, state: bytes) -> None:
+        self.value = pickle.loads(_unpacked(state))
+
+
 def _piece(batch: pa.RecordBatch, start: int) -> pa.RecordBatch:
     """Rows of ``batch`` (with ``text``) from ``start`` on that hold about ``PIECE_BYTES``, at least one."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text").slice(start)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -108,10 +130,10 @@ def train_byte_model(words: DataFrame) -> Mixer:
     slots = words.mapInArrow(count, "slot int, seen bigint").groupBy("slot").agg(F.sum("seen").cast("float").alias("seen")).toArrow()
     seen = np.zeros(CONTEXTS * (2 << SLOT_BITS), np.float32)
     seen[slots["slot"].to_numpy()] = slots["seen"].to_numpy()
-    shared = spark.sparkContext.broadcast(seen)
+    shared = spark.sparkContext.broadcast(Shared(seen))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, learned = Mixer(shared.value), 0
+        mixer, learned = Mixer(shared.value.value), 0
         for step, n in _steps(batches):
             mixer.learn(step, np.ones(len(n)))
             learned += len(step)
@@ -131,11 +153,11 @@ def score_vocabulary(words: DataFrame, mixer: Mixer, tokens: int, types: int) ->
 
     They occur ``tokens`` times; ``types`` is the weight of what is new.
     """
-    shared = words.sparkSession.sparkContext.broadcast(mixer)
+    shared = words.sparkSession.sparkContext.broadcast(Shared(mixer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step, n in _steps(batches):
-            spelled = 10.0 ** np.maximum(shared.value.log10_probability(step), -290)
+            spelled = 10.0 ** np.maximum(shared.value.value.log10_probability(step), -290)
             # With nothing learned, every word is new.
             chance = (n + types * spelled) / (tokens + types) if types else spelled
             yield pa.RecordBatch.from_arrays([pa.array(step, pa.binary()), pa.array(n), pa.array(chance)],
@@ -175,23 +197,23 @@ def train_word_mixer(docs: DataFrame, tree: WordTree, leaves: pa.Array) -> WordM
     Each task counts its own documents. Counts have a fixed size; Spark adds them up in parts, and weights are averaged.
     """
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((tree, leaves))
+    shared = context.broadcast(Shared((tree, leaves)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, leaves = shared.value
+        tree, leaves = shared.value.value
         mixer = WordMixer(tree)
         for _, _, words, place, _ in _numbered(batches, leaves):
             mixer.learn(words, place)
         if mixer.steps:
             for part, seen in enumerate(mixer.seen.reshape(-1, PART)):
-                yield pa.RecordBatch.from_pydict({"part": [part], "seen": [seen.astype(np.uint32).tobytes()]})
-            yield pa.RecordBatch.from_pydict({"part": [-1], "seen": [np.append(mixer.steps, mixer.steps * mixer.weights).astype(np.float32).tobytes()]})
+                yield pa.RecordBatch.from_pydict({"part": [part], "seen": [_packed(seen.astype(np.uint32).tobytes())]})
+            yield pa.RecordBatch.from_pydict({"part": [-1], "seen": [_packed(np.append(mixer.steps, mixer.steps * mixer.weights).astype(np.float32).tobytes())]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, seen in zip(*(column.to_pylist() for column in batch.columns)):
-                sums[part] = sums.get(part, 0.0) + np.frombuffer(seen, np.float32 if part < 0 else np.uint32).astype(np.float64)
+                sums[part] = sums.get(part, 0.0) + np.frombuffer(_unpacked(seen), np.float32 if part < 0 else np.uint32).astype(np.float64)
         for part, total in sums.items():
             yield pa.RecordBatch.from_pydict({"part": [part], "seen": [total.astype(np.float32).tobytes()]})
 
@@ -241,11 +263,11 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     vocabulary = staged(score_vocabulary(others, speller, left, types), "vocabulary")
     mixer = train_word_mixer(marked.where("not held_out"), WordTree(counts, left + types), leaves)
     bases = np.array([math.log10((n + 1) / (tokens + types + 1)) for n in counts] + [0.0])
-    shared = docs.sparkSession.sparkContext.broadcast((mixer, leaves, bases))
+    shared = docs.sparkSession.sparkContext.broadcast(Shared((mixer, leaves, bases)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row of sums per document, and a row per infrequent word with what its earlier use in the text adds to it."""
-        mixer, leaves, bases = shared.value
+        mixer, leaves, bases = shared.value.value
         schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
                             ("bytes", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()),
                             ("word", pa.binary()), ("recent", pa.list_(pa.float32()))])
