distinctive_complaints: keep only complaints of each page and count words once

Symptom: distinctive_complaints split every complaint into words twice and read the stored pages five times.
Evidence: Two stages over 0.11 GB of snapshots each turned the same reviews into 3,455,281 rows of words. Whole parsed pages were shuffled to drop copies, 138 MB, and the join that picks the newest captures ran again for each use.
Fix: Only the complaints of a page are left before copies are dropped and pages are stored. The newest ones are stored once. A word's count over all companies is a window over the counts per company instead of a second count and a join.
Effect: at 1 GB of input CPU 1469 -> 1304 s, shuffle 6.18 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 1.95 GB, longest task 74 -> 73 s, peak JVM execution memory of a task 504 -> 437 MB; at 6 GB of input CPU 7915 -> 6748 s, shuffle 38.91 -> 10.09 GB, spill 1.43 -> 2.19 GB, read 20.59 -> 11.59 GB, longest task 92 -> 98 s, peak JVM execution memory of a task 1275 -> 1409 MB; with hot keys, at 1 GB of input CPU 1616 -> 1362 s, shuffle 6.18 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 1.95 GB, longest task 84 -> 75 s, peak JVM execution memory of a task 504 -> 437 MB.

@@ -35,8 +35,8 @@ def parsed_pages(snapshots: DataFrame, section: str, pass_name: str | None = Non
     Columns: page_id, url, run_id, fetched_at, section, slug, employer_code, page_no,
     any ``extra_columns``, and ``page`` (the pass's struct). ``where`` narrows the
     routed pages before any page body reaches Python. ``dedupe=False`` skips the
-    redelivery cleanup for inputs already unique on page_id (such as a stream that
-    deduplicates upstream).
+    redelivery cleanup for inputs already unique on page_id, and for callers that
+    drop copies themselves once only the fields they need are left.
     """
     cols = ["page_id", "url", "html", "run_id", "fetched_at", *extra_columns]
     pages = section_pages(snapshots, section, cols)
@@ -129,9 +129,9 @@ def company_metrics(state: Column) -> dict[str, Column]:
     return out
 
 
-def review_pages(snapshots: DataFrame) -> DataFrame:
-    """Parsed review pages (one per page_id)."""
-    return parsed_pages(snapshots, "reviews")
+def review_pages(snapshots: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Parsed review pages (one per page_id, unless ``dedupe`` is off)."""
+    return parsed_pages(snapshots, "reviews", dedupe=dedupe)
 
 
 def review_state_pages(snapshots: DataFrame, first_only: bool = False) -> DataFrame:

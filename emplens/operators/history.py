@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emplens.functions import site
+from emplens.session import staged
 
 COMPLETE = (1004, 1005)
 CARD_FIELDS = ["rating", "title", "date", "employee", "employee_details", "location", "pro", "con"]
@@ -55,16 +56,18 @@ def distinct_reviews(cards: DataFrame) -> DataFrame:
 def distinctive_words(reviews: DataFrame, text: str = "con", words: int = 10) -> DataFrame:
     """The words that most set a company's reviews apart from those of all others, by log-likelihood ratio.
 
-    ``reviews`` has employer_code and the text column and is read several times. A word counts once per review.
+    ``reviews`` has employer_code and the text column and is read twice: for the sizes of companies, which are
+    stored, and for their words. A word counts once per review.
     """
     found = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), F.lit(0)), F.lower))
     reviews = reviews.where(F.col(text).isNotNull())
-    total = reviews.count()
-    companies = reviews.groupBy("employer_code").agg(F.count(F.lit(1)).alias("company"))
+    companies = staged(reviews.groupBy("employer_code").agg(F.count(F.lit(1)).alias("company")), "company-sizes")
+    total = companies.agg(F.sum("company")).first()[0] or 0
     counted = reviews.select("employer_code", F.explode(found).alias("word")).groupBy("employer_code", "word").agg(
         F.count(F.lit(1)).alias("reviews"))
-    everywhere = counted.groupBy("word").agg(F.sum("reviews").alias("all_reviews"))
-    cells = counted.join(everywhere, "word").join(companies, "employer_code")
+    # A word has one row per company here, so its group stays small however many reviews use it.
+    everywhere = F.sum("reviews").over(Window.partitionBy("word"))
+    cells = counted.withColumn("all_reviews", everywhere).join(companies, "employer_code")
     n, own, other = F.lit(float(total)), F.col("company"), F.lit(total) - F.col("company")
     with_word, without = F.col("all_reviews"), F.lit(total) - F.col("all_reviews")
 

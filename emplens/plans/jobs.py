@@ -651,8 +651,11 @@ def track_reviews_across_captures(spark: SparkSession, root: str) -> DataFrame:
 
 def distinctive_complaints(spark: SparkSession, root: str) -> DataFrame:
     """Per company, the ten words that most set its reviewers' complaints apart from those about others."""
-    pages = A.newest_pages(X.review_pages(snapshots_of(spark, root))).filter(F.col("page.parse_error").isNull())
-    return H.distinctive_words(pages.select("employer_code", F.explode("page.cards").alias("card")).select("employer_code", "card.con"))
+    # Copies are dropped once only the complaints are left of each page, so nothing else is shuffled or stored.
+    complaints = X.review_pages(snapshots_of(spark, root), dedupe=False).select(
+        "page_id", "url", "fetched_at", "employer_code", "page.parse_error", F.col("page.cards.con").alias("cons")).dropDuplicates(["page_id"])
+    newest = staged(A.newest_pages(complaints).where("parse_error is null").select("employer_code", "cons"), "newest-complaints")
+    return H.distinctive_words(newest.select("employer_code", F.explode("cons").alias("con")))
 
 
 def review_rating_drivers(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,9 @@ import numpy as np
 from emplens.operators import analytics as A
 from emplens.operators import history as H
 from emplens.operators import status as S
+from emplens.plans import jobs
+
+from . import pages as P
 
 DAY = dt.datetime(2026, 3, 1)
 
@@ -60,6 +63,24 @@ def test_distinctive_words_match_brute_force(spark):
     assert got == {c: [(round(s, 9), w, a) for s, w, a in sorted(rows)[:3]] for c, rows in expected.items()}
 
 
+def test_reviews_without_a_company_count_among_the_others(spark):
+    df = spark.createDataFrame([("E1", "pay pay"), ("E1", "pay"), ("E2", "boss"), (None, "pay boss"), (None, None), ("E3", None)],
+                               "employer_code string, con string")
+    got = {tuple(r)[:4] + (round(r["score"], 6),) for r in H.distinctive_words(df).collect()}
+    assert got == {("E1", 1, "pay", 2, 1.726092), ("E2", 1, "boss", 1, 1.726092)}
+    assert H.distinctive_words(df.where("con is null")).count() == 0
+
+
+def test_complaints_come_from_the_newest_capture_of_a_page_and_count_once(spark, tmp_path):
+    # Made up for the test: a page captured twice, one delivered twice, and one without cards.
+    rows = [{"page_id": i, "url": P.reviews_url(code=code, page=page), "html": P.review_page([P.card(icons=[P.APPROVE], con=con)] if con else []),
+             "fetched_at": P.T0 + dt.timedelta(days=i)}
+            for i, code, page, con in ((1, "E1", 1, "noise"), (2, "E1", 1, "hours"), (3, "E2", 1, "pay"), (4, "E2", 2, None))]
+    P.snapshots(spark, rows + rows[2:3]).write.parquet(f"{tmp_path}/snapshots.parquet")
+    got = sorted(tuple(r)[:4] for r in jobs.distinctive_complaints(spark, str(tmp_path)).collect())
+    assert got == [("E1", 1, "hours", 1), ("E2", 1, "pay", 1)]
+
+
 def test_rating_drivers_match_least_squares(spark):
     chance = np.random.default_rng(2)
     x = chance.integers(0, 6, (300, 6))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from emplens.operators import extract as X
+from emplens.operators import history as H
 from emplens.operators.routing import route_pages
 from emplens.sources.snapshots import load_page_snapshots, read_snapshots
 
@@ -75,3 +76,8 @@ def test_only_repeated_pages_are_shuffled_when_loading(spark, tmp_path):
     assert "Exchange" not in _plan(load_page_snapshots(snaps))
     loaded = load_page_snapshots(snaps.unionByName(snaps.where("page_id <= 3")))
     assert sorted(r["page_id"] for r in loaded.select("page_id").collect()) == list(range(1, 41))
+
+
+def test_words_are_taken_from_each_review_once(spark):
+    reviews = spark.createDataFrame([("E1", "long hours"), ("E2", "low pay")], "employer_code string, con string")
+    assert _plan(H.distinctive_words(reviews)).count("Generate explode(") == 1
