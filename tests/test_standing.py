@@ -91,6 +91,28 @@ def test_crawl_runs_load_once(spark, root, tmp_path):
     assert {r["page_id"] for r in spark.read.parquet(f"{target}/rejects").collect()} >= {4}
 
 
+def test_runs_without_an_id_or_rows_are_loaded_and_later_ones_added(spark, tmp_path):
+    page = P.review_page([P.card(icons=[P.APPROVE] * 3)])
+    # Made up for the test: captures without a run or a time, a run named like the one without an id, and a run of failed pages.
+    rows = [{"page_id": 1, "run_id": None, "html": page}, {"page_id": 2, "run_id": "no run", "html": page, "fetched_at": None},
+            {"page_id": 3, "run_id": "failed", "fetch_error": "timeout"}, {"page_id": 4, "run_id": "later", "html": page}]
+    rows = [{"url": P.reviews_url(page=r["page_id"] + 1), **r} for r in rows]
+    target = f"{tmp_path}/runs"
+    for name, given in (("first", rows[:3] + rows[:1]), ("second", rows)):
+        P.snapshots(spark, given).write.parquet(f"{tmp_path}/{name}/snapshots.parquet")
+        got = jobs.load_crawl_runs(spark, f"{tmp_path}/{name}", target)
+        reviews = [tuple(r)[1:] for r in got.where("entity = 'reviews'").orderBy("run_no").collect()]
+        later = [(3, "later", 1, 2)] if name == "second" else []
+        assert reviews == [(1, None, 1, 1), (2, "failed", 0, 1), *later, (3 + len(later), "no run", 1, 2 + len(later))]
+    assert {r["run"] for r in spark.read.parquet(f"{target}/loaded/load=2").collect()} == {"run later"}
+    assert got.count() == 4 * 5
+
+
+def test_the_account_of_runs_does_not_read_the_snapshots_again(spark, root, tmp_path):
+    files = jobs.load_crawl_runs(spark, root, f"{tmp_path}/runs").inputFiles()
+    assert files and not [f for f in files if "snapshots.parquet" in f]
+
+
 def test_pay_amounts_count_a_recaptured_page_once(spark, tmp_path):
     rows = [{"page_id": i, "url": P.salaries_url(page=1), "html": P.salary_page([P.salary_row(total=total), P.salary_row("Cook", "soon")]),
              "fetched_at": P.T0 + dt.timedelta(days=i)} for i, total in ((1, "$100K"), (2, "$50/hr"))]
